@@ -45,14 +45,20 @@ def duck_rows(base_dir: str, sql: str) -> list[tuple]:
     return con.execute(sql).fetchall()
 
 
+def _hashable(v):
+    if isinstance(v, (list, tuple)):
+        return tuple(_hashable(x) for x in v)
+    return v
+
+
 def spark_rows(df) -> list[tuple]:
-    return [tuple(r) for r in df.collect()]
+    return [_hashable(tuple(r)) for r in df.collect()]
 
 
 def assert_same_rows(df, base_dir: str, sql: str) -> int:
     """The DataFrame holds the same multiset of rows as the statement."""
     got = Counter(spark_rows(df))
-    want = Counter(duck_rows(base_dir, sql))
+    want = Counter(_hashable(r) for r in duck_rows(base_dir, sql))
     missing = want - got
     extra = got - want
     assert not missing and not extra, (
