@@ -102,11 +102,17 @@ class Check:
     pattern: str | None = None
     bound: object = None
     name: str | None = field(default=None)
+    # The table the check reads, when it is not ``table`` itself.
+    frame: str | None = None
 
     @property
     def check_name(self) -> str:
         return self.name or self.kind
 
+    @property
+    def reads(self) -> str:
+        return self.frame or self.table
+
 
 ROW_LEVEL = ("not_null", "pattern", "expression", "greater_than")
 
@@ -140,7 +146,7 @@ _POSITION = "__position"
 
 
 def _set_level(check: Check, tables: dict[str, DataFrame], position: int) -> DataFrame:
-    df = tables[check.table]
+    df = tables[check.reads]
     if check.kind == "unique":
         bad = unique_failures(df, check.column)
     elif check.kind == "accepted_values":
@@ -164,7 +170,7 @@ def run_suite(checks: list[Check], tables: dict[str, DataFrame]) -> DataFrame:
     by_table: dict[str, list[tuple[int, Check]]] = {}
     for position, chk in enumerate(checks):
         if chk.kind in ROW_LEVEL:
-            by_table.setdefault(chk.table, []).append((position, chk))
+            by_table.setdefault(chk.reads, []).append((position, chk))
         else:
             parts.append(_set_level(chk, tables, position))
     for table, chks in by_table.items():

@@ -55,7 +55,8 @@ class SatelliteDef:
     name: str
     source: str
     key: str
-    columns: Callable[[], list[tuple[str, Column]]]
+    # (output name, expression, input columns it reads)
+    columns: Callable[[], list[tuple[str, Column, tuple[str, ...]]]]
     rule: Callable[[_dt.date | str], Column]
     # (expression on the raw row, hub name): the value must be a hub key
     parents: Callable[[], list[tuple[Column, str]]] = lambda: []
@@ -77,12 +78,12 @@ SATELLITES: dict[str, SatelliteDef] = {
             "accounts",
             "accountid",
             lambda: [
-                ("accountid", t("accountid")),
-                ("accounttype", t("accounttype")),
-                ("industry", t("industry")),
-                ("annualrevenue", F.col("annualrevenue")),
-                ("phonenumber", t("phone")),
-                ("address", t("billingaddress")),
+                ("accountid", t("accountid"), ("accountid",)),
+                ("accounttype", t("accounttype"), ("accounttype",)),
+                ("industry", t("industry"), ("industry",)),
+                ("annualrevenue", F.col("annualrevenue"), ("annualrevenue",)),
+                ("phonenumber", t("phone"), ("phone",)),
+                ("address", t("billingaddress"), ("billingaddress",)),
             ],
             lambda as_of: _all_nonblank("accountid", "phone")
             & one_of(t("accounttype"), ACCOUNT_TYPES)
@@ -93,10 +94,10 @@ SATELLITES: dict[str, SatelliteDef] = {
             "benefit_plans",
             "benefitplanid",
             lambda: [
-                ("benefitplanid", t("benefitplanid")),
-                ("planname", t("planname")),
-                ("plantype", t("plantype")),
-                ("providername", t("provider")),
+                ("benefitplanid", t("benefitplanid"), ("benefitplanid",)),
+                ("planname", t("planname"), ("planname",)),
+                ("plantype", t("plantype"), ("plantype",)),
+                ("providername", t("provider"), ("provider",)),
             ],
             lambda as_of: _all_nonblank("benefitplanid", "planname")
             & one_of(t("plantype"), PLAN_TYPES)
@@ -108,14 +109,14 @@ SATELLITES: dict[str, SatelliteDef] = {
             "contacts",
             "contactid",
             lambda: [
-                ("contactid", t("contactid")),
-                ("firstname", t("firstname")),
-                ("lastname", t("lastname")),
-                ("contactname", full_name("firstname", "lastname")),
-                ("email", t("email")),
-                ("phonenumber", t("phone")),
-                ("address", t("mailingaddress")),
-                ("position", t("title")),
+                ("contactid", t("contactid"), ("contactid",)),
+                ("firstname", t("firstname"), ("firstname",)),
+                ("lastname", t("lastname"), ("lastname",)),
+                ("contactname", full_name("firstname", "lastname"), ("firstname", "lastname")),
+                ("email", t("email"), ("email",)),
+                ("phonenumber", t("phone"), ("phone",)),
+                ("address", t("mailingaddress"), ("mailingaddress",)),
+                ("position", t("title"), ("title",)),
             ],
             lambda as_of: _all_nonblank("contactid", "accountid", "email")
             & valid_email(t("email")),
@@ -126,11 +127,11 @@ SATELLITES: dict[str, SatelliteDef] = {
             "customers",
             "customerid",
             lambda: [
-                ("customerid", t("customerid")),
-                ("customername", t("customername")),
-                ("customertype", t("customertype")),
-                ("contactinformation", t("email")),
-                ("address", t("address")),
+                ("customerid", t("customerid"), ("customerid",)),
+                ("customername", t("customername"), ("customername",)),
+                ("customertype", t("customertype"), ("customertype",)),
+                ("contactinformation", t("email"), ("email",)),
+                ("address", t("address"), ("address",)),
             ],
             lambda as_of: _all_nonblank("customerid", "customername")
             & one_of(t("customertype"), CUSTOMER_TYPES),
@@ -140,10 +141,10 @@ SATELLITES: dict[str, SatelliteDef] = {
             "departments",
             "departmentid",
             lambda: [
-                ("departmentid", t("departmentid")),
-                ("departmentname", t("departmentname")),
-                ("location", t("location")),
-                ("manageremployeeid", t("managerid")),
+                ("departmentid", t("departmentid"), ("departmentid",)),
+                ("departmentname", t("departmentname"), ("departmentname",)),
+                ("location", t("location"), ("location",)),
+                ("manageremployeeid", t("managerid"), ("managerid",)),
             ],
             lambda as_of: _all_nonblank("departmentid", "departmentname"),
             optional_parents=lambda: [(t("managerid"), "hub_employees")],
@@ -153,15 +154,15 @@ SATELLITES: dict[str, SatelliteDef] = {
             "employees",
             "employeeid",
             lambda: [
-                ("employeeid", t("employeeid")),
-                ("firstname", t("firstname")),
-                ("lastname", t("lastname")),
-                ("email", t("email")),
-                ("phonenumber", t("phone")),
-                ("address", t("address")),
-                ("hiredate", F.col("hiredate")),
-                ("jobid", t("jobid")),
-                ("departmentid", t("departmentid")),
+                ("employeeid", t("employeeid"), ("employeeid",)),
+                ("firstname", t("firstname"), ("firstname",)),
+                ("lastname", t("lastname"), ("lastname",)),
+                ("email", t("email"), ("email",)),
+                ("phonenumber", t("phone"), ("phone",)),
+                ("address", t("address"), ("address",)),
+                ("hiredate", F.col("hiredate"), ("hiredate",)),
+                ("jobid", t("jobid"), ("jobid",)),
+                ("departmentid", t("departmentid"), ("departmentid",)),
             ],
             lambda as_of: _all_nonblank("employeeid", "firstname", "lastname"),
             parents=lambda: [
@@ -174,11 +175,11 @@ SATELLITES: dict[str, SatelliteDef] = {
             "job_positions",
             "jobid",
             lambda: [
-                ("jobid", t("jobid")),
-                ("jobtitle", t("jobtitle")),
-                ("joblevel", t("joblevel")),
-                ("jobfamily", t("jobfamily")),
-                ("description", t("description")),
+                ("jobid", t("jobid"), ("jobid",)),
+                ("jobtitle", t("jobtitle"), ("jobtitle",)),
+                ("joblevel", t("joblevel"), ("joblevel",)),
+                ("jobfamily", t("jobfamily"), ("jobfamily",)),
+                ("description", t("description"), ("description",)),
             ],
             lambda as_of: _all_nonblank("jobid", "jobtitle"),
         ),
@@ -187,15 +188,15 @@ SATELLITES: dict[str, SatelliteDef] = {
             "leads",
             "leadid",
             lambda: [
-                ("leadid", t("leadid")),
-                ("firstname", t("firstname")),
-                ("lastname", t("lastname")),
-                ("contactname", full_name("firstname", "lastname")),
-                ("company", t("company")),
-                ("email", t("email")),
-                ("phonenumber", t("phone")),
-                ("leadstatus", t("status")),
-                ("source", t("source")),
+                ("leadid", t("leadid"), ("leadid",)),
+                ("firstname", t("firstname"), ("firstname",)),
+                ("lastname", t("lastname"), ("lastname",)),
+                ("contactname", full_name("firstname", "lastname"), ("firstname", "lastname")),
+                ("company", t("company"), ("company",)),
+                ("email", t("email"), ("email",)),
+                ("phonenumber", t("phone"), ("phone",)),
+                ("leadstatus", t("status"), ("status",)),
+                ("source", t("source"), ("source",)),
             ],
             lambda as_of: nonblank("leadid")
             & nonblank(full_name("firstname", "lastname"))
@@ -208,12 +209,12 @@ SATELLITES: dict[str, SatelliteDef] = {
             "opportunities",
             "opportunityid",
             lambda: [
-                ("opportunityid", t("opportunityid")),
-                ("opportunityname", t("opportunityname")),
-                ("opportunitystage", t("stage")),
-                ("estimatedamount", F.col("amount")),
-                ("closedate", F.col("closedate")),
-                ("description", t("description")),
+                ("opportunityid", t("opportunityid"), ("opportunityid",)),
+                ("opportunityname", t("opportunityname"), ("opportunityname",)),
+                ("opportunitystage", t("stage"), ("stage",)),
+                ("estimatedamount", F.col("amount"), ("amount",)),
+                ("closedate", F.col("closedate"), ("closedate",)),
+                ("description", t("description"), ("description",)),
             ],
             lambda as_of: nonblank("opportunityid") & positive("amount"),
             lookups=lambda: [(t("stage"), "opportunity_stages")],
@@ -223,10 +224,10 @@ SATELLITES: dict[str, SatelliteDef] = {
             "product_categories",
             "categoryid",
             lambda: [
-                ("categoryid", t("categoryid")),
-                ("categoryname", t("categoryname")),
-                ("categorydescription", t("description")),
-                ("parentcategoryid", t("parentcategoryid")),
+                ("categoryid", t("categoryid"), ("categoryid",)),
+                ("categoryname", t("categoryname"), ("categoryname",)),
+                ("categorydescription", t("description"), ("description",)),
+                ("parentcategoryid", t("parentcategoryid"), ("parentcategoryid",)),
             ],
             lambda as_of: _all_nonblank("categoryid", "categoryname"),
         ),
@@ -235,14 +236,14 @@ SATELLITES: dict[str, SatelliteDef] = {
             "products",
             "productid",
             lambda: [
-                ("productid", t("productid")),
-                ("productname", t("productname")),
-                ("productcode", t("productcode")),
-                ("categoryid", t("categoryid")),
-                ("saleprice", F.col("saleprice")),
-                ("costprice", F.col("costprice")),
-                ("description", t("description")),
-                ("unitofmeasure", t("uom")),
+                ("productid", t("productid"), ("productid",)),
+                ("productname", t("productname"), ("productname",)),
+                ("productcode", t("productcode"), ("productcode",)),
+                ("categoryid", t("categoryid"), ("categoryid",)),
+                ("saleprice", F.col("saleprice"), ("saleprice",)),
+                ("costprice", F.col("costprice"), ("costprice",)),
+                ("description", t("description"), ("description",)),
+                ("unitofmeasure", t("uom"), ("uom",)),
             ],
             lambda as_of: _all_nonblank("productid", "productname")
             & positive("saleprice")
@@ -254,10 +255,10 @@ SATELLITES: dict[str, SatelliteDef] = {
             "purchase_orders",
             "purchaseorderid",
             lambda: [
-                ("purchaseorderid", t("purchaseorderid")),
-                ("orderdate", F.col("orderdate")),
-                ("totalamount", F.col("totalamount")),
-                ("status", t("status")),
+                ("purchaseorderid", t("purchaseorderid"), ("purchaseorderid",)),
+                ("orderdate", F.col("orderdate"), ("orderdate",)),
+                ("totalamount", F.col("totalamount"), ("totalamount",)),
+                ("status", t("status"), ("status",)),
             ],
             lambda as_of: nonblank("purchaseorderid")
             & not_future("orderdate", as_of)
@@ -268,10 +269,10 @@ SATELLITES: dict[str, SatelliteDef] = {
             "stock_locations",
             "locationid",
             lambda: [
-                ("locationid", t("locationid")),
-                ("locationname", t("locationname")),
-                ("locationtype", t("locationtype")),
-                ("address", t("address")),
+                ("locationid", t("locationid"), ("locationid",)),
+                ("locationname", t("locationname"), ("locationname",)),
+                ("locationtype", t("locationtype"), ("locationtype",)),
+                ("address", t("address"), ("address",)),
             ],
             lambda as_of: _all_nonblank("locationid", "locationname"),
         ),
@@ -280,10 +281,10 @@ SATELLITES: dict[str, SatelliteDef] = {
             "suppliers",
             "supplierid",
             lambda: [
-                ("supplierid", t("supplierid")),
-                ("suppliername", t("suppliername")),
-                ("contactinformation", t("email")),
-                ("address", t("address")),
+                ("supplierid", t("supplierid"), ("supplierid",)),
+                ("suppliername", t("suppliername"), ("suppliername",)),
+                ("contactinformation", t("email"), ("email",)),
+                ("address", t("address"), ("address",)),
             ],
             lambda as_of: _all_nonblank("supplierid", "suppliername", "email"),
         ),
@@ -292,13 +293,13 @@ SATELLITES: dict[str, SatelliteDef] = {
             "tasks",
             "taskid",
             lambda: [
-                ("taskid", t("taskid")),
-                ("subject", t("subject")),
-                ("status", t("status")),
-                ("priority", t("priority")),
-                ("duedate", F.col("duedate")),
-                ("relatedentityid", t("relatedtoid")),
-                ("description", t("description")),
+                ("taskid", t("taskid"), ("taskid",)),
+                ("subject", t("subject"), ("subject",)),
+                ("status", t("status"), ("status",)),
+                ("priority", t("priority"), ("priority",)),
+                ("duedate", F.col("duedate"), ("duedate",)),
+                ("relatedentityid", t("relatedtoid"), ("relatedtoid",)),
+                ("description", t("description"), ("description",)),
             ],
             lambda as_of: nonblank("taskid") & null_or("duedate", not_past("duedate", as_of)),
             parents=lambda: [(t("ownerid"), "hub_users")],
@@ -309,11 +310,11 @@ SATELLITES: dict[str, SatelliteDef] = {
             "users",
             "userid",
             lambda: [
-                ("userid", t("userid")),
-                ("username", full_name("firstname", "lastname")),
-                ("email", t("email")),
-                ("userrole", t("role")),
-                ("profile", t("profile")),
+                ("userid", t("userid"), ("userid",)),
+                ("username", full_name("firstname", "lastname"), ("firstname", "lastname")),
+                ("email", t("email"), ("email",)),
+                ("userrole", t("role"), ("role",)),
+                ("profile", t("profile"), ("profile",)),
             ],
             lambda as_of: _all_nonblank("userid", "firstname", "lastname", "email"),
         ),
@@ -322,12 +323,12 @@ SATELLITES: dict[str, SatelliteDef] = {
             "compensations",
             "compensationid",
             lambda: [
-                ("compensationid", t("compensationid")),
-                ("employeeid", t("employeeid")),
-                ("basesalary", F.col("basesalary")),
-                ("currency", t("currency")),
-                ("effectivedate", F.col("effectivedate")),
-                ("bonuseligibility", F.col("bonuseligible")),
+                ("compensationid", t("compensationid"), ("compensationid",)),
+                ("employeeid", t("employeeid"), ("employeeid",)),
+                ("basesalary", F.col("basesalary"), ("basesalary",)),
+                ("currency", t("currency"), ("currency",)),
+                ("effectivedate", F.col("effectivedate"), ("effectivedate",)),
+                ("bonuseligibility", F.col("bonuseligible"), ("bonuseligible",)),
             ],
             lambda as_of: nonblank("compensationid")
             & positive("basesalary")
@@ -350,6 +351,18 @@ def satellite_lookups(name: str) -> tuple[str, ...]:
     return tuple(n for _, n in SATELLITES[name].lookups())
 
 
+def available_columns(
+    raw: DataFrame, columns: list[tuple[str, Column, tuple[str, ...]]]
+) -> list[tuple[str, Column]]:
+    """The satellite columns a batch can fill, from the inputs each one reads.
+
+    A batch that lacks a source column loads the others; merging it with
+    column adding keeps the stored values of the missing one.
+    """
+    have = set(raw.columns)
+    return [(n, e) for n, e, inputs in columns if set(inputs) <= have]
+
+
 def satellite_batch(
     name: str,
     raw: DataFrame,
@@ -366,7 +379,7 @@ def satellite_batch(
     return satellite(
         rows,
         d.key,
-        d.columns(),
+        available_columns(raw, d.columns()),
         d.rule(as_of),
         d.record_source,
         load_ts,

@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultsmith.operators.audit import run_id as make_run_id
-from vaultsmith.operators.writes import append, insert_new, upsert
+from vaultsmith.operators.writes import append, insert_new, upsert, upsert_existing_only
 from vaultsmith.plans.hubs import HUBS, hub_batch
 from vaultsmith.plans.links import (
     LINK_DEPENDENCIES,
@@ -91,6 +91,54 @@ def write_kind(target: str) -> str:
     return SNAPSHOT
 
 
+# How a batch combines with a stored table.
+INSERT_NEW = "insert_new"
+UPSERT = "upsert"
+UPSERT_EXISTING_ONLY = "upsert_existing_only"
+APPEND = "append"
+
+
+def merge_into(
+    store: TableStore,
+    table: str,
+    batch: DataFrame,
+    run_id: str,
+    mode: str,
+    key: str | list[str] | None = None,
+) -> bool:
+    """Combines a batch with a stored table and commits the result for ``run_id``.
+
+    ``insert_new`` and ``append`` write only the added rows as a new batch
+    of the table; ``upsert`` and ``upsert_existing_only`` write a new
+    snapshot. A run that has already committed the table is skipped, which
+    makes every run safe to repeat. Returns True if it wrote.
+    """
+    if store.committed(table, run_id):
+        return False
+    current = store.read(table, exclude_run=run_id)
+    if mode == INSERT_NEW:
+        rows, kind = insert_new(current, batch, key), BATCH
+    elif mode == APPEND:
+        rows, kind = append(current, batch), BATCH
+    elif mode == UPSERT:
+        rows, kind = upsert(current, batch, key, add_columns=True), SNAPSHOT
+    elif mode == UPSERT_EXISTING_ONLY:
+        rows, kind = upsert_existing_only(current, batch, key), SNAPSHOT
+    else:
+        raise ValueError(f"unknown merge mode {mode!r}")
+    store.write(table, rows, run_id, kind)
+    return True
+
+
+def write_mode(target: str) -> str:
+    """How each vault target takes a batch."""
+    if target in HUBS:
+        return INSERT_NEW
+    if write_kind(target) == BATCH:
+        return APPEND
+    return UPSERT
+
+
 def target_key(target: str) -> str:
     if target in STAGING_TABLES:
         return STAGING_TABLES[target][1]
@@ -122,14 +170,19 @@ class VaultLoad:
     def __post_init__(self) -> None:
         if self.run_id is None:
             self.run_id = make_run_id(self.load_ts)
+        self._hub_cache: dict[str, DataFrame] = {}
 
     # -- reading what is stored -------------------------------------------
-    def hubs(self) -> dict[str, DataFrame]:
+    def hubs(self, names=None) -> dict[str, DataFrame]:
+        """Stored hubs, read once: hubs are complete before any reader runs."""
         out = {}
-        for name in HUBS:
-            df = self.store.read(name)
-            if df is not None:
-                out[name] = df
+        for name in HUBS if names is None else names:
+            if name not in self._hub_cache:
+                df = self.store.read(name)
+                if df is None:
+                    continue
+                self._hub_cache[name] = df
+            out[name] = self._hub_cache[name]
         return out
 
     # -- one target -------------------------------------------------------
@@ -144,30 +197,28 @@ class VaultLoad:
         if target in SATELLITES:
             raw = self.sources[SATELLITES[target].source]
             return satellite_batch(
-                target, raw, self.hubs(), self.lookups, self.load_ts, self.as_of
+                target, raw, self.hubs(satellite_hubs(target)), self.lookups,
+                self.load_ts, self.as_of,
             )
         order_link = None
         if target in LINK_DEPENDENCIES and not is_pair_link(target):
             order_link = self.store.read_run(LINK_DEPENDENCIES[target], self.run_id)
+        hub_names = set(LINK_HUBS[target])
+        if target in LINK_DEPENDENCIES and is_pair_link(target):
+            hub_names |= set(LINK_HUBS[LINK_DEPENDENCIES[target]])
         return link_batch(
-            target, self.sources, self.hubs(), self.load_ts, self.as_of, order_link
+            target, self.sources, self.hubs(sorted(hub_names)), self.load_ts, self.as_of,
+            order_link,
         )
 
-    def rows_to_write(self, target: str) -> DataFrame:
-        """The batch combined with the table as it was before this run."""
-        batch = self.batch(target)
-        current = self.store.read(target, exclude_run=self.run_id)
-        if target in HUBS:
-            return insert_new(current, batch, "hash_key")
-        if write_kind(target) == BATCH:
-            return append(current, batch)
-        return upsert(current, batch, target_key(target), add_columns=target in SATELLITES)
-
     def load(self, target: str) -> bool:
         """Writes one target unless this run already has; True if written."""
         if self.store.committed(target, self.run_id):
             return False
-        self.store.write(target, self.rows_to_write(target), self.run_id, write_kind(target))
+        merge_into(
+            self.store, target, self.batch(target), self.run_id, write_mode(target),
+            target_key(target),
+        )
         if self.on_written is not None:
             self.on_written(target)
         return True
@@ -179,6 +230,7 @@ class VaultLoad:
     def run(self) -> list[str]:
         """Loads every target in step order; returns the targets written."""
         written: list[str] = []
+        self._hub_cache = {}
         for step in self.steps():
             if not step:
                 continue

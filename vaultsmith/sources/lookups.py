@@ -1,13 +1,14 @@
 """Lookup tables of allowed values.
 
 Satellites keep a row only when a status, stage or provider is listed. The
-lists are small and bounded by definition; they are built as local relations,
-whose exact size Spark knows, so the planner broadcasts them without a hint.
+lists are small and bounded by definition, so the planner broadcasts them
+without a hint.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Lead statuses a lead satellite accepts.
 LEAD_STATUSES = ("New", "Contacted", "Qualified", "Lost")
@@ -41,7 +42,11 @@ def lookup_table(
     vals = default if values is None else tuple(values)
     if vals is None:
         raise ValueError(f"lookup {name!r} has no default values; pass them")
-    return spark.createDataFrame([(v,) for v in vals], f"{column} string")
+    # Built from literals on the JVM side: no Python worker is started and
+    # the planner sees a one-row source, so the table is broadcast.
+    return spark.range(1).select(
+        F.explode(F.array(*[F.lit(v).cast("string") for v in vals])).alias(column)
+    )
 
 
 def default_lookups(spark: SparkSession) -> dict[str, DataFrame]:
