@@ -71,7 +71,7 @@ def vault_load(
     load_ts=DEFAULT_LOAD_TS,
     as_of=DEFAULT_AS_OF,
     root: str | None = None,
-    parallelism: int = 4,
+    parallelism: int = 8,
 ) -> VaultLoad:
     """Loads (or finishes loading) the vault from the raw tables of ``base_dir``.
 

@@ -164,7 +164,7 @@ class VaultLoad:
     as_of: _dt.date | str
     lookups: dict[str, DataFrame] = field(default_factory=dict)
     run_id: str | None = None
-    parallelism: int = 4
+    parallelism: int = 8
     on_written: Callable[[str], None] | None = None
 
     def __post_init__(self) -> None:
@@ -276,7 +276,7 @@ def full_load(
     load_ts: _dt.datetime | str,
     as_of: _dt.date | str,
     lookups: dict[str, DataFrame],
-    parallelism: int = 4,
+    parallelism: int = 8,
 ) -> VaultLoad:
     """Runs one load and returns it, for reading its targets afterwards."""
     job = VaultLoad(store, sources, load_ts, as_of, lookups, parallelism=parallelism)
