@@ -246,27 +246,49 @@ class VaultLoad:
         return [t for step in self.steps() for t in step]
 
 
-def row_counts(store: TableStore, targets: list[str]) -> DataFrame:
-    """One row per target with its current row count, as one Spark job."""
-    parts = [
-        store.read(t).agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(
-            F.lit(t).alias("table_name"), "rows"
-        )
-        for t in targets
+def _table_of_rows(spark, rows: list[tuple], schema: list[tuple[str, str]]) -> DataFrame:
+    """A small DataFrame of literal summary rows, built without Python workers."""
+    structs = [
+        F.struct(*[F.lit(v).cast(t).alias(n) for v, (n, t) in zip(row, schema)]) for row in rows
     ]
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    if not structs:
+        return spark.range(0).select(*[F.lit(None).cast(t).alias(n) for n, t in schema])
+    return spark.range(1).select(F.inline(F.array(*structs)))
 
 
-def row_counts_by_load_date(store: TableStore, targets: list[str]) -> DataFrame:
-    """Row counts per target and ``load_date`` value."""
-    parts = [
-        store.read(t)
-        .groupBy("load_date")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
-        .select(F.lit(t).alias("table_name"), "load_date", "rows")
-        for t in targets
-    ]
-    return reduce(lambda a, b: a.unionByName(b), parts)
+def row_counts(store: TableStore, targets: list[str], parallelism: int = 8) -> DataFrame:
+    """One row per target with its current row count.
+
+    Each count is its own small job, answered from Parquet footers, and the
+    jobs run concurrently; only the 27-odd numbers reach the driver.
+    """
+    def count(t: str) -> int:
+        return store.read(t).count()
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        counts = list(pool.map(count, targets))
+    return _table_of_rows(
+        store.spark,
+        list(zip(targets, counts)),
+        [("table_name", "string"), ("rows", "bigint")],
+    )
+
+
+def row_counts_by_load_date(
+    store: TableStore, targets: list[str], parallelism: int = 8
+) -> DataFrame:
+    """Row counts per target and ``load_date`` value (a few rows per target)."""
+    def count(t: str) -> list[tuple]:
+        grouped = store.read(t).groupBy("load_date").agg(F.count(F.lit(1)).alias("rows"))
+        return [(t, r["load_date"], r["rows"]) for r in grouped.collect()]
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        rows = [r for part in pool.map(count, targets) for r in part]
+    return _table_of_rows(
+        store.spark,
+        rows,
+        [("table_name", "string"), ("load_date", "timestamp"), ("rows", "bigint")],
+    )
 
 
 def full_load(
