@@ -7,7 +7,7 @@ import io
 
 import pytest
 
-from conftest import data_dir
+from helpers import data_dir
 from vaultsmith.jobs import hubs, links, reports, satellites, staging
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from conftest import assert_same_rows, data_dir
+from helpers import assert_same_rows, data_dir
 from vaultsmith.jobs import hubs, links, satellites
 from vaultsmith.jobs.streams import (
     hub_products_stream,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import data_dir
+from helpers import data_dir
 from vaultsmith.jobs.common import CORE_SOURCES, read_many
 from vaultsmith.plans.vault import VaultLoad, plan_targets, row_counts
 from vaultsmith.session import fresh_folder

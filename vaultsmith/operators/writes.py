@@ -4,8 +4,8 @@ Each function returns the rows to write, as a lazy ``DataFrame``; storing
 them is the job of the table store. A missing target (``None``) is a first
 load, which takes the whole batch.
 
-Every combination is one shuffle join on the key and a union: the batch is
-de-duplicated on its key beforehand, so no step multiplies rows.
+Every combination is one join on the key: the batch is de-duplicated on its
+key beforehand, so no step multiplies rows.
 """
 
 from __future__ import annotations
@@ -42,6 +42,37 @@ def insert_new(target: DataFrame | None, batch: DataFrame, key: str | list[str])
     return batch.join(target.select(*_keys(key)), on=_keys(key), how="left_anti")
 
 
+_IN_BATCH = "__in_batch"
+
+
+def _merge(
+    target: DataFrame, batch: DataFrame, keys: list[str], how: str, add_columns: bool
+) -> DataFrame:
+    """Target and batch joined once on the key, batch values winning on matches.
+
+    The batch is de-duplicated on its key before it gets here, so it is
+    already partitioned by the key: only the stored table is shuffled, and
+    the batch is computed once.
+    """
+    extra = [c for c in batch.columns if c not in target.columns]
+    if extra and not add_columns:
+        raise ValueError(f"batch brings columns the table lacks: {extra}")
+    t = target.alias("t")
+    b = batch.withColumn(_IN_BATCH, F.lit(True)).alias("b")
+    joined = t.join(b, on=keys, how=how)
+    matched = F.col(f"b.{_IN_BATCH}").isNotNull()
+    cols = []
+    for c in target.columns:
+        if c in keys:
+            cols.append(F.col(c))
+        elif c in batch.columns:
+            cols.append(F.when(matched, F.col(f"b.{c}")).otherwise(F.col(f"t.{c}")).alias(c))
+        else:
+            cols.append(F.col(f"t.{c}").alias(c))
+    cols += [F.col(f"b.{c}").alias(c) for c in extra]
+    return joined.select(*cols)
+
+
 def upsert(
     target: DataFrame | None,
     batch: DataFrame,
@@ -58,17 +89,7 @@ def upsert(
     """
     if target is None:
         return batch
-    keys = _keys(key)
-    extra = [c for c in batch.columns if c not in target.columns]
-    if extra and not add_columns:
-        raise ValueError(f"batch brings columns the table lacks: {extra}")
-    lacking = [c for c in target.columns if c not in batch.columns]
-    if lacking:
-        kept = target.select(*keys, *lacking)
-        batch = batch.join(kept, on=keys, how="left")
-    untouched = target.join(batch.select(*keys), on=keys, how="left_anti")
-    merged = untouched.unionByName(batch, allowMissingColumns=True)
-    return merged.select(*target.columns, *extra)
+    return _merge(target, batch, _keys(key), "full_outer", add_columns)
 
 
 def upsert_existing_only(
@@ -77,9 +98,7 @@ def upsert_existing_only(
     """Merges only the batch rows whose key the table already holds."""
     if target is None:
         return batch.where(F.lit(False))
-    keys = _keys(key)
-    known = batch.join(target.select(*keys), on=keys, how="left_semi")
-    return upsert(target, known, keys)
+    return _merge(target, batch, _keys(key), "left", add_columns=True)
 
 
 def count_by(df: DataFrame, *cols: str) -> DataFrame:

@@ -52,9 +52,12 @@ from vaultsmith.plans.satellites import (
     satellite_hubs,
     satellite_lookups,
 )
+from vaultsmith.operators.audit import timestamp_literal
+from vaultsmith.plans.reports import rejected_rows
 from vaultsmith.plans.staging import stg_accounts, stg_contacts
 from vaultsmith.sources.store import BATCH, SNAPSHOT, TableStore
 
+QUARANTINE_TABLE = "rejected_source_rows"
 STAGING_TABLES = {"stg_accounts": ("accounts", "accountid"), "stg_contacts": ("contacts", "contactid")}
 
 
@@ -143,7 +146,10 @@ def target_key(target: str) -> str:
     if target in STAGING_TABLES:
         return STAGING_TABLES[target][1]
     if target in HUBS:
-        return "hash_key"
+        # One business key has one hash key; the batch is already partitioned
+        # by business key, so the anti join against stored keys shuffles only
+        # the stored side.
+        return "business_key"
     if target in SATELLITES:
         return SATELLITES[target].key
     return LINK_KEYS[target]
@@ -166,6 +172,10 @@ class VaultLoad:
     run_id: str | None = None
     parallelism: int = 8
     on_written: Callable[[str], None] | None = None
+    # Also write the raw account and contact rows that staging rejects, with
+    # their reasons, as the table ``rejected_source_rows`` beside the staging
+    # tables (appended per run; not one of the vault's targets).
+    quarantine: bool = True
 
     def __post_init__(self) -> None:
         if self.run_id is None:
@@ -213,6 +223,8 @@ class VaultLoad:
 
     def load(self, target: str) -> bool:
         """Writes one target unless this run already has; True if written."""
+        if target == QUARANTINE_TABLE:
+            return self.write_quarantine()
         if self.store.committed(target, self.run_id):
             return False
         merge_into(
@@ -227,11 +239,22 @@ class VaultLoad:
     def steps(self) -> list[list[str]]:
         return plan_targets(self.sources.keys(), self.lookups.keys())
 
+    def write_quarantine(self) -> bool:
+        """Appends this run's rejected account and contact rows, once per run."""
+        if not (self.quarantine and {"accounts", "contacts"} <= set(self.sources)):
+            return False
+        rows = rejected_rows(self.sources["accounts"], self.sources["contacts"]).select(
+            "*", timestamp_literal(self.load_ts).alias("load_date")
+        )
+        return merge_into(self.store, QUARANTINE_TABLE, rows, self.run_id, APPEND)
+
     def run(self) -> list[str]:
         """Loads every target in step order; returns the targets written."""
         written: list[str] = []
         self._hub_cache = {}
-        for step in self.steps():
+        for i, step in enumerate(self.steps()):
+            if i == 0:
+                step = step + [QUARANTINE_TABLE]
             if not step:
                 continue
             if self.parallelism <= 1 or len(step) == 1:
@@ -239,7 +262,9 @@ class VaultLoad:
             else:
                 with ThreadPoolExecutor(max_workers=self.parallelism) as pool:
                     results = list(pool.map(self.load, step))
-            written.extend(t for t, done in zip(step, results) if done)
+            written.extend(
+                t for t, done in zip(step, results) if done and t != QUARANTINE_TABLE
+            )
         return written
 
     def targets(self) -> list[str]:
