@@ -17,6 +17,7 @@ from vaultsmith.jobs.hubs import (
 from vaultsmith.jobs.staging import STG_ACCOUNTS_SQL, STG_CONTACTS_SQL
 from vaultsmith.jobs.vault import vault_load
 from vaultsmith.plans import checks as plan
+from vaultsmith.sources.store import SNAPSHOT
 from vaultsmith.plans.links import (
     LINK_DEPENDENCIES,
     ORDER_LINE_ROW_LINK,
@@ -44,16 +45,28 @@ def checks_hubs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def checks_links(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Unique, not-null and relationship checks of the row links, by source id."""
+    """Unique, not-null and relationship checks of the row links, by source id.
+
+    Each row link is rebuilt with its source ids (before one row per key is
+    chosen) and written once beside the vault as ``<link>_with_ids``; the
+    checks then scan that table instead of recomputing its joins per check.
+    """
     row_links = set(ROW_LINKS) | {ORDER_LINE_ROW_LINK}
     job, tables = _loaded(spark, base_dir, lambda t: t.startswith("hub_") or t in row_links)
     frames = {t: df for t, df in tables.items() if t.startswith("hub_")}
     for name in [n for n in tables if n in row_links]:
         order_link = tables.get(LINK_DEPENDENCIES.get(name, ""))
-        frames[name] = row_link_with_ids(name, job.sources, frames, order_link)
+        frames[name] = _with_ids_table(job, name, row_link_with_ids(name, job.sources, frames, order_link))
     return plan.checks_links(frames)
 
 
+def _with_ids_table(job, name: str, rows: DataFrame) -> DataFrame:
+    table = f"{name}_with_ids"
+    if not job.store.committed(table, job.run_id):
+        job.store.write(table, rows, job.run_id, SNAPSHOT)
+    return job.store.read(table)
+
+
 def checks_satellites(spark: SparkSession, base_dir: str) -> DataFrame:
     """Declared checks of every loaded satellite, as failure counts."""
     _, tables = _loaded(

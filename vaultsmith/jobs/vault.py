@@ -1,9 +1,9 @@
 """Whole-vault jobs: the full load and the reports that read its tables.
 
 A full load writes every target below a folder of the checkpoint root. Jobs
-that read the loaded vault in the same session share one load per
-(source folder, load time, as-of day): the load is restartable and skips
-targets it has already committed, so asking again costs only a listing.
+that read the loaded vault in the same session share one completed load per
+(source folder, load time, as-of day). A load that did not complete is run
+again on the same folder: it is restartable and skips committed targets.
 """
 
 from __future__ import annotations
@@ -61,7 +61,8 @@ from vaultsmith.session import fresh_folder
 from vaultsmith.sources.lookups import default_lookups
 from vaultsmith.sources.store import TableStore
 
-_loads: dict[tuple, str] = {}
+_loads: dict[tuple, VaultLoad] = {}
+_roots: dict[tuple, str] = {}
 _lock = threading.Lock()
 
 
@@ -80,8 +81,11 @@ def vault_load(
     """
     key = (spark.sparkContext.applicationId, base_dir, str(load_ts), str(as_of))
     with _lock:
-        if root is None:
-            root = _loads.get(key) or fresh_folder(spark, "vault")
+        done = _loads.get(key)
+        if done is not None and root in (None, done.store.root):
+            return done
+        root = root or _roots.get(key) or fresh_folder(spark, "vault")
+        _roots[key] = root
         job = VaultLoad(
             TableStore(spark, root),
             read_many(spark, base_dir, CORE_SOURCES),
@@ -91,7 +95,7 @@ def vault_load(
             parallelism=parallelism,
         )
         job.run()
-        _loads[key] = root
+        _loads[key] = job
     return job
 
 

@@ -163,8 +163,9 @@ def _set_level(check: Check, tables: dict[str, DataFrame], position: int) -> Dat
 def run_suite(checks: list[Check], tables: dict[str, DataFrame]) -> DataFrame:
     """Failure counts of every check, one row per check, in declared order.
 
-    The result is a handful of rows; the final sort only restores the
-    declared order.
+    The result has one row per check, so it is gathered into one partition
+    and sorted there to restore the declared order; every aggregate upstream
+    still runs in parallel.
     """
     parts: list[DataFrame] = []
     by_table: dict[str, list[tuple[int, Check]]] = {}
@@ -180,4 +181,4 @@ def run_suite(checks: list[Check], tables: dict[str, DataFrame]) -> DataFrame:
         rows = [F.struct(*_result_row(c, F.col(f"c{p}"), p)) for p, c in chks]
         parts.append(counts.select(F.explode(F.array(*rows)).alias("r")).select("r.*"))
     result = reduce(lambda a, b: a.unionByName(b), parts)
-    return result.orderBy(_POSITION).drop(_POSITION)
+    return result.coalesce(1).sortWithinPartitions(_POSITION).drop(_POSITION)
