@@ -31,15 +31,37 @@ def append(target: DataFrame | None, batch: DataFrame) -> DataFrame:
     return batch
 
 
-def insert_new(target: DataFrame | None, batch: DataFrame, key: str | list[str]) -> DataFrame:
+# Batches with at most this many distinct keys are matched against a stored
+# table by broadcasting the batch keys instead of shuffling the table.
+SMALL_BATCH_KEYS = 1_000_000
+
+
+def insert_new(
+    target: DataFrame | None,
+    batch: DataFrame,
+    key: str | list[str],
+    small_batch_keys: int | None = None,
+) -> DataFrame:
     """Batch rows whose key the table lacks, to be added to it.
 
     Existing rows are never rewritten, so the first ``load_date`` of a key
     survives every later load.
+
+    With ``small_batch_keys`` the batch's distinct keys are counted first. A
+    batch within that bound (a stream's micro-batch, say) is matched without
+    shuffling the large stored table: its keys are broadcast to find the
+    stored keys it repeats, and only those few rows meet the batch. A larger
+    batch takes the plain anti join, with the same result.
     """
     if target is None:
         return batch
-    return batch.join(target.select(*_keys(key)), on=_keys(key), how="left_anti")
+    keys = _keys(key)
+    if small_batch_keys is not None:
+        batch_keys = batch.select(*keys).distinct()
+        if batch_keys.count() <= small_batch_keys:
+            seen = target.select(*keys).join(F.broadcast(batch_keys), on=keys, how="left_semi")
+            return batch.join(seen, on=keys, how="left_anti")
+    return batch.join(target.select(*keys), on=keys, how="left_anti")
 
 
 _IN_BATCH = "__in_batch"

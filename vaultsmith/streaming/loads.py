@@ -20,18 +20,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
-from vaultsmith.operators.writes import insert_new, upsert
+from vaultsmith.operators.writes import SMALL_BATCH_KEYS, insert_new, upsert
 from vaultsmith.sources.catalog import conform, source
 from vaultsmith.sources.store import BATCH, SNAPSHOT, TableStore
 
 
-def declared_schema(name: str) -> StructType:
-    """The Spark schema of a raw table's declared and optional columns."""
-    return StructType(
-        [StructField(c, _parse_datatype_string(t), True) for c, t in source(name).all_columns]
-    )
+def declared_schema(name: str) -> str:
+    """The schema of a raw table's declared and optional columns, as DDL."""
+    return ", ".join(f"{c} {t}" for c, t in source(name).all_columns)
 
 
 def read_stream(
@@ -66,7 +63,12 @@ def insert_only_writer(
     key: str,
     make_batch: Callable[[DataFrame, str], DataFrame],
 ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that adds only unseen keys to a table."""
+    """A ``foreachBatch`` function that adds only unseen keys to a table.
+
+    A micro-batch is small next to the table, so its keys are broadcast to
+    find the ones already stored (see :func:`insert_new`) rather than
+    shuffling the whole table for every batch.
+    """
 
     def write(batch_df: DataFrame, batch_id: int) -> None:
         run = batch_run_id(batch_id)
@@ -74,7 +76,8 @@ def insert_only_writer(
             return
         rows = make_batch(conform(batch_df, source_name), now_text())
         current = store.read(table, exclude_run=run)
-        store.write(table, insert_new(current, rows, key), run, BATCH)
+        new = insert_new(current, rows, key, small_batch_keys=SMALL_BATCH_KEYS)
+        store.write(table, new, run, BATCH)
 
     return write
 
