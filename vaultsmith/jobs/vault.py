@@ -46,7 +46,7 @@ from vaultsmith.jobs.satellites import (
 )
 from vaultsmith.jobs.staging import STG_ACCOUNTS_SQL, STG_CONTACTS_SQL
 from vaultsmith.plans import reports
-from vaultsmith.plans.hubs import HUBS, hub_for_source
+from vaultsmith.plans.hubs import hub_for_source
 from vaultsmith.plans.links import (
     LINK_DEPENDENCIES,
     LINK_KEYS,
@@ -216,7 +216,6 @@ FROM {name}"""
 )
 
 __all__ = [
-    "HUBS",
     "LOAD_RECONCILIATION_SQL",
     "VAULT_FULL_LOAD_SQL",
     "link_orphan_hash_keys",

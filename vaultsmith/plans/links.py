@@ -30,6 +30,7 @@ from vaultsmith.functions.rules import (
     present,
     valid_period,
 )
+from vaultsmith.functions.text import trim_spaces
 from vaultsmith.operators.audit import stamp
 from vaultsmith.operators.dedup import one_per_key
 from vaultsmith.operators.links import (
@@ -333,7 +334,7 @@ def _row_link_input(name: str, sources: dict[str, DataFrame]) -> DataFrame:
         # id is kept as staging stores it, untrimmed.
         rows = passing_contacts(sources["contacts"])
         return rows.select(
-            F.trim("contactid").alias("contactid"), F.col("accountid")
+            trim_spaces("contactid").alias("contactid"), F.col("accountid")
         )
     return staged(sources[d.source], d.source)
 
