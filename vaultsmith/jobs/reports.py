@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vaultsmith.jobs.common import CORE_SOURCES, DEFAULT_LOAD_TS, read, read_many
 from vaultsmith.jobs.links import link_rows_with_ids
+from vaultsmith.operators.audit import run_id
 from vaultsmith.plans import reports as plan
 from vaultsmith.session import fresh_folder
 from vaultsmith.sources.store import BATCH, TableStore
@@ -27,7 +28,7 @@ def rejected_source_rows(
     """
     rejected = plan.rejected_rows(read(spark, base_dir, "accounts"), read(spark, base_dir, "contacts"))
     store = TableStore(spark, store_root or fresh_folder(spark, "quarantine"))
-    store.write("rejected_source_rows", rejected, "q" + DEFAULT_LOAD_TS[:10].replace("-", ""), BATCH)
+    store.write("rejected_source_rows", rejected, run_id(DEFAULT_LOAD_TS), BATCH)
     return store.read("rejected_source_rows")
 
 
