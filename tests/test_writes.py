@@ -85,3 +85,14 @@ def test_uncommitted_folder_is_invisible(spark, store):
     out.close()
     assert rows(store, "hub") == [("a", "x", T1)]
     assert not store.committed("hub", "r2")
+
+
+def test_compaction_keeps_contents_and_later_batches(spark, store):
+    for i, run in enumerate(("r1", "r2", "r3")):
+        merge_into(store, "hub", batch(spark, [(f"k{i}", "x", T1)]), run, INSERT_NEW, "k")
+    before = rows(store, "hub")
+    assert store.compact("hub", "r4")
+    assert not store.compact("hub", "r4")
+    assert rows(store, "hub") == before
+    merge_into(store, "hub", batch(spark, [("k0", "y", T2), ("k9", "y", T2)]), "r5", INSERT_NEW, "k")
+    assert rows(store, "hub") == before + [("k9", "y", T2)]

@@ -6,11 +6,12 @@ every load writes a *new* folder and never touches an old one:
 
     <root>/<table>/<kind>_<run_id>_<attempt>/part-*.parquet, _SUCCESS
 
-* ``kind`` is ``snapshot`` for tables rewritten by a merge (staging tables,
-  satellites, pair links): the table is its latest committed snapshot.
-  It is ``batch`` for insert-only and append-only tables (hubs, row links):
-  the table is the union of all committed batches, so a run writes only its
-  new rows.
+* ``kind`` is ``snapshot`` for a whole copy of the table (staging tables,
+  satellites and pair links are rewritten by each merge), and ``batch`` for
+  rows added by one run (hubs and row links only grow). The table is its
+  latest committed snapshot plus every committed batch of a later run, so an
+  insert-only run writes only its new rows, and compaction is writing a new
+  snapshot.
 * ``run_id`` names the load run (or stream micro-batch). Run ids sort in load
   order.
 * ``attempt`` is unique per write, so a restarted run never writes into a
@@ -114,7 +115,10 @@ class TableStore:
             return None
         snapshots = [v for v in vs if v.kind == SNAPSHOT]
         if snapshots:
-            return self.spark.read.parquet(snapshots[-1].path)
+            base = snapshots[-1]
+            vs = [base] + [v for v in vs if v.kind == BATCH and v.run_id > base.run_id]
+        # One scan over every folder: tables that grow by batches keep one
+        # schema, and tables that gain columns are read from one snapshot.
         return self.spark.read.parquet(*[v.path for v in vs])
 
     def read_run(self, table: str, run_id: str) -> DataFrame | None:
@@ -124,6 +128,22 @@ class TableStore:
                 return self.spark.read.parquet(v.path)
         return None
 
+    def compact(self, table: str, run_id: str) -> bool:
+        """Writes a table's current contents as one snapshot under ``run_id``.
+
+        Tables that grow by batches (hubs, row links, stream targets) gather
+        many small folders; a compacted snapshot replaces them for readers,
+        and later batches are read on top of it. Returns False if the table
+        is empty or ``run_id`` already wrote it.
+        """
+        if self.committed(table, run_id):
+            return False
+        current = self.read(table)
+        if current is None:
+            return False
+        self.write(table, current, run_id, SNAPSHOT)
+        return True
+
     # -- writing -------------------------------------------------------
     def write(self, table: str, df: DataFrame, run_id: str, kind: str) -> str:
         """Writes one version of a table into a fresh folder and commits it."""
