@@ -155,21 +155,31 @@ def load_reconciliation(
 def duplicate_keys(name: str, raw: DataFrame) -> DataFrame:
     """Trimmed ids on two or more raw rows, with row and distinct-row counts.
 
-    The first aggregate groups whole raw rows (nulls equal), so rows of a
-    hot id are spread by their other columns; the second has a map-side
-    partial step.
+    Rows are counted per id first, which shuffles only the narrow id column
+    (with a map-side partial count). Only the rows of repeated ids, a few in
+    a hundred, then meet the whole-row grouping that counts distinct rows
+    (nulls equal); that grouping spreads a hot id's rows by their other
+    columns, and its per-id total is again partially aggregated.
     """
     id_col = source(name).id_column
-    rows = raw.where(nonblank(id_col))
-    per_row = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("n"))
-    return (
-        per_row.groupBy(trim_spaces(id_col).alias("id"))
-        .agg(
-            F.sum("n").cast("bigint").alias("rows"),
-            F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),
-        )
+    rows = raw.where(nonblank(id_col)).withColumn("__id", trim_spaces(id_col))
+    repeated = (
+        rows.groupBy("__id")
+        .agg(F.count(F.lit(1)).alias("rows"))
         .where(F.col("rows") >= 2)
-        .select(F.lit(name).alias("table_name"), "id", "rows", "distinct_rows")
+    )
+    dup_rows = rows.join(repeated.select("__id"), on="__id", how="left_semi")
+    distinct_rows = (
+        dup_rows.groupBy(*dup_rows.columns)
+        .agg(F.lit(1).alias("__one"))
+        .groupBy("__id")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("distinct_rows"))
+    )
+    return repeated.join(distinct_rows, on="__id").select(
+        F.lit(name).alias("table_name"),
+        F.col("__id").alias("id"),
+        F.col("rows").cast("bigint").alias("rows"),
+        "distinct_rows",
     )
 
 
