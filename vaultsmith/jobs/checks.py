@@ -53,18 +53,26 @@ def checks_links(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     row_links = set(ROW_LINKS) | {ORDER_LINE_ROW_LINK}
     job, tables = _loaded(spark, base_dir, lambda t: t.startswith("hub_") or t in row_links)
-    frames = {t: df for t, df in tables.items() if t.startswith("hub_")}
-    for name in [n for n in tables if n in row_links]:
-        order_link = tables.get(LINK_DEPENDENCIES.get(name, ""))
-        frames[name] = _with_ids_table(job, name, row_link_with_ids(name, job.sources, frames, order_link))
-    return plan.checks_links(frames)
-
-
-def _with_ids_table(job, name: str, rows: DataFrame) -> DataFrame:
-    table = f"{name}_with_ids"
-    if not job.store.committed(table, job.run_id):
-        job.store.write(table, rows, job.run_id, SNAPSHOT)
-    return job.store.read(table)
+    return plan.checks_links({**tables, **row_links_with_ids(job, tables)})
+
+
+def row_links_with_ids(job, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The loaded row links rebuilt with their source ids, each written once
+    beside the vault (as ``<link>_with_ids``) and read back.
+
+    ``tables`` holds the loaded hubs and row links; the order-line link is
+    rebuilt against the order link of the same run.
+    """
+    hubs = {t: df for t, df in tables.items() if t.startswith("hub_")}
+    out = {}
+    for name in [n for n in tables if n in ROW_LINKS or n == ORDER_LINE_ROW_LINK]:
+        table = f"{name}_with_ids"
+        if not job.store.committed(table, job.run_id):
+            order_link = tables.get(LINK_DEPENDENCIES.get(name, ""))
+            rows = row_link_with_ids(name, job.sources, hubs, order_link)
+            job.store.write(table, rows, job.run_id, SNAPSHOT)
+        out[name] = job.store.read(table)
+    return out
 
 
 def checks_satellites(spark: SparkSession, base_dir: str) -> DataFrame:

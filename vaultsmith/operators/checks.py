@@ -6,15 +6,14 @@ per check and never raise, because some declared checks are stricter than
 the load they watch.
 
 For speed, all row-level checks of one table (not null, pattern,
-expression, greater than) are computed in a single aggregate pass over that
-table; value-set checks (unique, accepted values, relationships) each need
-their own aggregate or anti join.
+expression, greater than, and the distinct count of values outside an
+accepted list) are computed in a single aggregate pass over that table;
+unique and relationship checks each need their own aggregate or anti join.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -114,7 +113,7 @@ class Check:
         return self.frame or self.table
 
 
-ROW_LEVEL = ("not_null", "pattern", "expression", "greater_than")
+ROW_LEVEL = ("not_null", "pattern", "expression", "greater_than", "accepted_values")
 
 
 def _row_level_count(check: Check) -> Column:
@@ -127,6 +126,9 @@ def _row_level_count(check: Check) -> Column:
         cond = ~F.expr(check.expr)
     elif check.kind == "greater_than":
         cond = c <= F.lit(check.bound)
+    elif check.kind == "accepted_values":
+        # Distinct non-null values outside the list.
+        return F.count_distinct(F.when(c.isNotNull() & ~c.isin(list(check.values)), c))
     else:
         raise ValueError(check.kind)
     return F.count_if(F.coalesce(cond, F.lit(False)))
@@ -149,8 +151,6 @@ def _set_level(check: Check, tables: dict[str, DataFrame], position: int) -> Dat
     df = tables[check.reads]
     if check.kind == "unique":
         bad = unique_failures(df, check.column)
-    elif check.kind == "accepted_values":
-        bad = accepted_failures(df, check.column, check.values)
     elif check.kind == "relationships":
         bad = relationship_failures(
             df, check.column, tables[check.parent], check.parent_column
@@ -180,5 +180,22 @@ def run_suite(checks: list[Check], tables: dict[str, DataFrame]) -> DataFrame:
         )
         rows = [F.struct(*_result_row(c, F.col(f"c{p}"), p)) for p, c in chks]
         parts.append(counts.select(F.explode(F.array(*rows)).alias("r")).select("r.*"))
-    result = reduce(lambda a, b: a.unionByName(b), parts)
+    result = union_all(parts)
     return result.coalesce(1).sortWithinPartitions(_POSITION).drop(_POSITION)
+
+
+def union_all(parts: list[DataFrame]) -> DataFrame:
+    """The union of many DataFrames with the same columns, by name.
+
+    Unions are paired off level by level: a chain of single unions would
+    re-analyse the growing plan at every step, which is quadratic in the
+    number of parts; the optimizer flattens the nested unions either way.
+    """
+    if not parts:
+        raise ValueError("nothing to union")
+    while len(parts) > 1:
+        paired = [a.unionByName(b) for a, b in zip(parts[0::2], parts[1::2])]
+        if len(parts) % 2:
+            paired.append(parts[-1])
+        parts = paired
+    return parts[0]

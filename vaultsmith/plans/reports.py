@@ -7,8 +7,6 @@ join.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +18,7 @@ from vaultsmith.functions.rules import (
     valid_email,
 )
 from vaultsmith.functions.text import trim_spaces
+from vaultsmith.operators.checks import union_all
 from vaultsmith.plans.staging import ACCOUNT_TYPES
 from vaultsmith.sources.catalog import source
 
@@ -45,8 +44,6 @@ SOURCE_RELATIONS = (
 EMAIL_SOURCES = ("contacts", "customers", "users", "employees")
 
 
-def union_all(parts: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), parts)
 
 
 # -- the roster -------------------------------------------------------------
