@@ -100,3 +100,16 @@ def test_upsert_keeps_rows_with_null_keys_apart(spark):
     assert sorted(rows(upsert(target, batch, "k")), key=str) == sorted(
         [(None, "old"), (None, "new"), ("a", "new")], key=str
     )
+
+
+def test_small_batch_upsert_matches_the_full_merge(spark):
+    target = spark.createDataFrame(
+        [(f"k{i}", "old", i) for i in range(30)] + [(None, "old", -1)], "k string, v string, n int"
+    )
+    batch = spark.createDataFrame(
+        [("k3", "new", "p"), ("k99", "new", "q"), (None, "new", "r")], "k string, v string, extra string"
+    )
+    full = upsert(target, batch, "k")
+    small = upsert(target, batch, "k", small_batch_keys=10)
+    assert small.columns == full.columns == ["k", "v", "n", "extra"]
+    assert sorted(map(tuple, small.collect()), key=str) == sorted(map(tuple, full.collect()), key=str)

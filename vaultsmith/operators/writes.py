@@ -33,7 +33,7 @@ def append(target: DataFrame | None, batch: DataFrame) -> DataFrame:
 
 # Batches with at most this many distinct keys are matched against a stored
 # table by broadcasting the batch keys instead of shuffling the table.
-SMALL_BATCH_KEYS = 1_000_000
+SMALL_BATCH_KEYS = 100_000
 
 
 def insert_new(
@@ -100,6 +100,7 @@ def upsert(
     batch: DataFrame,
     key: str | list[str],
     add_columns: bool = True,
+    small_batch_keys: int | None = None,
 ) -> DataFrame:
     """The whole table after merging the batch on ``key``.
 
@@ -108,10 +109,26 @@ def upsert(
     table lacks: they are appended to the table's columns and are null on
     rows the batch does not touch. Columns the batch lacks keep the table's
     values on matched rows and are null on new ones.
+
+    With ``small_batch_keys`` the batch's distinct keys are counted first; a
+    batch within that bound is merged without shuffling the table: its keys
+    are broadcast, untouched rows pass a broadcast anti join, and only the
+    few matched rows meet the batch.
     """
     if target is None:
         return batch
-    return _merge(target, batch, _keys(key), "full_outer", add_columns)
+    keys = _keys(key)
+    if small_batch_keys is not None:
+        batch_keys = batch.select(*keys).distinct()
+        if batch_keys.count() <= small_batch_keys:
+            known = F.broadcast(batch_keys)
+            untouched = target.join(known, on=keys, how="left_anti")
+            matched = target.join(known, on=keys, how="left_semi")
+            merged = _merge(matched, batch, keys, "full_outer", add_columns)
+            return untouched.unionByName(merged, allowMissingColumns=True).select(
+                *merged.columns
+            )
+    return _merge(target, batch, keys, "full_outer", add_columns)
 
 
 def upsert_existing_only(

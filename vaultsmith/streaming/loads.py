@@ -92,7 +92,9 @@ def merge_writer(
     """A ``foreachBatch`` function that merges each batch into a table on ``key``.
 
     Every micro-batch writes a new snapshot of the table (copy on write), so
-    a trigger should gather enough files to make the rewrite worthwhile.
+    a trigger should gather enough files to make the rewrite worthwhile. The
+    table itself is not shuffled: the micro-batch keys are broadcast (see
+    :func:`upsert`).
     """
 
     def write(batch_df: DataFrame, batch_id: int) -> None:
@@ -101,7 +103,8 @@ def merge_writer(
             return
         rows = make_batch(conform(batch_df, source_name), now_text())
         current = store.read(table, exclude_run=run)
-        store.write(table, upsert(current, rows, key), run, SNAPSHOT)
+        merged = upsert(current, rows, key, small_batch_keys=SMALL_BATCH_KEYS)
+        store.write(table, merged, run, SNAPSHOT)
 
     return write
 
