@@ -70,3 +70,29 @@ def test_orphan_hash_keys_are_counted_per_role(spark):
         ("a_hashkey", 1),
         ("b_hashkey", 3),
     ]
+
+
+def test_single_checks_return_the_offending_rows(spark):
+    from vaultsmith.operators.checks import (
+        accepted_failures,
+        expression_failures,
+        greater_failures,
+        not_null_failures,
+        pattern_failures,
+        relationship_failures,
+        unique_failures,
+    )
+
+    # Made-up rows with one problem each.
+    t = spark.createDataFrame(
+        [("a", "Gold", 5, "x@y"), ("a", "Tin", 0, "nope"), (None, None, None, None)],
+        "id string, kind string, n int, email string",
+    )
+    p = spark.createDataFrame([("b",)], "id string")
+    assert not_null_failures(t, "id").count() == 1
+    assert [tuple(r) for r in unique_failures(t, "id").collect()] == [("a", 2)]
+    assert [r.kind for r in accepted_failures(t, "kind", ("Gold",)).collect()] == ["Tin"]
+    assert relationship_failures(t, "id", p, "id").count() == 2
+    assert pattern_failures(t, "email", r"\A.+@.+\z").count() == 1
+    assert expression_failures(t, "n > 0").count() == 1
+    assert greater_failures(t, "n", 0).count() == 1

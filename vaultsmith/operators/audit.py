@@ -36,10 +36,6 @@ def timestamp_literal(ts: _dt.datetime | str) -> Column:
     return F.lit(timestamp_text(ts)).cast("timestamp")
 
 
-def date_literal(d: _dt.date | str) -> Column:
-    return F.lit(date_text(d)).cast("date")
-
-
 def run_id(ts: _dt.datetime | str) -> str:
     """A store run id from a load time, e.g. ``20260701T000000``."""
     text = timestamp_text(ts)

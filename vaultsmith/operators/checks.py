@@ -18,9 +18,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-RESULT_COLUMNS = ("table_name", "column_name", "check_name", "failures")
-
-
 # -- single checks, returning offending rows --------------------------------
 def not_null_failures(df: DataFrame, column: str) -> DataFrame:
     """Rows where the column is null."""

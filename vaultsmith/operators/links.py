@@ -22,7 +22,6 @@ import datetime as _dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from vaultsmith.functions.keys import hash_key, link_hash, surrogate_key
 from vaultsmith.operators.audit import stamp
@@ -129,8 +128,3 @@ def row_link(
     linked = row_link_rows(rows, key_columns, key, roles)
     chosen = one_per_key(linked.select(key, *[r.hash_column for r in roles]), key)
     return stamp(chosen, record_source, load_ts)
-
-
-def with_hash(df: DataFrame, column: str, name: str) -> DataFrame:
-    """Adds ``name`` as the hub hash of ``column``."""
-    return df.withColumn(name, hash_key(F.col(column)))

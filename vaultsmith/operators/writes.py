@@ -138,8 +138,3 @@ def upsert_existing_only(
     if target is None:
         return batch.where(F.lit(False))
     return _merge(target, batch, _keys(key), "left", add_columns=True)
-
-
-def count_by(df: DataFrame, *cols: str) -> DataFrame:
-    """Row counts per value of ``cols``, as a ``rows`` column."""
-    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("rows"))

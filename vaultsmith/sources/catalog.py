@@ -14,9 +14,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MONEY = "decimal(18,2)"
-
-
 @dataclass(frozen=True)
 class Source:
     """One raw table: its declared columns and the optional ones."""
