@@ -216,6 +216,7 @@ FROM {name}"""
 )
 
 __all__ = [
+    "LINK_ORPHAN_HASH_KEYS_SQL",
     "LOAD_RECONCILIATION_SQL",
     "VAULT_FULL_LOAD_SQL",
     "link_orphan_hash_keys",
@@ -223,3 +224,26 @@ __all__ = [
     "vault_full_load",
     "vault_load",
 ]
+
+
+def _orphan_sql() -> str:
+    roles = []
+    for name in TARGET_SQL:
+        if name in PAIR_LINKS:
+            roles += [(name, f"{r}_hashkey", h, "hash_key") for _, r, h in PAIR_LINKS[name].roles]
+        elif name in ROW_LINKS:
+            roles += [(name, f"{r}_hashkey", h, "hash_key") for _, r, h in ROW_LINKS[name].roles]
+        elif name in (ORDER_LINE_PAIR_LINK, ORDER_LINE_ROW_LINK):
+            dep = LINK_DEPENDENCIES[name]
+            roles += [(name, "salesorder_hashkey", dep, LINK_KEYS[dep]),
+                      (name, "product_hashkey", "hub_products", "hash_key")]
+    return "\nUNION ALL\n".join(
+        f"SELECT '{link}' AS link_table, '{col}' AS role_column, CAST(count(*) AS BIGINT) AS orphans "
+        f"FROM ({TARGET_SQL[link]}) AS l WHERE l.{col} IS NULL OR l.{col} NOT IN "
+        f"(SELECT p.{pcol} FROM ({TARGET_SQL[parent]}) AS p)"
+        for link, col, parent, pcol in roles
+    )
+
+
+# Per link and role column, link rows whose hash key the parent lacks.
+LINK_ORPHAN_HASH_KEYS_SQL = _orphan_sql()
