@@ -140,3 +140,51 @@ FROM (SELECT business_key FROM ({sql}) WHERE business_key IS NOT NULL
         ("hub_employees", HUB_EMPLOYEES_SQL),
     ]
 )
+
+
+def _check_sql(check, frames: dict[str, str]) -> str:
+    """One declared check as a DuckDB statement over the reference statements."""
+    t = f"({frames[check.reads]})"
+    c = check.column
+    if check.kind == "not_null":
+        agg, source = f"count(*) FILTER (WHERE {c} IS NULL)", t
+    elif check.kind == "unique":
+        agg = "count(*)"
+        source = f"(SELECT {c} FROM {t} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1)"
+    elif check.kind == "accepted_values":
+        values = ", ".join(f"'{v}'" for v in check.values)
+        agg = f"count(DISTINCT {c}) FILTER (WHERE {c} IS NOT NULL AND {c} NOT IN ({values}))"
+        source = t
+    elif check.kind == "relationships":
+        parent = f"(SELECT {check.parent_column} FROM ({frames[check.parent]}) " \
+                 f"WHERE {check.parent_column} IS NOT NULL)"
+        agg = f"count(*) FILTER (WHERE {c} IS NOT NULL AND {c} NOT IN {parent})"
+        source = t
+    elif check.kind == "pattern":
+        agg = (f"count(*) FILTER (WHERE {c} IS NOT NULL AND NOT "
+               f"regexp_full_match(CAST({c} AS VARCHAR), '{check.pattern}'))")
+        source = t
+    elif check.kind == "expression":
+        agg, source = f"count(*) FILTER (WHERE NOT ({check.expr}))", t
+    else:
+        raise ValueError(check.kind)
+    return (
+        f"SELECT '{check.table}' AS table_name, '{c}' AS column_name, "
+        f"'{check.check_name}' AS check_name, CAST({agg} AS BIGINT) AS failures FROM {source}"
+    )
+
+
+def _satellite_checks_sql() -> str:
+    from vaultsmith.jobs.vault import TARGET_SQL
+
+    frames = dict(TARGET_SQL)
+    frames["sat_accounts_details_staged"] = (
+        f"SELECT * FROM ({TARGET_SQL['stg_accounts']}) WHERE accountid IN "
+        f"(SELECT accountid FROM ({TARGET_SQL['sat_accounts_details']}))"
+    )
+    checks = plan.satellite_checks(set(TARGET_SQL))
+    return "\nUNION ALL\n".join(_check_sql(c, frames) for c in checks)
+
+
+# The declared satellite checks over the reference statements of the loaded tables.
+CHECKS_SATELLITES_SQL = _satellite_checks_sql()
