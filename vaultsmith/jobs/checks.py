@@ -188,3 +188,50 @@ def _satellite_checks_sql() -> str:
 
 # The declared satellite checks over the reference statements of the loaded tables.
 CHECKS_SATELLITES_SQL = _satellite_checks_sql()
+
+
+def _link_checks_sql() -> str:
+    from vaultsmith.jobs.vault import TARGET_SQL
+
+    def nb(c):
+        return f"{c} IS NOT NULL AND trim({c}, ' ') <> ''"
+
+    def hub(name):
+        return f"(SELECT business_key FROM ({TARGET_SQL[name]}))"
+
+    orders = (
+        f"SELECT trim(salesorderid, ' ') AS salesorderid, trim(customerid, ' ') AS customerid, "
+        f"trim(salespersonid, ' ') AS salespersonid FROM sales_orders WHERE {nb('salesorderid')} "
+        f"AND trim(customerid, ' ') IN {hub('hub_customers')} "
+        f"AND trim(salespersonid, ' ') IN {hub('hub_users')}"
+    )
+    frames = {
+        **TARGET_SQL,
+        # Row links with their (trimmed) source ids, before one row per key.
+        "link_products_stocklocations": (
+            f"SELECT trim(inventoryid, ' ') AS inventoryid, trim(productid, ' ') AS productid, "
+            f"trim(locationid, ' ') AS locationid FROM inventory WHERE {nb('inventoryid')} "
+            f"AND trim(productid, ' ') IN {hub('hub_products')} "
+            f"AND trim(locationid, ' ') IN {hub('hub_stocklocations')}"
+        ),
+        "link_employees_reviewers": (
+            f"SELECT trim(reviewid, ' ') AS reviewid, trim(employeeid, ' ') AS employeeid, "
+            f"trim(reviewerid, ' ') AS reviewerid FROM performance_reviews WHERE {nb('reviewid')} "
+            f"AND trim(employeeid, ' ') IN {hub('hub_employees')} "
+            f"AND trim(reviewerid, ' ') IN {hub('hub_employees')}"
+        ),
+        "link_customers_users": orders,
+        "link_salesorders_products": (
+            f"SELECT trim(salesorderlineid, ' ') AS salesorderlineid, "
+            f"trim(salesorderid, ' ') AS salesorderid, trim(productid, ' ') AS productid "
+            f"FROM sales_order_lines WHERE {nb('salesorderlineid')} "
+            f"AND trim(productid, ' ') IN {hub('hub_products')} "
+            f"AND trim(salesorderid, ' ') IN (SELECT salesorderid FROM ({orders}))"
+        ),
+    }
+    checks = plan.link_checks(set(frames))
+    return "\nUNION ALL\n".join(_check_sql(c, frames) for c in checks)
+
+
+# The declared row-link checks over reference statements of the links with ids.
+CHECKS_LINKS_SQL = _link_checks_sql()
