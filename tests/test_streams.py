@@ -64,3 +64,20 @@ def test_satellite_stream_keeps_one_row_per_contact(spark):
     assert assert_same_rows(
         got.select("contactid"), base, "SELECT contactid FROM (" + satellites.SAT_CONTACTS_DETAILS_SQL + ")"
     ) > 0
+
+
+def test_hub_stream_resumes_with_new_files_only(spark):
+    base = data_dir("sf0.01")
+    products = spark.read.parquet(os.path.join(base, "products.parquet"))
+    folder = fresh_folder(spark, "arrivals-late")
+    first, later = products.randomSplit([0.5, 0.5], seed=7)
+    first.write.parquet(folder + "/day1")
+    root = fresh_folder(spark, "hub-late")
+    n1 = hub_products_stream(spark, folder, root=root, file_glob="*.parquet", recursive=True).count()
+    later.write.parquet(folder + "/day2")
+    got = hub_products_stream(spark, folder, root=root, file_glob="*.parquet", recursive=True)
+    want = hubs.hub_products(spark, base)
+    assert n1 < got.count() == want.count() == got.select("hash_key").distinct().count()
+    # Keys loaded on the first day keep their first load time.
+    first_times = got.groupBy("load_date").count().count()
+    assert first_times >= 2

@@ -26,9 +26,9 @@ def _store(spark: SparkSession, root: str | None, label: str) -> TableStore:
     return TableStore(spark, root or fresh_folder(spark, label))
 
 
-def _run(spark, folder, source_name, writer, store, name, file_glob, max_files) -> None:
+def _run(spark, folder, source_name, writer, store, name, file_glob, max_files, recursive=False):
     stream = read_stream(
-        spark, folder, source_name, file_glob or f"{source_name}.parquet", max_files
+        spark, folder, source_name, file_glob or f"{source_name}.parquet", max_files, recursive
     )
     query = start(stream, writer, f"{store.root}/_streams/{name}", name=None)
     query.awaitTermination()
@@ -50,6 +50,7 @@ def hub_products_stream(
     root: str | None = None,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = 1,
+    recursive: bool = False,
 ) -> DataFrame:
     """The product hub loaded continuously from streamed product files."""
     store = _store(spark, root, "hub-products-stream")
@@ -58,7 +59,7 @@ def hub_products_stream(
         lambda df, ts: hub_batch("hub_products", df, ts),
     )
     _run(spark, base_dir, "products", writer, store, "hub_products", file_glob,
-         max_files_per_trigger)
+         max_files_per_trigger, recursive)
     return store.read("hub_products")
 
 

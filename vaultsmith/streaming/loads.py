@@ -37,9 +37,16 @@ def read_stream(
     name: str,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    recursive: bool = False,
 ) -> DataFrame:
-    """New Parquet files of one raw table as a stream of declared columns."""
+    """New Parquet files of one raw table as a stream of declared columns.
+
+    With ``recursive`` files are also found in subfolders (exports landing in
+    dated folders, say).
+    """
     reader = spark.readStream.schema(declared_schema(name))
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
