@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vaultsmith.jobs.hubs import (
@@ -64,15 +66,19 @@ def row_links_with_ids(job, tables: dict[str, DataFrame]) -> dict[str, DataFrame
     rebuilt against the order link of the same run.
     """
     hubs = {t: df for t, df in tables.items() if t.startswith("hub_")}
-    out = {}
-    for name in [n for n in tables if n in ROW_LINKS or n == ORDER_LINE_ROW_LINK]:
+    names = [n for n in tables if n in ROW_LINKS or n == ORDER_LINE_ROW_LINK]
+
+    def write(name: str) -> DataFrame:
         table = f"{name}_with_ids"
         if not job.store.committed(table, job.run_id):
             order_link = tables.get(LINK_DEPENDENCIES.get(name, ""))
             rows = row_link_with_ids(name, job.sources, hubs, order_link)
             job.store.write(table, rows, job.run_id, SNAPSHOT)
-        out[name] = job.store.read(table)
-    return out
+        return job.store.read(table)
+
+    # The links are independent: write them as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=max(1, min(8, len(names)))) as pool:
+        return dict(zip(names, pool.map(write, names)))
 
 
 def checks_satellites(spark: SparkSession, base_dir: str) -> DataFrame:
