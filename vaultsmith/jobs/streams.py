@@ -1,8 +1,9 @@
 """Streaming jobs: hubs, links and satellites kept current from arriving files.
 
 Each job streams one raw table from ``base_dir`` (files named
-``<table>.parquet``, or any files matching ``file_glob``) until every file
-present has been processed, then returns the loaded table. Tables and the
+``<table>.parquet``, or any files matching ``file_glob``, in subfolders too
+with ``recursive``) until every file present has been processed, then returns
+the loaded table. Tables and the
 stream checkpoint live below a fresh folder of the checkpoint root unless
 ``root`` is given; running again with the same ``root`` resumes from the
 checkpoint and processes only new files.
@@ -70,6 +71,7 @@ def link_salesorders_products_stream(
     file_glob: str | None = None,
     max_files_per_trigger: int | None = 1,
     load_ts=DEFAULT_LOAD_TS,
+    recursive: bool = False,
 ) -> DataFrame:
     """The order-line row link loaded continuously from streamed order lines.
 
@@ -94,7 +96,7 @@ def link_salesorders_products_stream(
         ),
     )
     _run(spark, base_dir, "sales_order_lines", writer, store, "link_salesorders_products",
-         file_glob, max_files_per_trigger)
+         file_glob, max_files_per_trigger, recursive)
     return store.read("link_salesorders_products")
 
 
@@ -106,6 +108,7 @@ def sat_contacts_stream(
     max_files_per_trigger: int | None = 1,
     load_ts=DEFAULT_LOAD_TS,
     as_of=DEFAULT_AS_OF,
+    recursive: bool = False,
 ) -> DataFrame:
     """The contact satellite kept current from streamed contacts.
 
@@ -121,5 +124,5 @@ def sat_contacts_stream(
         lambda df, ts: satellite_batch("sat_contacts_details", df, hubs, {}, ts, as_of),
     )
     _run(spark, base_dir, "contacts", writer, store, "sat_contacts_details", file_glob,
-         max_files_per_trigger)
+         max_files_per_trigger, recursive)
     return store.read("sat_contacts_details")
