@@ -38,7 +38,7 @@ class WordIds(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        encode = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
+        encode = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
         if encode("A b.") != encode("a") + encode("b."):
             raise ValueError(f"{path} keeps white space or case; its words can't be encoded one by one")
         self._latin, self._id_of_rank = self._merger(path)
@@ -69,7 +69,7 @@ class WordIds(dict):
         text = word.decode("utf-8", "replace")
         if len(text) > 1 and text[-1] in ".,!?|;:" and text[-2].isalpha():
             found = self[text[:-1].encode()] + self[text[-1].encode()]  # marks are tokens of their own
-        elif self._latin and text.isalpha() and max(text) < "ɐ":
+        elif self._latin and text.isalpha() and max(text) <= "ÿ":
             found = array("I", [self._id_of_rank[r] for r in self._latin.encode_ordinary(text.lower() + END_OF_WORD)]).tobytes()
         else:
             found = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
