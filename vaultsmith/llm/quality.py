@@ -6,6 +6,9 @@ shuffle and without Python.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +19,9 @@ SYMBOLS = r"[#*$%&|<>]"
 
 #: Phrases of page furniture: consent banners, menus, legal footers.
 BOILERPLATE = (
-    r"(?i)\b(accept (all )?cookies|cookie policy|privacy policy|terms of (use|service)|all rights reserved|"
-    r"enable javascript|click here|read more|sign up|log in|subscribe to|share this|back to top|lorem ipsum)\b"
+    "accept cookies", "accept all cookies", "cookie policy", "privacy policy", "terms of use", "terms of service",
+    "all rights reserved", "enable javascript", "click here", "read more", "sign up", "log in", "subscribe to",
+    "share this", "back to top", "lorem ipsum",
 )
 
 #: A document is rejected if more than this share of its characters goes.
@@ -30,32 +34,45 @@ def once(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def line_fails(line: Column) -> Column:
+def has_boilerplate(text: Column) -> Column:
+    """True if a text holds a phrase of page furniture, in either case."""
+    return once(F.lower(text), lambda low: reduce(or_, (F.contains(low, F.lit(phrase)) for phrase in BOILERPLATE)))
+
+
+def line_fails(line: Column, furnished: Column) -> Column:
     """True for lines that are navigation, decoration or boilerplate.
 
-    - navigation: items between bars or arrows, at most four words to an item;
-    - punctuation: a symbol or a repeated mark on every third word;
-    - boilerplate: a line of up to 30 words with a phrase of page furniture.
+    - navigation: items between bars or arrows, at most five words to an item;
+    - punctuation: more than one symbol or repeated mark to three words;
+    - boilerplate: a line of up to 30 words with a phrase of page furniture,
+      looked for only in texts that are ``furnished`` with one.
     """
-    words = F.regexp_count(line, F.lit(r"[^\x20\x09-\x0D]+"))
+    words = F.size(F.split(line, " "))
     bars = F.regexp_count(line, F.lit("[|»›•→]"))
     marks = F.regexp_count(line, F.lit(r"[#*$%&<>{}\\~^]+|[!?]{2,}"))
-    return ((bars > 0) & (bars * 5 >= words)) | (marks * 3 > words) | ((words <= 30) & line.rlike(BOILERPLATE))
+    crowded = line.rlike(r"[|»›•→#*$%&<>{}\\~^]|[!?]{2}") & ((bars > 0) & (bars * 5 >= words) | (marks * 3 > words))
+    return crowded | furnished & (words <= 30) & has_boilerplate(line)
 
 
 def repeated_words(words: Column) -> Column:
     """How many words lie in a window of three words found twice or more.
 
-    Windows are compared by 64-bit hashes. They are sorted with their places,
-    equal neighbours give the places of repeated windows, and a window adds
-    the words that the one before it did not cover.
+    Windows are compared by 64-bit hashes. Sorting brings equal ones together;
+    if many differ, they are sorted with their places, else a scan finds the
+    places. Each repeated window adds the words that the one before it did not
+    cover.
     """
 
     def covered(windows: Column) -> Column:
-        placed = F.array_sort(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-        places = once(placed, lambda s: F.array_sort(F.transform(
-            F.filter(s, lambda x, k: (x["h"] == F.get(s, k - 1)["h"]) | (x["h"] == F.get(s, k + 1)["h"])), lambda x: x["i"])))
-        return once(places, lambda p: F.aggregate(
+        def places(repeated: Column) -> Column:
+            few = F.filter(F.transform(windows, lambda h, i: F.when(F.array_contains(repeated, h), i)), lambda i: i.isNotNull())
+            placed = F.array_sort(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+            many = once(placed, lambda s: F.sort_array(F.transform(
+                F.filter(s, lambda x, k: (x["h"] == F.get(s, k - 1)["h"]) | (x["h"] == F.get(s, k + 1)["h"])), lambda x: x["i"])))
+            return F.when(F.size(repeated) <= 16, few).otherwise(many)
+
+        repeated = once(F.sort_array(windows), lambda s: F.array_distinct(F.filter(s, lambda h, k: h == F.get(s, k + 1))))
+        return once(once(repeated, places), lambda p: F.aggregate(
             F.transform(p, lambda at, k: F.coalesce(F.least(F.get(p, k + 1) - at, F.lit(3)), F.lit(3))), F.lit(0), lambda total, n: total + n))
 
     windows = F.when(F.size(words) < 3, F.array().cast("array<bigint>")).otherwise(
@@ -74,9 +91,10 @@ def with_quality(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.split(text, "\n")
     full = F.filter(lines, lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+    good = once(has_boilerplate(text), lambda furnished: F.filter(lines, lambda line: ~line_fails(line, furnished)))
     split = docs.withColumn("quality", F.struct(
         F.array_remove(F.split(text, SPACE), "").alias("words"), full.alias("full"),
-        F.filter(lines, lambda line: ~line_fails(line)).alias("good")))
+        good.alias("good")))
     words, full, good = (F.col(f"quality.{x}") for x in ("words", "full", "good"))
     clean = F.array_join(good, "\n")
     counted = split.withColumn("quality", F.struct(

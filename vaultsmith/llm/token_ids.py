@@ -67,7 +67,7 @@ class WordIds(dict):
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode("utf-8", "replace")
-        if len(text) > 1 and text[-1] in ".,!?|;:" and text[-2].isalpha():
+        if len(text) > 1 and text[-1] in ".,!?|;:" and text[-2].isalpha() and text[-2] <= "ÿ":
             found = self[text[:-1].encode()] + self[text[-1].encode()]  # marks are tokens of their own
         elif self._latin and text.isalpha() and max(text) <= "ÿ":
             found = array("I", [self._id_of_rank[r] for r in self._latin.encode_ordinary(text.lower() + END_OF_WORD)]).tobytes()
