@@ -28,6 +28,9 @@ BOILERPLATE = (
 MOST_LOST = 0.5
 LEAST_WORDS = 50
 
+#: Name of the column that holds a document's counts and verdict.
+VERDICT = "_quality"
+
 
 def once(value: Column, use) -> Column:
     """``use(value)``, with ``value`` computed a single time for each row."""
@@ -81,7 +84,7 @@ def repeated_words(words: Column) -> Column:
 
 
 def with_quality(docs: DataFrame) -> DataFrame:
-    """``docs`` with a struct column ``quality``, in place of one of that name.
+    """``docs`` with a struct column named by ``VERDICT``.
 
     Fields: n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     base_failed, clean_text (the lines that pass), lost (share of characters
@@ -92,12 +95,12 @@ def with_quality(docs: DataFrame) -> DataFrame:
     lines = F.split(text, "\n")
     full = F.filter(lines, lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     good = once(has_boilerplate(text), lambda furnished: F.filter(lines, lambda line: ~line_fails(line, furnished)))
-    split = docs.withColumn("quality", F.struct(
+    split = docs.withColumn(VERDICT, F.struct(
         F.array_remove(F.split(text, SPACE), "").alias("words"), full.alias("full"),
         good.alias("good")))
-    words, full, good = (F.col(f"quality.{x}") for x in ("words", "full", "good"))
+    words, full, good = (F.col(f"{VERDICT}.{x}") for x in ("words", "full", "good"))
     clean = F.array_join(good, "\n")
-    counted = split.withColumn("quality", F.struct(
+    counted = split.withColumn(VERDICT, F.struct(
         F.size(words).cast("long").alias("n_words"),
         F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
         F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
@@ -105,13 +108,13 @@ def with_quality(docs: DataFrame) -> DataFrame:
         once(words, repeated_words).cast("long").alias("n_repeat_words"),
         clean.alias("clean_text"),
         (1 - F.length(clean) / F.greatest(F.length(text), F.lit(1))).alias("lost")))
-    q = F.col("quality")
+    q = F.col(VERDICT)
     failed = (q["n_words"] < LEAST_WORDS) | (100 * q["n_repeat_words"] > 50 * q["n_words"])
-    return counted.withColumn("quality", q.withField("base_failed", failed).withField("kept", ~failed & (q["lost"] <= MOST_LOST)))
+    return counted.withColumn(VERDICT, q.withField("base_failed", failed).withField("kept", ~failed & (q["lost"] <= MOST_LOST)))
 
 
 def document_quality(spark, base_dir: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
     judged = with_quality(read_table(spark, base_dir, "documents").select("doc_id", "text"))
-    return judged.select("doc_id", *(F.col(f"quality.{x}") for x in (
+    return judged.select("doc_id", *(F.col(f"{VERDICT}.{x}") for x in (
         "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "lost")))

@@ -103,15 +103,19 @@ def find_secrets(text: Column) -> Column:
     return F.arrow_udf(scan, f"array<struct<{SPAN.replace(' ', ':').replace(',:', ',')}>>")(text)
 
 
-def redact(text: Column, spans: Column) -> Column:
+def redacted(text: str) -> str:
     """The text with each secret replaced by ``[secret]``; overlapping spans count as one."""
-    begun = F.aggregate(
-        spans, F.struct(F.lit("").alias("out"), F.lit(0).alias("at")),
-        lambda done, s: F.when(s["end"] <= done["at"], done).otherwise(F.struct(
-            F.concat(done["out"], F.when(s["start"] >= done["at"], F.concat(F.substring(text, done["at"] + 1, s["start"] - done["at"]), F.lit("[secret]"))).otherwise("")).alias("out"),
-            s["end"].alias("at"))),
-        lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, begun).otherwise(text)
+    out, at = [], 0
+    for start, end, _ in secret_spans(text):
+        if start >= at:
+            out += (text[at:start], "[secret]")
+        at = max(at, end)
+    return "".join([*out, text[at:]])
+
+
+def redact(text: Column) -> Column:
+    """A text column without its secrets; null stays null."""
+    return F.arrow_udf(lambda batch: pa.array([x and redacted(x) for x in batch.to_pylist()], pa.string()), "string")(text)
 
 
 def _joined(spans: Column) -> Column:
