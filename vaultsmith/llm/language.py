@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vaultsmith.llm.common import ROWS_AT_ONCE, in_fold, read_table, text_bytes
+from vaultsmith.llm.common import ROWS_AT_ONCE, in_fold, read_table, stored, text_bytes
 from vaultsmith.llm.word_rows import WordRows, sums_by_text
 
 ORDER = 4
@@ -91,11 +91,11 @@ def train(docs: DataFrame) -> LanguageModel:
     Takes about ``TEXTS_PER_LANGUAGE`` whole texts of each language and holds
     a fifth of them back to set what counts as an outlier.
     """
-    known = docs.select("doc_id", "text", "lang").where("lang is not null and text is not null")
+    known = docs.select("doc_id", "text", "lang").where("lang is not null")
     sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     share = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, TEXTS_PER_LANGUAGE / n)))) if sizes else F.lit(None)
     drawn = F.pmod(F.xxhash64(F.lit("drawn"), "doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    sample = known.where(drawn < share[F.col("lang")]) if sizes else known
+    sample = stored(known.where(drawn < share[F.col("lang")]) if sizes else known, "language-sample")
     held_back = F.pmod(F.xxhash64(F.lit("held back"), "doc_id"), F.lit(5)) == 0
 
     words = sample.where(~held_back).select("lang", F.explode(F.expr(r"regexp_extract_all(lower(text), '\\p{L}+', 0)")).alias("word")).groupBy("lang", "word").count()
@@ -104,13 +104,10 @@ def train(docs: DataFrame) -> LanguageModel:
     counts = words.select("lang", "count", F.explode(grams).alias("gram")).groupBy("lang", "gram").agg(F.sum("count").alias("n")).toPandas()
     model = _smooth(counts, sorted(sizes))
     if sizes:
-        told = sample.where(held_back).select(identify(text_bytes(), model)["cross_entropy"].alias("x"), F.length("text").alias("n")).where("x is not null")
-        centre = told.agg(F.percentile_approx("x", 0.5)).first()[0]
-        if centre is not None:
-            model.centre = centre
-            far = (F.col("x") - centre) * F.sqrt(F.col("n"))
-            model.spread = 1.5 * max(told.agg(F.max(far)).first()[0], 1.0)
-            model.key += "-calibrated"
+        told = sample.where(held_back).select(identify(text_bytes(), model)["cross_entropy"].alias("x"), F.length("text").alias("n")).toPandas().dropna()
+        if len(told):  # two numbers for each text of the sample
+            model.centre = float(told["x"].median())
+            model.spread = 1.5 * max(float(((told["x"] - model.centre) * np.sqrt(told["n"])).max()), 1.0)
     return model
 
 

@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vaultsmith.llm.common import ROWS_AT_ONCE, in_fold, read_table, text_bytes
+from vaultsmith.llm.common import ROWS_AT_ONCE, in_fold, read_table, stored, text_bytes
 from vaultsmith.llm.word_rows import WordRows
 
 #: Labelled texts of each class to learn from, about; taken by the hash of their id.
@@ -124,13 +124,14 @@ def _fit(features: np.ndarray, target: np.ndarray, ridge: float = 1.0, steps: in
     return weights
 
 
-def train(labelled: DataFrame) -> ToxicityModel:
-    """Learns from ``labelled`` (doc_id, text, toxic 0 or 1); rows with nulls are left out.
+def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Learns from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic 0 or 1); rows with nulls are left out.
 
     Uses about ``TEXTS_PER_CLASS`` whole texts of each class. Without toxic
     examples every text gets the same low score.
     """
-    sample = _sample(labelled.select("doc_id", "text", F.col("toxic").cast("int").alias("toxic")).dropna())
+    drawn = _sample(labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropna())
+    sample = stored(docs.select("doc_id", "text").dropna().join(drawn, "doc_id"), "labelled-sample")
     model = ToxicityModel(_find_voters(sample), np.zeros(0))
     many = len(model.voters)
 
@@ -178,6 +179,6 @@ def document_toxicity(spark, base_dir: str) -> DataFrame:
     """The toxicity of every document, learned from four fifths of the labels."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, base_dir, "labels").select("doc_id", "toxic")
-    model = train(docs.join(labels.where(~in_fold(5, 0)), "doc_id"))
+    model = train(docs, labels.where(~in_fold(5, 0)))
     scored = docs.select("doc_id", in_fold(5, 0).alias("held_out"), toxicity(text_bytes(), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
