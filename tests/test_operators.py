@@ -6,7 +6,6 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from vaultsmith.operators import satellites as sat_ops
 from vaultsmith.operators.dedup import one_per_key
 from vaultsmith.operators.hubs import hub
 from vaultsmith.operators.links import Role, pair_link, row_link
@@ -74,24 +73,19 @@ def test_optional_parent_keeps_nulls_and_known_keys(spark):
     assert sorted(r.id for r in optional_parent(df, F.col("m"), emp).collect()) == ["a", "b"]
 
 
-def test_large_lookup_is_joined_with_the_same_result(spark, monkeypatch):
+def test_lookup_keeps_listed_values_only(spark):
     df = spark.createDataFrame(
         [("t1", "Completed"), ("t2", "Waiting"), ("t3", None), ("t4", "Deferred")],
         "id string, status string",
     )
-    lookup = lookup_table(spark, "task_statuses")
-    as_list = rows(require_listed(df, F.col("status"), lookup))
-    monkeypatch.setattr(sat_ops, "LOOKUP_LIST_LIMIT", 1)
-    as_join = rows(require_listed(df, F.col("status"), lookup))
-    assert as_list == as_join == [("t1", "Completed"), ("t4", "Deferred")]
+    listed = rows(require_listed(df, F.col("status"), lookup_table(spark, "task_statuses")))
+    assert listed == [("t1", "Completed"), ("t4", "Deferred")]
 
 
-def test_small_batch_insert_matches_the_plain_anti_join(spark):
+def test_insert_adds_unseen_and_null_keys(spark):
     target = spark.createDataFrame([(f"k{i}", 1) for i in range(50)], "k string, v int")
     batch = spark.createDataFrame([("k3", 2), ("k77", 2), (None, 2)], "k string, v int")
-    plain = rows(insert_new(target, batch, "k"), "k")
-    small = rows(insert_new(target, batch, "k", small_batch_keys=10), "k")
-    assert plain == small == [(None, 2), ("k77", 2)]
+    assert rows(insert_new(target, batch, "k"), "k") == [(None, 2), ("k77", 2)]
 
 
 def test_upsert_keeps_rows_with_null_keys_apart(spark):
@@ -100,16 +94,3 @@ def test_upsert_keeps_rows_with_null_keys_apart(spark):
     assert sorted(rows(upsert(target, batch, "k")), key=str) == sorted(
         [(None, "old"), (None, "new"), ("a", "new")], key=str
     )
-
-
-def test_small_batch_upsert_matches_the_full_merge(spark):
-    target = spark.createDataFrame(
-        [(f"k{i}", "old", i) for i in range(30)] + [(None, "old", -1)], "k string, v string, n int"
-    )
-    batch = spark.createDataFrame(
-        [("k3", "new", "p"), ("k99", "new", "q"), (None, "new", "r")], "k string, v string, extra string"
-    )
-    full = upsert(target, batch, "k")
-    small = upsert(target, batch, "k", small_batch_keys=10)
-    assert small.columns == full.columns == ["k", "v", "n", "extra"]
-    assert sorted(map(tuple, small.collect()), key=str) == sorted(map(tuple, full.collect()), key=str)

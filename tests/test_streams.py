@@ -81,3 +81,18 @@ def test_hub_stream_resumes_with_new_files_only(spark):
     # Keys loaded on the first day keep their first load time.
     first_times = got.groupBy("load_date").count().count()
     assert first_times >= 2
+
+
+def test_new_checkpoint_loads_its_own_batches(spark, tmp_path):
+    from vaultsmith.plans.hubs import hub_batch
+    from vaultsmith.session import fresh_folder
+    from vaultsmith.sources.store import TableStore
+    from vaultsmith.streaming.loads import insert_only_writer, read_stream, start
+
+    store = TableStore(spark, fresh_folder(spark, "new-checkpoint"))
+    products = spark.read.parquet(f"{data_dir('sf0.001')}/products.parquet").where("productid is not null").orderBy("productid")
+    writer = insert_only_writer(store, "hub_products", "products", "hash_key", lambda df, ts: hub_batch("hub_products", df, ts))
+    for i, part in enumerate((products.limit(5), products)):
+        part.write.parquet(f"{tmp_path}/{i}")
+        start(read_stream(spark, f"{tmp_path}/{i}", "products"), writer, f"{store.root}/_streams/{i}").awaitTermination()
+    assert store.read("hub_products").count() == hub_batch("hub_products", products, "2026-07-01 00:00:00").count()

@@ -94,17 +94,3 @@ def test_loaded_hub_keys_are_unique(spark):
             assert df.count() == df.select("hash_key").distinct().count() == df.select(
                 "business_key"
             ).distinct().count()
-
-
-def test_small_batch_merges_give_the_same_tables(spark):
-    sources = read_many(spark, data_dir("sf0.001"), CORE_SOURCES)
-    plain = TableStore(spark, fresh_folder(spark, "vault-plain"))
-    small = TableStore(spark, fresh_folder(spark, "vault-small"))
-    for store, bound in ((plain, None), (small, 10_000)):
-        for ts in (TS1, TS2):
-            VaultLoad(store, sources, ts, AS_OF, default_lookups(spark), small_batch_keys=bound).run()
-    job = VaultLoad(plain, sources, TS2, AS_OF, default_lookups(spark))
-    for t in job.targets():
-        a = sorted(map(tuple, plain.read(t).collect()), key=str)
-        b = sorted(map(tuple, small.read(t).collect()), key=str)
-        assert a == b, t

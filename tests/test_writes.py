@@ -87,12 +87,9 @@ def test_uncommitted_folder_is_invisible(spark, store):
     assert not store.committed("hub", "r2")
 
 
-def test_compaction_keeps_contents_and_later_batches(spark, store):
-    for i, run in enumerate(("r1", "r2", "r3")):
-        merge_into(store, "hub", batch(spark, [(f"k{i}", "x", T1)]), run, INSERT_NEW, "k")
-    before = rows(store, "hub")
-    assert store.compact("hub", "r4")
-    assert not store.compact("hub", "r4")
-    assert rows(store, "hub") == before
-    merge_into(store, "hub", batch(spark, [("k0", "y", T2), ("k9", "y", T2)]), "r5", INSERT_NEW, "k")
-    assert rows(store, "hub") == before + [("k9", "y", T2)]
+def test_runs_count_in_the_order_they_were_committed(spark, store):
+    merge_into(store, "sat", batch(spark, [("a", "late", T2)]), "r2", UPSERT, "k")
+    merge_into(store, "sat", batch(spark, [("a", "early", T1), ("b", "early", T1)]), "r1", UPSERT, "k")
+    assert [r[:2] for r in rows(store, "sat")] == [("a", "early"), ("b", "early")]
+    merge_into(store, "sat", batch(spark, [("c", "x", T1)]), "a0", APPEND)
+    assert [r[0] for r in rows(store, "sat")] == ["a", "b", "c"]

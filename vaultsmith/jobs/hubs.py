@@ -4,18 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vaultsmith.jobs.common import DEFAULT_LOAD_TS, read
+from vaultsmith.jobs.common import DEFAULT_LOAD_TS, read, write_target
 from vaultsmith.plans.hubs import HUBS, hub_batch
 
 
 def _hub_job(name: str):
-    def job(spark: SparkSession, base_dir: str, load_ts=DEFAULT_LOAD_TS) -> DataFrame:
-        return hub_batch(name, read(spark, base_dir, HUBS[name].source), load_ts)
+    def job(spark: SparkSession, base_dir: str, load_ts=DEFAULT_LOAD_TS, root=None) -> DataFrame:
+        batch = hub_batch(name, read(spark, base_dir, HUBS[name].source), load_ts)
+        return write_target(spark, name, batch, load_ts, root)
 
     job.__name__ = name
     job.__doc__ = (
         f"The {HUBS[name].source} hub: one row per distinct trimmed nonblank "
-        f"{HUBS[name].key} among eligible rows, with its MD5 hash key."
+        f"{HUBS[name].key} among eligible rows, with its MD5 hash key. "
+        "Only unseen keys are added to the stored hub."
     )
     return job
 

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vaultsmith.jobs import staging
 from vaultsmith.jobs.common import CORE_SOURCES, DEFAULT_LOAD_TS, read, read_many
 from vaultsmith.jobs.links import link_rows_with_ids
 from vaultsmith.operators.audit import run_id
 from vaultsmith.plans import reports as plan
+from vaultsmith.plans.vault import APPEND, merge_into
 from vaultsmith.session import fresh_folder
-from vaultsmith.sources.store import BATCH, TableStore
+from vaultsmith.sources.store import TableStore
 
 
 def account_contact_roster(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -23,12 +25,14 @@ def rejected_source_rows(
 ) -> DataFrame:
     """Raw account and contact rows that staging drops, with their reasons.
 
-    The quarantine is written as a table of its own (below ``store_root``,
-    or a fresh folder under the checkpoint root) and read back.
+    They are written beside the two staging tables of the same run (below
+    ``store_root``, or a fresh folder under the checkpoint root) and read back.
     """
     rejected = plan.rejected_rows(read(spark, base_dir, "accounts"), read(spark, base_dir, "contacts"))
     store = TableStore(spark, store_root or fresh_folder(spark, "quarantine"))
-    store.write("rejected_source_rows", rejected, run_id(DEFAULT_LOAD_TS), BATCH)
+    staging.stg_accounts(spark, base_dir, root=store.root)
+    staging.stg_contacts(spark, base_dir, root=store.root)
+    merge_into(store, "rejected_source_rows", rejected, run_id(DEFAULT_LOAD_TS), APPEND)
     return store.read("rejected_source_rows")
 
 

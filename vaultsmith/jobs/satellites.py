@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vaultsmith.jobs.common import DEFAULT_AS_OF, DEFAULT_LOAD_TS, hubs_from, read_many
+from vaultsmith.jobs.common import DEFAULT_AS_OF, DEFAULT_LOAD_TS, hubs_from, read_many, write_target
 from vaultsmith.plans.hubs import HUBS
 from vaultsmith.plans.satellites import (
     SATELLITES,
@@ -38,8 +38,8 @@ def satellite_job(
 
 
 def _job(name: str):
-    def job(spark: SparkSession, base_dir: str) -> DataFrame:
-        return satellite_job(spark, base_dir, name)
+    def job(spark: SparkSession, base_dir: str, load_ts=DEFAULT_LOAD_TS, root=None) -> DataFrame:
+        return write_target(spark, name, satellite_job(spark, base_dir, name, load_ts), load_ts, root)
 
     job.__name__ = name
     job.__doc__ = f"The {name} satellite batch from the raw tables."

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vaultsmith.jobs.common import DEFAULT_LOAD_TS, read
+from vaultsmith.jobs.common import DEFAULT_LOAD_TS, read, write_target
 from vaultsmith.plans import staging as plan
 
 
@@ -29,14 +29,16 @@ def stg_contacts_view(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.table("stg_contacts_view")
 
 
-def stg_accounts(spark: SparkSession, base_dir: str, load_ts=DEFAULT_LOAD_TS) -> DataFrame:
+def stg_accounts(spark: SparkSession, base_dir: str, load_ts=DEFAULT_LOAD_TS, root=None) -> DataFrame:
     """Valid accounts, one row per trimmed id, with audit columns."""
-    return plan.stg_accounts(read(spark, base_dir, "accounts"), load_ts)
+    batch = plan.stg_accounts(read(spark, base_dir, "accounts"), load_ts)
+    return write_target(spark, "stg_accounts", batch, load_ts, root)
 
 
-def stg_contacts(spark: SparkSession, base_dir: str, load_ts=DEFAULT_LOAD_TS) -> DataFrame:
+def stg_contacts(spark: SparkSession, base_dir: str, load_ts=DEFAULT_LOAD_TS, root=None) -> DataFrame:
     """Valid contacts, one row per trimmed id, with audit columns."""
-    return plan.stg_contacts(read(spark, base_dir, "contacts"), load_ts)
+    batch = plan.stg_contacts(read(spark, base_dir, "contacts"), load_ts)
+    return write_target(spark, "stg_contacts", batch, load_ts, root)
 
 
 def _generic(name: str):

@@ -19,22 +19,32 @@ from vaultsmith.plans.hubs import hub_batch
 from vaultsmith.plans.links import link_batch, order_line_row_link
 from vaultsmith.plans.satellites import satellite_batch
 from vaultsmith.session import fresh_folder
+from vaultsmith.sources.catalog import source_path
 from vaultsmith.sources.store import BATCH, TableStore
-from vaultsmith.streaming.loads import insert_only_writer, merge_writer, read_stream, start
+from vaultsmith.streaming.loads import declared_schema, insert_only_writer, merge_writer, read_stream, start
 
 
 def _store(spark: SparkSession, root: str | None, label: str) -> TableStore:
     return TableStore(spark, root or fresh_folder(spark, label))
 
 
-def _run(spark, folder, source_name, writer, store, name, file_glob, max_files, recursive=False):
-    stream = read_stream(
-        spark, folder, source_name, file_glob or f"{source_name}.parquet", max_files, recursive
-    )
-    query = start(stream, writer, f"{store.root}/_streams/{name}", name=None)
+def _run(spark, base_dir, source_name, make_batch, write_with, store, name, file_glob, max_files, recursive=False):
+    """Streams every file present and returns the table, empty if there was no row."""
+    folder, path = base_dir, source_path(base_dir, source_name)
+    if not file_glob:
+        if store.is_folder(path):
+            folder = path  # a table stored as part files
+        else:
+            file_glob = f"{source_name}.parquet"
+    stream = read_stream(spark, folder, source_name, file_glob, max_files, recursive)
+    query = start(stream, write_with(make_batch), f"{store.root}/_streams/{name}", name=None)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"stream {name} failed: {query.exception()}")
+    loaded = store.read(name)
+    if loaded is None:
+        return make_batch(spark.createDataFrame([], declared_schema(source_name)), DEFAULT_LOAD_TS)
+    return loaded
 
 
 def _preload(store: TableStore, tables: dict[str, DataFrame], load_ts) -> None:
@@ -50,18 +60,16 @@ def hub_products_stream(
     base_dir: str,
     root: str | None = None,
     file_glob: str | None = None,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     recursive: bool = False,
 ) -> DataFrame:
     """The product hub loaded continuously from streamed product files."""
     store = _store(spark, root, "hub-products-stream")
-    writer = insert_only_writer(
-        store, "hub_products", "products", "hash_key",
-        lambda df, ts: hub_batch("hub_products", df, ts),
+    return _run(
+        spark, base_dir, "products", lambda df, ts: hub_batch("hub_products", df, ts),
+        lambda make_batch: insert_only_writer(store, "hub_products", "products", "hash_key", make_batch),
+        store, "hub_products", file_glob, max_files_per_trigger, recursive,
     )
-    _run(spark, base_dir, "products", writer, store, "hub_products", file_glob,
-         max_files_per_trigger, recursive)
-    return store.read("hub_products")
 
 
 def link_salesorders_products_stream(
@@ -69,7 +77,7 @@ def link_salesorders_products_stream(
     base_dir: str,
     root: str | None = None,
     file_glob: str | None = None,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     load_ts=DEFAULT_LOAD_TS,
     recursive: bool = False,
 ) -> DataFrame:
@@ -89,15 +97,11 @@ def link_salesorders_products_stream(
     _preload(store, {"link_customers_users": order_link}, load_ts)
     stored_order_link = store.read("link_customers_users")
 
-    writer = insert_only_writer(
-        store, "link_salesorders_products", "sales_order_lines", "link_salesorderlines_hashkey",
-        lambda df, ts: order_line_row_link(
-            {"sales_order_lines": df}, stored_hubs, ts, stored_order_link
-        ),
+    return _run(
+        spark, base_dir, "sales_order_lines", lambda df, ts: order_line_row_link({"sales_order_lines": df}, stored_hubs, ts, stored_order_link),
+        lambda make_batch: insert_only_writer(store, "link_salesorders_products", "sales_order_lines", "link_salesorderlines_hashkey", make_batch),
+        store, "link_salesorders_products", file_glob, max_files_per_trigger, recursive,
     )
-    _run(spark, base_dir, "sales_order_lines", writer, store, "link_salesorders_products",
-         file_glob, max_files_per_trigger, recursive)
-    return store.read("link_salesorders_products")
 
 
 def sat_contacts_stream(
@@ -105,7 +109,7 @@ def sat_contacts_stream(
     base_dir: str,
     root: str | None = None,
     file_glob: str | None = None,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     load_ts=DEFAULT_LOAD_TS,
     as_of=DEFAULT_AS_OF,
     recursive: bool = False,
@@ -119,10 +123,8 @@ def sat_contacts_stream(
     _preload(store, {"hub_accounts": hub_batch("hub_accounts", read(spark, base_dir, "accounts"),
                                                load_ts)}, load_ts)
     hubs = {"hub_accounts": store.read("hub_accounts")}
-    writer = merge_writer(
-        store, "sat_contacts_details", "contacts", "contactid",
-        lambda df, ts: satellite_batch("sat_contacts_details", df, hubs, {}, ts, as_of),
+    return _run(
+        spark, base_dir, "contacts", lambda df, ts: satellite_batch("sat_contacts_details", df, hubs, {}, ts, as_of),
+        lambda make_batch: merge_writer(store, "sat_contacts_details", "contacts", "contactid", make_batch),
+        store, "sat_contacts_details", file_glob, max_files_per_trigger, recursive,
     )
-    _run(spark, base_dir, "contacts", writer, store, "sat_contacts_details", file_glob,
-         max_files_per_trigger, recursive)
-    return store.read("sat_contacts_details")

@@ -2,7 +2,7 @@
 
 A full load writes every target below a folder of the checkpoint root. Jobs
 that read the loaded vault in the same session share one completed load per
-(source folder, load time, as-of day). A load that did not complete is run
+(source files as they are now, load time, as-of day). A load that did not complete is run
 again on the same folder: it is restartable and skips committed targets.
 """
 
@@ -58,6 +58,7 @@ from vaultsmith.plans.links import (
 from vaultsmith.plans.satellites import SATELLITES
 from vaultsmith.plans.vault import VaultLoad, row_counts
 from vaultsmith.session import fresh_folder
+from vaultsmith.sources.catalog import source_path
 from vaultsmith.sources.lookups import default_lookups
 from vaultsmith.sources.store import TableStore
 
@@ -79,7 +80,9 @@ def vault_load(
     With ``root`` the vault is written there; otherwise one folder below the
     checkpoint root is used per (folder, load time, as-of day) and session.
     """
-    key = (spark.sparkContext.applicationId, base_dir, str(load_ts), str(as_of))
+    files = TableStore(spark, base_dir)
+    state = tuple(files.file_state(source_path(base_dir, name)) for name in CORE_SOURCES)
+    key = (spark.sparkContext.applicationId, base_dir, str(load_ts), str(as_of), state)
     with _lock:
         done = _loads.get(key)
         if done is not None and root in (None, done.store.root):

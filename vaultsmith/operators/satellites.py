@@ -25,25 +25,12 @@ def require_parent(df: DataFrame, expr: Column, hub_df: DataFrame) -> DataFrame:
     return df.join(keys, expr == keys[_PARENT], "left_semi")
 
 
-# A lookup of allowed values with at most this many rows is applied as a
-# literal IN list; a larger one is joined.
-LOOKUP_LIST_LIMIT = 10_000
-
-
 def require_listed(df: DataFrame, expr: Column, lookup: DataFrame) -> DataFrame:
     """Keeps rows whose value of ``expr`` is in a one-column lookup table.
 
-    A lookup is a list of allowed values. Its size is counted first: when it
-    is within ``LOOKUP_LIST_LIMIT`` its values become a literal ``IN`` list,
-    evaluated inside the scan's generated code with no join and no shuffle
-    (a join on a handful of status values would send all rows of one status
-    to one task). A larger table is semi-joined instead, with the same result.
+    A semi join; Spark sends a small lookup to every task, without a shuffle.
     """
-    column = F.col(lookup.columns[0])
-    if lookup.count() <= LOOKUP_LIST_LIMIT:
-        values = sorted({r[0] for r in lookup.select(column).collect() if r[0] is not None})
-        return df.where(expr.isin(values))
-    keys = lookup.select(column.alias(_PARENT))
+    keys = lookup.select(F.col(lookup.columns[0]).alias(_PARENT))
     return df.join(keys, expr == keys[_PARENT], "left_semi")
 
 

@@ -18,11 +18,6 @@ def _keys(key: str | list[str]) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
-def full_load(batch: DataFrame) -> DataFrame:
-    """A first load or rebuild: every row of the batch."""
-    return batch
-
-
 def append(target: DataFrame | None, batch: DataFrame) -> DataFrame:
     """The batch rows to add to a table with no key check.
 
@@ -31,36 +26,19 @@ def append(target: DataFrame | None, batch: DataFrame) -> DataFrame:
     return batch
 
 
-# Batches with at most this many distinct keys are matched against a stored
-# table by broadcasting the batch keys instead of shuffling the table.
-SMALL_BATCH_KEYS = 100_000
-
-
 def insert_new(
     target: DataFrame | None,
     batch: DataFrame,
     key: str | list[str],
-    small_batch_keys: int | None = None,
 ) -> DataFrame:
     """Batch rows whose key the table lacks, to be added to it.
 
     Existing rows are never rewritten, so the first ``load_date`` of a key
     survives every later load.
-
-    With ``small_batch_keys`` the batch's distinct keys are counted first. A
-    batch within that bound (a stream's micro-batch, say) is matched without
-    shuffling the large stored table: its keys are broadcast to find the
-    stored keys it repeats, and only those few rows meet the batch. A larger
-    batch takes the plain anti join, with the same result.
     """
     if target is None:
         return batch
     keys = _keys(key)
-    if small_batch_keys is not None:
-        batch_keys = batch.select(*keys).distinct()
-        if batch_keys.count() <= small_batch_keys:
-            seen = target.select(*keys).join(F.broadcast(batch_keys), on=keys, how="left_semi")
-            return batch.join(seen, on=keys, how="left_anti")
     return batch.join(target.select(*keys), on=keys, how="left_anti")
 
 
@@ -100,7 +78,6 @@ def upsert(
     batch: DataFrame,
     key: str | list[str],
     add_columns: bool = True,
-    small_batch_keys: int | None = None,
 ) -> DataFrame:
     """The whole table after merging the batch on ``key``.
 
@@ -109,25 +86,10 @@ def upsert(
     table lacks: they are appended to the table's columns and are null on
     rows the batch does not touch. Columns the batch lacks keep the table's
     values on matched rows and are null on new ones.
-
-    With ``small_batch_keys`` the batch's distinct keys are counted first; a
-    batch within that bound is merged without shuffling the table: its keys
-    are broadcast, untouched rows pass a broadcast anti join, and only the
-    few matched rows meet the batch.
     """
     if target is None:
         return batch
     keys = _keys(key)
-    if small_batch_keys is not None:
-        batch_keys = batch.select(*keys).distinct()
-        if batch_keys.count() <= small_batch_keys:
-            known = F.broadcast(batch_keys)
-            untouched = target.join(known, on=keys, how="left_anti")
-            matched = target.join(known, on=keys, how="left_semi")
-            merged = _merge(matched, batch, keys, "full_outer", add_columns)
-            return untouched.unionByName(merged, allowMissingColumns=True).select(
-                *merged.columns
-            )
     return _merge(target, batch, keys, "full_outer", add_columns)
 
 

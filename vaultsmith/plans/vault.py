@@ -107,7 +107,6 @@ def merge_into(
     run_id: str,
     mode: str,
     key: str | list[str] | None = None,
-    small_batch_keys: int | None = None,
 ) -> bool:
     """Combines a batch with a stored table and commits the result for ``run_id``.
 
@@ -115,20 +114,16 @@ def merge_into(
     of the table; ``upsert`` and ``upsert_existing_only`` write a new
     snapshot. A run that has already committed the table is skipped, which
     makes every run safe to repeat. Returns True if it wrote.
-
-    ``small_batch_keys`` lets inserts and upserts of a batch with at most
-    that many keys broadcast the keys instead of shuffling the stored table
-    (worth it when sources deliver deltas rather than full extracts).
     """
     if store.committed(table, run_id):
         return False
     current = store.read(table, exclude_run=run_id)
     if mode == INSERT_NEW:
-        rows, kind = insert_new(current, batch, key, small_batch_keys), BATCH
+        rows, kind = insert_new(current, batch, key), BATCH
     elif mode == APPEND:
         rows, kind = append(current, batch), BATCH
     elif mode == UPSERT:
-        rows, kind = upsert(current, batch, key, True, small_batch_keys), SNAPSHOT
+        rows, kind = upsert(current, batch, key), SNAPSHOT
     elif mode == UPSERT_EXISTING_ONLY:
         rows, kind = upsert_existing_only(current, batch, key), SNAPSHOT
     else:
@@ -180,9 +175,6 @@ class VaultLoad:
     # their reasons, as the table ``rejected_source_rows`` beside the staging
     # tables (appended per run; not one of the vault's targets).
     quarantine: bool = True
-    # For sources that deliver deltas: batches with at most this many keys
-    # are merged by broadcasting their keys (see ``merge_into``).
-    small_batch_keys: int | None = None
 
     def __post_init__(self) -> None:
         if self.run_id is None:
@@ -236,7 +228,7 @@ class VaultLoad:
             return False
         merge_into(
             self.store, target, self.batch(target), self.run_id, write_mode(target),
-            target_key(target), self.small_batch_keys,
+            target_key(target),
         )
         if self.on_written is not None:
             self.on_written(target)

@@ -9,11 +9,10 @@ every load writes a *new* folder and never touches an old one:
 * ``kind`` is ``snapshot`` for a whole copy of the table (staging tables,
   satellites and pair links are rewritten by each merge), and ``batch`` for
   rows added by one run (hubs and row links only grow). The table is its
-  latest committed snapshot plus every committed batch of a later run, so an
-  insert-only run writes only its new rows, and compaction is writing a new
-  snapshot.
-* ``run_id`` names the load run (or stream micro-batch). Run ids sort in load
-  order.
+  latest committed snapshot plus every batch committed after it, so an
+  insert-only run writes only its new rows.
+* ``run_id`` names the load run (or stream micro-batch). Versions are ordered
+  by when they were committed, whatever their run is called.
 * ``attempt`` is unique per write, so a restarted run never writes into a
   folder left half-written by a stopped one.
 
@@ -48,6 +47,7 @@ class Version:
     run_id: str
     attempt: str
     path: str
+    committed_at: int = 0  # milliseconds
 
 
 class TableStore:
@@ -65,11 +65,22 @@ class TableStore:
         conf = self.spark._jsc.hadoopConfiguration()
         return self._path(p).getFileSystem(conf)
 
+    def is_folder(self, path: str) -> bool:
+        fs, at = self._fs(path), self._path(path)
+        return fs.exists(at) and fs.getFileStatus(at).isDirectory()
+
+    def file_state(self, path: str) -> tuple:
+        """Name, size and change time of a file, or of every file of a folder."""
+        fs, at = self._fs(path), self._path(path)
+        if not fs.exists(at):
+            return ()
+        return tuple(sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in fs.listStatus(at)))
+
     def table_path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
     def versions(self, table: str) -> list[Version]:
-        """Committed versions of a table, oldest run first.
+        """Committed versions of a table, in the order of their commits.
 
         When one run has several committed attempts (only possible with
         concurrent writers) the first attempt by name is used.
@@ -88,13 +99,15 @@ class TableStore:
             if not m:
                 continue
             vpath = f"{tpath}/{name}"
-            if not fs.exists(self._path(f"{vpath}/_SUCCESS")):
+            mark = self._path(f"{vpath}/_SUCCESS")
+            if not fs.exists(mark):
                 continue
-            v = Version(m.group(1), m.group(2), m.group(3), vpath)
+            committed_at = fs.getFileStatus(mark).getModificationTime()
+            v = Version(m.group(1), m.group(2), m.group(3), vpath, committed_at)
             prev = found.get(v.run_id)
             if prev is None or v.attempt < prev.attempt:
                 found[v.run_id] = v
-        return [found[r] for r in sorted(found)]
+        return sorted(found.values(), key=lambda v: (v.committed_at, v.run_id))
 
     def committed(self, table: str, run_id: str) -> bool:
         """Whether the run ``run_id`` has already written this table."""
@@ -113,10 +126,8 @@ class TableStore:
         vs = [v for v in self.versions(table) if v.run_id != exclude_run]
         if not vs:
             return None
-        snapshots = [v for v in vs if v.kind == SNAPSHOT]
-        if snapshots:
-            base = snapshots[-1]
-            vs = [base] + [v for v in vs if v.kind == BATCH and v.run_id > base.run_id]
+        last = max((i for i, v in enumerate(vs) if v.kind == SNAPSHOT), default=0)
+        vs = vs[last:]
         # One scan over every folder: tables that grow by batches keep one
         # schema, and tables that gain columns are read from one snapshot.
         return self.spark.read.parquet(*[v.path for v in vs])
@@ -128,22 +139,6 @@ class TableStore:
                 return self.spark.read.parquet(v.path)
         return None
 
-    def compact(self, table: str, run_id: str) -> bool:
-        """Writes a table's current contents as one snapshot under ``run_id``.
-
-        Tables that grow by batches (hubs, row links, stream targets) gather
-        many small folders; a compacted snapshot replaces them for readers,
-        and later batches are read on top of it. Returns False if the table
-        is empty or ``run_id`` already wrote it.
-        """
-        if self.committed(table, run_id):
-            return False
-        current = self.read(table)
-        if current is None:
-            return False
-        self.write(table, current, run_id, SNAPSHOT)
-        return True
-
     # -- writing -------------------------------------------------------
     def write(self, table: str, df: DataFrame, run_id: str, kind: str) -> str:
         """Writes one version of a table into a fresh folder and commits it."""

@@ -7,7 +7,7 @@ an ordinary DataFrame: the same hub, link and satellite operators as the
 batch load apply, joined against the stored tables.
 
 Exactly once: each micro-batch writes one version of its target under the
-run id ``s<batch id>``. Spark replays the last micro-batch after a restart
+run id made of the stream's id and the batch number. Spark replays the last micro-batch after a restart
 with the same id, and a version already committed for that id is skipped,
 so nothing is lost or written twice. The stream's own progress lives in its
 checkpoint folder, which must be on shared storage.
@@ -21,7 +21,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from vaultsmith.operators.writes import SMALL_BATCH_KEYS, insert_new, upsert
+from vaultsmith.operators.writes import insert_new, upsert
 from vaultsmith.sources.catalog import conform, source
 from vaultsmith.sources.store import BATCH, SNAPSHOT, TableStore
 
@@ -54,8 +54,14 @@ def read_stream(
     return reader.parquet(folder)
 
 
-def batch_run_id(batch_id: int) -> str:
-    return f"s{batch_id:012d}"
+def batch_run_id(batch_df: DataFrame, batch_id: int) -> str:
+    """Names a micro-batch by its stream and number.
+
+    A stream keeps its id in its checkpoint, so a batch replayed after a
+    restart has the same name, and a stream with a new checkpoint has others.
+    """
+    stream = batch_df.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or ""
+    return f"s{stream.replace('-', '')}b{batch_id:012d}"
 
 
 def now_text() -> str:
@@ -72,18 +78,16 @@ def insert_only_writer(
 ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that adds only unseen keys to a table.
 
-    A micro-batch is small next to the table, so its keys are broadcast to
-    find the ones already stored (see :func:`insert_new`) rather than
-    shuffling the whole table for every batch.
+    Spark picks the join with the stored keys from the sizes it measures.
     """
 
     def write(batch_df: DataFrame, batch_id: int) -> None:
-        run = batch_run_id(batch_id)
+        run = batch_run_id(batch_df, batch_id)
         if store.committed(table, run):
             return
         rows = make_batch(conform(batch_df, source_name), now_text())
         current = store.read(table, exclude_run=run)
-        new = insert_new(current, rows, key, small_batch_keys=SMALL_BATCH_KEYS)
+        new = insert_new(current, rows, key)
         store.write(table, new, run, BATCH)
 
     return write
@@ -99,18 +103,16 @@ def merge_writer(
     """A ``foreachBatch`` function that merges each batch into a table on ``key``.
 
     Every micro-batch writes a new snapshot of the table (copy on write), so
-    a trigger should gather enough files to make the rewrite worthwhile. The
-    table itself is not shuffled: the micro-batch keys are broadcast (see
-    :func:`upsert`).
+    a trigger should gather enough files to make the rewrite worthwhile.
     """
 
     def write(batch_df: DataFrame, batch_id: int) -> None:
-        run = batch_run_id(batch_id)
+        run = batch_run_id(batch_df, batch_id)
         if store.committed(table, run):
             return
         rows = make_batch(conform(batch_df, source_name), now_text())
         current = store.read(table, exclude_run=run)
-        merged = upsert(current, rows, key, small_batch_keys=SMALL_BATCH_KEYS)
+        merged = upsert(current, rows, key)
         store.write(table, merged, run, SNAPSHOT)
 
     return write
