@@ -39,7 +39,7 @@ def _hashes(letters: np.ndarray, order: int) -> np.ndarray:
     """A 64-bit hash of the ``order`` letters that end at each place."""
     out = np.zeros(len(letters), np.uint64)
     for back in range(order - 1, -1, -1):
-        moved = np.concatenate([np.zeros(back, np.uint64), letters[: len(letters) - back]])
+        moved = np.concatenate([np.zeros(back, np.uint64), letters])[: len(letters)]
         out = (out ^ moved) * np.uint64(0x9E3779B97F4A7C15)
         out ^= out >> np.uint64(29)
     return out

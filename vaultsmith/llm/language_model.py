@@ -65,7 +65,7 @@ def count_words(docs: DataFrame) -> DataFrame:
             yield counted()
         yield pa.record_batch([pa.array([END]), pa.array([0], pa.int32()), pa.array(texts[:1]), pa.array(texts[1:])], ["word", "ending", "trained", "seen"])
 
-    return docs.mapInArrow(count, COUNTS).groupBy("word").agg(F.min("ending").alias("ending"), F.sum("trained").alias("trained"), F.sum("seen").alias("seen"))
+    return docs.mapInArrow(count, COUNTS).groupBy("word").agg(F.min("ending").alias("ending"), F.sum("trained").alias("trained"), F.sum("seen").alias("seen")).where("seen > 0")
 
 
 def _common(counts: DataFrame):
