@@ -149,7 +149,7 @@ def _smooth(counts, languages: list[str]) -> LanguageModel:
         own = _hashes(letters.ravel(), order + 1)[order :: order + 1]
         sort = np.argsort(own)
         hashes.append(own[sort])
-        log_p.append(np.log(np.array(list(table.values()), float).reshape(len(table), -1)).astype(np.float32)[sort])
+        log_p.append(np.log(np.array(list(table.values()), float).reshape(len(table), len(languages))).astype(np.float32)[sort])
     return LanguageModel(languages, hashes, log_p, np.full(len(languages), np.log(1 / alphabet / 10), np.float32))
 
 

@@ -28,6 +28,9 @@ from vaultsmith.llm.word_rows import WordRows
 BAND = 1.5
 BITMAP_WORDS = 16  # of 64 bits
 
+#: Size of the filter that tells tasks which texts have a partner to meet (4 MB).
+FILTER_BITS = 1 << 25
+
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -111,10 +114,24 @@ def _sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), text_bytes()).mapInArrow(describe, "doc_id long, n_shingles long, digest binary, tiles array<long>")
 
 
-def _whole_sets(docs: DataFrame, width: int) -> DataFrame:
+def _whole_sets(docs: DataFrame, members: DataFrame, width: int) -> DataFrame:
+    """Sets and bitmaps of the texts whose ids are in ``members``, and of a few others.
+
+    Every task knows the ids by a filter of fixed size, so texts are not
+    shuffled to find them. The fuller the filter, the more others pass.
+    """
+    slot = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(FILTER_BITS))
+    held = members.select(slot.alias("slot")).groupBy(F.floor(F.col("slot") / 32).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, cast(slot % 32 as int))")).alias("bits")).toPandas()
+    members_of = np.zeros(FILTER_BITS // 32, np.uint32)
+    members_of[held["at"].astype(int)] = held["bits"]
+
     def describe(batches):
         words = WordRows(_word_hashes)
         for batch in slices(batches):
+            slots = batch.column(2).to_numpy()
+            batch = batch.filter(pa.array((members_of[slots // 32] >> (slots % 32).astype(np.uint32)) & 1 == 1))
+            if not batch.num_rows:
+                continue
             sets = ngram_sets(words, batch.column(1).to_pylist(), width)
             bits = np.concatenate([bitmap(s) for s in sets])
             yield pa.record_batch(
@@ -122,7 +139,7 @@ def _whole_sets(docs: DataFrame, width: int) -> DataFrame:
                  pa.array([s.tobytes() for s in sets], pa.binary())],
                 ["doc_id", "size", "bits", "grams"])
 
-    return docs.select(F.col("doc_id").cast("long"), text_bytes()).mapInArrow(describe, "doc_id long, size long, bits array<long>, grams binary")
+    return docs.select(F.col("doc_id").cast("long"), text_bytes(), slot).mapInArrow(describe, "doc_id long, size long, bits array<long>, grams binary")
 
 
 def _may_be_similar(percent: int):
@@ -171,7 +188,7 @@ def similar_texts(docs: DataFrame, width: int = 3, percent: int = 90) -> DataFra
     # First each tile's smallest member against all others.
     pairs = stored(tiles.select(F.col("centre").alias("a"), F.col("first").alias("b")).distinct(), "pairs")
     members = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    whole = stored(_whole_sets(docs.select("doc_id", "text").join(members, "doc_id", "left_semi"), width), "whole-sets")
+    whole = stored(_whole_sets(docs, members, width), "whole-sets")
     links = stored(_similar(pairs, whole, percent), "links")
     found = connected_components(links)
 
