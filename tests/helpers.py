@@ -7,7 +7,7 @@ from collections import Counter
 
 import duckdb
 
-from vaultsmith.jobs.common import CORE_SOURCES
+from vaultsmith.sources.catalog import SOURCES
 
 
 def data_dir(scale: str = "sf0.01") -> str:
@@ -18,7 +18,7 @@ def data_dir(scale: str = "sf0.01") -> str:
 def duck_rows(base_dir: str, sql: str) -> list[tuple]:
     """Rows of a DuckDB statement over the raw tables of ``base_dir``."""
     con = duckdb.connect()
-    for name in CORE_SOURCES:
+    for name in SOURCES:
         path = os.path.join(base_dir, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

@@ -56,12 +56,18 @@ from vaultsmith.plans.links import (
     ROW_LINKS,
 )
 from vaultsmith.plans.satellites import SATELLITES
-from vaultsmith.plans.vault import VaultLoad, row_counts
+from vaultsmith.plans.vault import VaultLoad, all_targets, needed_tables, row_counts
 from vaultsmith.session import fresh_folder
-from vaultsmith.sources.catalog import source_path
+from vaultsmith.sources.catalog import SOURCES, source_path
 from vaultsmith.sources.lookups import default_lookups
 from vaultsmith.sources.store import TableStore
 
+# What a nightly delivery is known to lack: tables no export writes yet, and the user list.
+NOT_DELIVERED = (
+    "users", "authorized_providers", "benefit_enrollments", "benefit_plans", "compensations", "departments", "job_positions",
+    "opportunities", "purchase_orders", "suppliers", "time_off_requests",
+)
+
 _loads: dict[tuple, VaultLoad] = {}
 _roots: dict[tuple, str] = {}
 _lock = threading.Lock()
@@ -108,6 +114,25 @@ def vault_full_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return row_counts(job.store, job.targets())
 
 
+def vault_load_partial_delivery(
+    spark: SparkSession, base_dir: str, missing=NOT_DELIVERED, load_ts=DEFAULT_LOAD_TS, as_of=DEFAULT_AS_OF, root: str | None = None
+) -> DataFrame:
+    """Loads every target whose sources arrived; the others keep their stored rows.
+
+    Tables named in ``missing`` are not read. One row per target: the tables it
+    lacks, and its row count if it lacks none.
+    """
+    arrived = [name for name in SOURCES if name not in missing]
+    store = TableStore(spark, root or fresh_folder(spark, "vault"))
+    job = VaultLoad(store, read_many(spark, base_dir, arrived), load_ts, as_of, default_lookups(spark))
+    job.run()
+    lacking = {target: sorted(needed_tables(target) & set(missing)) for target in all_targets()}
+    loaded = row_counts(store, [t for t, lacks in lacking.items() if not lacks])
+    complete = loaded.select("table_name", F.array().cast("array<string>").alias("missing_sources"), "rows")
+    held_back = [F.struct(F.lit(t).alias("table_name"), F.array(*map(F.lit, lacks)).alias("missing_sources"), F.lit(None).cast("bigint").alias("rows")) for t, lacks in lacking.items() if lacks]
+    return complete.union(spark.range(1).select(F.inline(F.array(*held_back)))) if held_back else complete
+
+
 def link_parents(targets: list[str]) -> dict[tuple[str, str], tuple[str, str]]:
     """(link, role column) -> (parent table, parent key column) for loaded links."""
     out: dict[tuple[str, str], tuple[str, str]] = {}

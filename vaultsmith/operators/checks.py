@@ -149,9 +149,10 @@ def _set_level(check: Check, tables: dict[str, DataFrame], position: int) -> Dat
     if check.kind == "unique":
         bad = unique_failures(df, check.column)
     elif check.kind == "relationships":
-        bad = relationship_failures(
-            df, check.column, tables[check.parent], check.parent_column
-        )
+        # A value is counted before it meets the parent, so a hot one is a single row there.
+        values = df.groupBy(check.column).agg(F.count("*").alias("rows"))
+        bad = relationship_failures(values, check.column, tables[check.parent], check.parent_column)
+        return bad.agg(*_result_row(check, F.coalesce(F.sum("rows"), F.lit(0)), position))
     else:
         raise ValueError(f"unknown check kind {check.kind!r}")
     return bad.agg(*_result_row(check, F.count(F.lit(1)), position))

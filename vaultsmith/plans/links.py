@@ -305,24 +305,14 @@ def order_line_pair_link(
 ) -> DataFrame:
     """Customer-salesperson order pairs linked to the products on their lines.
 
-    Lines are first reduced to distinct (order id, product id) pairs, which
-    collapses a hot product map-side; the pairs then meet the order mapping
-    and the product hub. An order id that qualifies with several pairs links
-    each of them, so the final keys are made distinct.
+    Lines meet the orders first. What remains is reduced to distinct order
+    pairs and products, map-side for a hot product, before the product hub.
     """
-    lines = (
-        sources["sales_order_lines"]
-        .where(present("salesorderlineid") & positive("quantity"))
-        .select("salesorderid", "productid")
-        .distinct()
+    lines = sources["sales_order_lines"].where(present("salesorderlineid") & positive("quantity")).select("salesorderid", "productid")
+    ordered = lines.join(order_pair_keys(sources, hubs, as_of), on="salesorderid").select("salesorder_hashkey", "productid").distinct()
+    out = resolve(ordered, "productid", hubs["hub_products"], "product_hashkey").select(
+        link_hash("salesorder_hashkey", "product_hashkey").alias("link_hashkey"), "salesorder_hashkey", "product_hashkey"
     )
-    joined = lines.join(order_pair_keys(sources, hubs, as_of), on="salesorderid", how="inner")
-    joined = resolve(joined, "productid", hubs["hub_products"], "product_hashkey")
-    out = joined.select(
-        link_hash("salesorder_hashkey", "product_hashkey").alias("link_hashkey"),
-        "salesorder_hashkey",
-        "product_hashkey",
-    ).distinct()
     return stamp(out, source("sales_order_lines").record_source, load_ts)
 
 

@@ -44,8 +44,6 @@ SOURCE_RELATIONS = (
 EMAIL_SOURCES = ("contacts", "customers", "users", "employees")
 
 
-
-
 # -- the roster -------------------------------------------------------------
 def account_contact_roster(link_rows: DataFrame) -> DataFrame:
     """Business keys and hash keys of every contact-account row link.
@@ -136,48 +134,28 @@ def load_reconciliation(
     from it; a source missing from either gets a null count.
     """
     parts = []
+    measures = ("rows_read", "rows_with_id", "distinct_ids", "hub_rows", "sat_rows")
     for name, raw in sources.items():
-        prof = source_id_profile(name, raw)
+        parts.append(source_id_profile(name, raw))
         for label, tables in (("hub_rows", hub_tables), ("sat_rows", sat_tables)):
             if name in tables:
-                cnt = tables[name].agg(F.count(F.lit(1)).cast("bigint").alias(label))
-                cnt = cnt.select(F.lit(name).alias("table_name"), label)
-                prof = prof.join(cnt, on="table_name", how="left")
-            else:
-                prof = prof.withColumn(label, F.lit(None).cast("bigint"))
-        parts.append(prof)
-    return union_all(parts)
+                parts.append(tables[name].agg(F.count("*").alias(label)).select(F.lit(name).alias("table_name"), label))
+    parts = [p.select("table_name", *(F.col(m) if m in p.columns else F.lit(None).cast("bigint").alias(m) for m in measures)) for p in parts]
+    return union_all(parts).groupBy("table_name").agg(*(F.max(m).alias(m) for m in measures))
 
 
 def duplicate_keys(name: str, raw: DataFrame) -> DataFrame:
     """Trimmed ids on two or more raw rows, with row and distinct-row counts.
 
-    Rows are counted per id first, which shuffles only the narrow id column
-    (with a map-side partial count). Only the rows of repeated ids, a few in
-    a hundred, then meet the whole-row grouping that counts distinct rows
-    (nulls equal); that grouping spreads a hot id's rows by their other
-    columns, and its per-id total is again partially aggregated.
+    Rows are counted by id and a hash of all their columns (nulls equal), then
+    by id. That scans the table once and shuffles narrow rows only, and an id
+    with many different rows is spread over many tasks.
     """
-    id_col = source(name).id_column
-    rows = raw.where(nonblank(id_col)).withColumn("__id", trim_spaces(id_col))
-    repeated = (
-        rows.groupBy("__id")
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .where(F.col("rows") >= 2)
-    )
-    dup_rows = rows.join(repeated.select("__id"), on="__id", how="left_semi")
-    distinct_rows = (
-        dup_rows.groupBy(*dup_rows.columns)
-        .agg(F.lit(1).alias("__one"))
-        .groupBy("__id")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("distinct_rows"))
-    )
-    return repeated.join(distinct_rows, on="__id").select(
-        F.lit(name).alias("table_name"),
-        F.col("__id").alias("id"),
-        F.col("rows").cast("bigint").alias("rows"),
-        "distinct_rows",
-    )
+    row = F.md5(F.to_json(F.struct(*raw.columns), {"ignoreNullFields": "false"}))
+    rows = raw.where(nonblank(source(name).id_column)).select(trim_spaces(source(name).id_column).alias("id"), row.alias("row"))
+    equal = rows.groupBy("id", "row").agg(F.count("*").alias("rows"))
+    counted = equal.groupBy("id").agg(F.sum("rows").alias("rows"), F.count("*").alias("distinct_rows")).where("rows >= 2")
+    return counted.select(F.lit(name).alias("table_name"), "id", "rows", "distinct_rows")
 
 
 def orphan_references(

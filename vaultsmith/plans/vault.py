@@ -35,6 +35,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultsmith.operators.audit import run_id as make_run_id
+from vaultsmith.operators.history import extend_history
 from vaultsmith.operators.writes import append, insert_new, upsert, upsert_existing_only
 from vaultsmith.plans.hubs import HUBS, hub_batch
 from vaultsmith.plans.links import (
@@ -54,6 +55,7 @@ from vaultsmith.plans.satellites import (
 from vaultsmith.operators.audit import timestamp_literal
 from vaultsmith.plans.reports import rejected_rows
 from vaultsmith.plans.staging import stg_accounts, stg_contacts
+from vaultsmith.sources.lookups import LOOKUPS
 from vaultsmith.sources.store import BATCH, SNAPSHOT, TableStore
 
 QUARANTINE_TABLE = "rejected_source_rows"
@@ -86,6 +88,24 @@ def plan_targets(
     return [staging, hubs, now + sats, later]
 
 
+def all_targets() -> list[str]:
+    """Every target the vault can hold, whatever sources there are."""
+    return [*STAGING_TABLES, *HUBS, *LINK_SOURCES, *SATELLITES]
+
+
+def needed_tables(target: str) -> set[str]:
+    """The sources, and lists without a default, that a target cannot be loaded without."""
+    if target in STAGING_TABLES:
+        return {STAGING_TABLES[target][0]}
+    if target in HUBS:
+        return {HUBS[target].source}
+    if target in SATELLITES:
+        lists = {n for n in satellite_lookups(target) if LOOKUPS[n][1] is None}
+        return {SATELLITES[target].source} | lists | {HUBS[h].source for h in satellite_hubs(target)}
+    needed = {LINK_SOURCES[target]} | {HUBS[h].source for h in LINK_HUBS[target]}
+    return needed | needed_tables(LINK_DEPENDENCIES[target]) if target in LINK_DEPENDENCIES else needed
+
+
 def write_kind(target: str) -> str:
     """Hubs and row links grow by batches; the rest are rewritten snapshots."""
     if target in HUBS or (target in LINK_SOURCES and not is_pair_link(target)):
@@ -98,6 +118,7 @@ INSERT_NEW = "insert_new"
 UPSERT = "upsert"
 UPSERT_EXISTING_ONLY = "upsert_existing_only"
 APPEND = "append"
+HISTORY = "history"
 
 
 def merge_into(
@@ -111,8 +132,8 @@ def merge_into(
     """Combines a batch with a stored table and commits the result for ``run_id``.
 
     ``insert_new`` and ``append`` write only the added rows as a new batch
-    of the table; ``upsert`` and ``upsert_existing_only`` write a new
-    snapshot. A run that has already committed the table is skipped, which
+    of the table; ``upsert``, ``upsert_existing_only`` and ``history`` (which
+    keeps replaced versions) write a new snapshot. A run that has already committed the table is skipped, which
     makes every run safe to repeat. Returns True if it wrote.
     """
     if store.committed(table, run_id):
@@ -126,6 +147,8 @@ def merge_into(
         rows, kind = upsert(current, batch, key), SNAPSHOT
     elif mode == UPSERT_EXISTING_ONLY:
         rows, kind = upsert_existing_only(current, batch, key), SNAPSHOT
+    elif mode == HISTORY:
+        rows, kind = extend_history(current, batch, key), SNAPSHOT
     else:
         raise ValueError(f"unknown merge mode {mode!r}")
     store.write(table, rows, run_id, kind)
