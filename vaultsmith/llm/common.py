@@ -1,4 +1,4 @@
-"""Reading the corpus tables, and tables that cut the lineage of long jobs."""
+"""Reading the corpus tables, whole or in slices."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultsmith.session import fresh_folder
 
 #: Rows of a batch that a Python step holds expanded at once.
 ROWS_AT_ONCE = 1000
@@ -19,17 +18,6 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written once below ``spark.checkpoint.dir`` and read back.
-
-    Later steps read the table instead of repeating the work, and a lost
-    executor costs only the tasks that were running on it.
-    """
-    path = fresh_folder(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def text_bytes(column: str = "text"):
     """The UTF-8 bytes of a text column; a null text counts as empty."""
     return F.coalesce(F.col(column), F.lit("")).cast("binary")

@@ -20,8 +20,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultsmith.llm.common import in_fold, read_table, slices, stored, text_bytes
+from vaultsmith.llm.common import in_fold, read_table, slices, text_bytes
 from vaultsmith.llm.word_rows import WordRows, sums_by_text
+from vaultsmith.sources.scratch import stored
 
 OWN_CLASS = 96  # the end of a text and the most frequent words
 ENDINGS = 64

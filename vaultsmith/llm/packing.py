@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaultsmith.llm.common import binary_array, read_table, slices, stored, text_bytes
+from vaultsmith.llm.common import binary_array, read_table, slices, text_bytes
 from vaultsmith.llm.token_ids import word_ids
+from vaultsmith.sources.scratch import stored
 
 SEQUENCE_TOKENS = 2048
 TOKENIZER = "word_bpe_49k.json"

@@ -21,9 +21,10 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaultsmith.llm.common import read_table, slices, stored, text_bytes
-from vaultsmith.llm.components import connected_components
+from vaultsmith.llm.common import read_table, slices, text_bytes
+from vaultsmith.operators.groups import connected_components
 from vaultsmith.llm.word_rows import WordRows
+from vaultsmith.sources.scratch import stored
 
 BAND = 1.5
 BITMAP_WORDS = 16  # of 64 bits

@@ -15,8 +15,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultsmith.llm.common import read_table, slices, stored
-from vaultsmith.llm.components import connected_components
+from vaultsmith.llm.common import read_table, slices
+from vaultsmith.operators.groups import connected_components
+from vaultsmith.sources.scratch import stored
 
 ROUNDS = 12  # pairs of direction sets
 FARTHEST = 2  # directions of a set in which a vector opens windows

@@ -16,9 +16,10 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultsmith.llm.common import ROWS_AT_ONCE, read_table, slices, stored, text_bytes
+from vaultsmith.llm.common import ROWS_AT_ONCE, read_table, slices, text_bytes
 from vaultsmith.llm.token_ids import word_ids
 from vaultsmith.session import fresh_folder
+from vaultsmith.sources.scratch import stored
 
 SEQUENCE_TOKENS = 2048
 TOKENIZER = "word_bpe_49k.json"
