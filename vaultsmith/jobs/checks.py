@@ -5,7 +5,15 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
-
+from pyspark.sql import functions as F
+
+from vaultsmith.jobs.common import DEFAULT_AS_OF, DEFAULT_LOAD_TS, read
+from vaultsmith.plans.hubs import HUBS
+from vaultsmith.plans.links import LINK_HUBS, LINK_SOURCES
+from vaultsmith.plans.vault import VaultLoad
+from vaultsmith.session import fresh_folder
+from vaultsmith.sources.catalog import source, source_path
+from vaultsmith.sources.store import TableStore
 from vaultsmith.jobs.hubs import (
     HUB_ACCOUNTS_SQL,
     HUB_CONTACTS_SQL,
@@ -58,6 +66,27 @@ def checks_links(spark: SparkSession, base_dir: str) -> DataFrame:
     return plan.checks_links({**tables, **row_links_with_ids(job, tables)})
 
 
+def checks_every_link(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The checks of all eight checked row links. A source without a table counts as empty."""
+    links = [n for n in (*ROW_LINKS, ORDER_LINE_ROW_LINK) if n != "link_contacts_accounts"]
+    hubs = sorted({h for n in links for h in LINK_HUBS[n]})
+    files = TableStore(spark, base_dir)
+
+    def rows(name: str) -> DataFrame:
+        if files.file_state(source_path(base_dir, name)):
+            return read(spark, base_dir, name)
+        return spark.range(0).select(*(F.lit(None).cast(t).alias(c) for c, t in source(name).all_columns))
+
+    sources = {n: rows(n) for n in sorted({HUBS[h].source for h in hubs} | {LINK_SOURCES[n] for n in links})}
+    job = VaultLoad(TableStore(spark, fresh_folder(spark, "link-checks")), sources, DEFAULT_LOAD_TS, DEFAULT_AS_OF)
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        list(pool.map(job.load, hubs))
+        list(pool.map(job.load, [n for n in links if n not in LINK_DEPENDENCIES]))
+    job.load(ORDER_LINE_ROW_LINK)
+    tables = {t: job.store.read(t) for t in (*hubs, *links)}
+    return plan.checks_links({**tables, **row_links_with_ids(job, tables)})
+
+
 def row_links_with_ids(job, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The loaded row links rebuilt with their source ids, each written once
     beside the vault (as ``<link>_with_ids``) and read back.
