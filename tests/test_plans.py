@@ -9,6 +9,9 @@ import pytest
 
 from helpers import data_dir
 from vaultsmith.jobs import hubs, links, reports, satellites, staging
+from vaultsmith.jobs.common import DEFAULT_AS_OF, DEFAULT_LOAD_TS, hubs_from, read, read_many
+from vaultsmith.plans.hubs import hub_batch
+from vaultsmith.plans.links import link_batch
 
 
 def plan_text(df) -> str:
@@ -41,13 +44,15 @@ def test_no_python_or_cartesian_operators(spark, job):
 
 
 def test_id_filters_reach_the_parquet_scan(spark):
-    df = hubs.hub_customers(spark, data_dir("sf0.001"))
-    text = plan_text(df)
+    customers = read(spark, data_dir("sf0.001"), "customers")
+    text = plan_text(hub_batch("hub_customers", customers, DEFAULT_LOAD_TS))
     assert "PushedFilters: [IsNotNull(customerid)]" in text
     assert "ReadSchema: struct<customerid:string>" in text
     assert "HashAggregate" in text
 
 
 def test_pair_link_reads_only_its_columns(spark):
-    text = plan_text(links.link_customer_user(spark, data_dir("sf0.001")))
+    sources = read_many(spark, data_dir("sf0.001"), ("sales_orders", "customers", "users"))
+    keys = hubs_from(sources, ("hub_customers", "hub_users"))
+    text = plan_text(link_batch("link_customer_user", sources, keys, DEFAULT_LOAD_TS, DEFAULT_AS_OF))
     assert "ReadSchema: struct<salesorderid:string,customerid:string,salespersonid:string,totalamount:decimal(18,2)>" in text
