@@ -137,7 +137,7 @@ class WordIds(dict):
         if word.isalpha():
             ids = array("i", self.codec.pairs.encode((self.lead + word).encode())).tobytes()
         elif word[-1:] in MARKS and word[:-1].isalpha():
-            ids = self[word[:-1]] + self.codec.piecewise(word[-1])
+            ids = self[word[:-1]] + self.codec.marks[word[-1]]
         elif not word or word != word.strip() or any(s in word for s in self.codec.pairs.special):
             raise UnevenSpace
         else:
@@ -159,6 +159,7 @@ class TextCodec:
         #: All tokens' bytes end to end, with the offset of each.
         self.table = pa.array(self.pairs.tokens, pa.large_binary())
         self.line_end = self.piecewise("\n")
+        self.marks = {x: self.piecewise(x) for x in MARKS}
 
     def piecewise(self, text: str) -> bytes:
         """Ids of a text without special tokens."""
