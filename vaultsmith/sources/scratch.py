@@ -6,13 +6,23 @@ from pyspark.sql import DataFrame
 
 from vaultsmith.session import fresh_folder
 
+#: Spark then deletes a query's shuffle files when the query ends, not when the driver happens to collect garbage.
+DELETE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, label: str) -> DataFrame:
     """``df`` written once below ``spark.checkpoint.dir`` and read back.
 
     Later steps read the table instead of repeating the work, and a lost
-    executor costs only the tasks that were running on it.
+    executor costs only the tasks that were running on it. Nothing reads the
+    shuffles behind the table again, so they are deleted at once.
     """
-    path = fresh_folder(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path, before = fresh_folder(spark, label), spark.conf.get(DELETE_SHUFFLES, "false")
+    spark.conf.set(DELETE_SHUFFLES, "true")
+    try:
+        # A new query, since a query keeps the setting under which it was first analysed.
+        df.select("*").write.parquet(path)
+    finally:
+        spark.conf.set(DELETE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
