@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from vaultsmith.llm import byte_pairs, packing, token_files
 from vaultsmith.llm.common import text_bytes
 from vaultsmith.llm.token_ids import word_ids
@@ -55,6 +56,16 @@ def test_packing_places_every_token_once(docs, texts, library):
     assert sum(len(r.ids) for r in packing.packed_sequences(packed).collect()) == 4 * total
 
 
+def test_pipeline_ends_with_training_sequences(spark, docs, texts, library):
+    whole = {}
+    for r in corpus_pipeline.pack_sequences(spark, docs, "").collect():
+        for doc, start, ids in zip(r.doc_ids, r.starts, np.split(np.frombuffer(r.ids, "<u4"), r.offsets[1:]), strict=True):
+            whole.setdefault(doc, {})[start] = ids
+    for i, text in enumerate(texts):
+        ids = np.concatenate([ids for _, ids in sorted(whole[i].items())]).tolist()
+        assert ids == [*library[packing.TOKENIZER].encode(text or "", add_special_tokens=False).ids, 0]
+
+
 def test_token_files_give_back_all_ids(spark, docs, texts, library):
     folder = fresh_folder(spark, "files")
     files = stored(token_files.write_token_files(docs, folder, width=32), "file-list")

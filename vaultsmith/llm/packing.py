@@ -131,25 +131,31 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
 
 
 def packed_sequences(packed: DataFrame) -> DataFrame:
-    """The sequences themselves: sequence_id, its documents and its ids in order."""
-    inside = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))  # at most SEQUENCE_TOKENS pieces
+    """The sequences themselves: one row each, with the ids of its pieces in order.
+
+    ``doc_ids``, ``starts`` and ``offsets`` tell for each piece its document,
+    how many of the document's ids come before it, and its place in ``ids``.
+    """
+    inside = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "start", "ids")))  # at most SEQUENCE_TOKENS pieces
     return packed.groupBy("sequence_id").agg(inside.alias("inside")).select(
         "sequence_id",
         F.col("inside.doc_id").alias("doc_ids"),
+        F.col("inside.start").alias("starts"),
+        F.col("inside.offset").alias("offsets"),
         F.aggregate("inside.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
     )
 
 
 def pack_documents(docs: DataFrame) -> DataFrame:
-    """Every document's pieces with their place in the packed sequences.
+    """Every document's pieces with their ids and their place in the packed sequences.
 
-    Returns doc_id, piece, start, length, ids_crc32 (a checksum of the
-    piece's ids), sequence_id and offset. An empty table gives an empty result.
+    Returns doc_id, piece, start, length, ids, sequence_id and offset. An empty
+    table gives an empty result.
     """
-    pieces = token_pieces(docs).select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return pack(stored(pieces, "token-pieces"))
+    return pack(stored(token_pieces(docs), "token-pieces"))
 
 
 def packed_documents(spark, base_dir: str) -> DataFrame:
-    """All documents, packed into sequences of 2048 tokens."""
-    return pack_documents(read_table(spark, base_dir, "documents"))
+    """All documents, packed into sequences of 2048 tokens, with a checksum of each piece's ids."""
+    packed = pack_documents(read_table(spark, base_dir, "documents"))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
