@@ -32,6 +32,8 @@ SENSITIVE_NAMES = {
     "api_key": 1.0, "access_key": 1.0, "private_key": 1.0, "client_key": 0.8, "credential": 0.9, "auth": 0.5,
 }
 LEAST_SCORE = 1.0
+#: From this weight on, a quoted literal with spaces counts as a passphrase, not as prose.
+STRONG_NAME = 0.8
 
 #: Values that stand for a secret without being one.
 PLACEHOLDER = re.compile(r"(?i)(none|null|true|false|changeme|example|placeholder|your[-_ ].*|x{3,}|\*{3,}|\.{3,}|<.*>|\$\{.*\}|%.*%)")
@@ -55,15 +57,19 @@ def sensitivity(name: str) -> float:
 
 def value_score(value: str) -> float:
     """0 for placeholders and short or plain values, up to 2 for long random ones."""
-    if len(value) < 6 or PLACEHOLDER.fullmatch(value) or " " in value:
+    if len(value) < 6 or PLACEHOLDER.fullmatch(value):
         return 0.0
     bits = -sum(n / len(value) * math.log2(n / len(value)) for n in Counter(value).values())
     kinds = sum(bool(re.search(x, value)) for x in ("[a-z]", "[A-Z]", "[0-9]", "[^A-Za-z0-9]"))
     return min(2.0, bits / 3 * (0.6 + 0.2 * kinds))
 
 
-def assigned_secrets(text: str) -> list[tuple[int, int]]:
-    """Spans of the literals that a sensitive name holds, directly or by way of other names."""
+def assigned_secrets(text: str, begun: dict[int, int]) -> list[tuple[int, int]]:
+    """Spans of the literals that a sensitive name holds, directly or by way of other names.
+
+    ``begun`` has the start and end of values that a pattern has found. A
+    quoted literal that goes on after such an end is reported whole.
+    """
     held: dict[str, tuple[int, int]] = {}
     found = set()
     for pair in PAIR.finditer(text):
@@ -73,7 +79,9 @@ def assigned_secrets(text: str) -> list[tuple[int, int]]:
             span = held[value]
             value = text[slice(*span)]
         held[pair["name"]] = span
-        if (weight := sensitivity(pair["name"])) and weight * value_score(value) >= LEAST_SCORE:
+        weight = sensitivity(pair["name"])
+        scored = weight >= STRONG_NAME or (weight and " " not in value)
+        if (scored and weight * value_score(value) >= LEAST_SCORE) or (kind != "bare" and begun.get(span[0], span[1]) < span[1]):
             found.add(span)
     return sorted(found)
 
@@ -81,15 +89,18 @@ def assigned_secrets(text: str) -> list[tuple[int, int]]:
 def secret_spans(text: str) -> list[tuple[int, int, str]]:
     """All spans (start, end, kind) in code points, by start and then by kind."""
     found: list[tuple[int, int, str]] = []
+    begun: dict[int, int] = {}
     low = text.lower()
     if any(name in low for name in ASSIGN_NAMES):
-        found += [(*m.span(), "assign") for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
+        assigned = [m for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
+        found += [(*m.span(), "assign") for m in assigned]
+        begun = dict(m.span(2) for m in assigned)
     if "AKIA" in text:
         found += [(*m.span(), "access") for m in ACCESS.finditer(text)]
     if b"0" * 24 in text.encode("utf-8", "replace").translate(_HEX_BYTES):
         found += [(*m.span(), "hex") for m in HEX.finditer(text)]
     if any(name in low for name in SENSITIVE_NAMES) or "key" in low:
-        found += [(*span, "literal") for span in assigned_secrets(text)]
+        found += [(*span, "literal") for span in assigned_secrets(text, begun)]
     return sorted(found, key=lambda x: (x[0], KINDS.index(x[2]), x[1]))
 
 
