@@ -70,7 +70,7 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 def _common(counts: DataFrame):
-    """The most frequent words, at most COMMON_WORDS, the most frequent first."""
+    """The end of a text and the most frequent words, at most COMMON_WORDS, the most frequent first."""
     level = F.floor(F.log2("seen") * 8).cast("int")  # a few hundred levels for any corpus
     levels = sorted(((r.level, r["count"]) for r in counts.groupBy(level.alias("level")).count().collect()), reverse=True)
     lowest, total = levels[0][0] + 1, 0
@@ -79,7 +79,7 @@ def _common(counts: DataFrame):
         if total > COMMON_WORDS:
             break
         lowest = at
-    found = counts.where(level >= lowest).toPandas()
+    found = counts.where((level >= lowest) | (F.col("word") == END)).toPandas()
     return found.sort_values(["seen", "word"], ascending=[False, True])
 
 
@@ -95,7 +95,7 @@ class ClassedWords:
         for i, (place, word) in enumerate(zip(at, own, strict=True)):
             if place < len(self.words) and self.words[place] == word:
                 self.classes[place] = i
-        self.end_count = int(self.trained[np.searchsorted(self.words, END)]) if END in self.words else 0
+        self.end_count = int(self.trained[np.searchsorted(self.words, END)])
         self.own = np.array(own)
 
     def describe(self, words: list[bytes]) -> np.ndarray:
