@@ -1,19 +1,25 @@
 """Scores texts with a log-bilinear neural language model.
 
-Words belong to classes: the most frequent words have their own, all others
-share one with the words of a like ending. The model predicts a word's class
-from the two before it. It is trained with noise-contrastive estimation on how
-often the classes of the whole training corpus follow each other. Batched
-matrix products then give normalised log probabilities for every context. A
-word's share within its class comes from exact counts over the training corpus.
-
-Counts of the commonest words, a bounded number, go to every task. Counts of
-all others are joined to the texts' rare words. A rare word has few rows, so
-that join has no hot key.
+Every common word has vectors of its own. The two words before a word, each
+turned by a matrix for its place, make a hidden vector. The words are the leaves
+of a binary tree, and at each branch the hidden vector tells how likely either
+side is. So every context gives normalised probabilities over all words at the
+cost of one path. The tree starts with the words' frequencies as its odds.
+
+Each task learns from all contexts in its part of the training texts, and the
+vectors of all tasks are averaged by how often a task has met them. Rare words
+share a leaf with those of a like ending; a word's share of that leaf comes from
+exact counts over the training corpus.
+
+The common words, a bounded number, go to every task. Counts of all others are
+joined to the texts' rare words. A rare word has few rows, so that join has no
+hot key.
 """
 
 from __future__ import annotations
 
+from copy import copy
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -24,12 +30,11 @@ from vaultsmith.llm.common import in_fold, read_table, slices, text_bytes
 from vaultsmith.llm.word_rows import WordRows, sums_by_text
 from vaultsmith.sources.scratch import stored
 
-OWN_CLASS = 96  # the end of a text and the most frequent words
 ENDINGS = 64
-CLASSES = OWN_CLASS + ENDINGS
-COMMON_WORDS = 250_000  # at most, that every task knows the counts of
+COMMON_WORDS = 250_000  # at most, that every task knows
 WIDTH = 24
-NOISE = 20
+TOKENS_AT_ONCE = 4096
+RATE = 0.1
 END = 0  # stands for the end of a text among the word hashes
 
 COUNTS = "word long, ending int, trained long, seen long"
@@ -69,8 +74,8 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(count, COUNTS).groupBy("word").agg(F.min("ending").alias("ending"), F.sum("trained").alias("trained"), F.sum("seen").alias("seen")).where("seen > 0")
 
 
-def _common(counts: DataFrame):
-    """The end of a text and the most frequent words, at most COMMON_WORDS, the most frequent first."""
+def _common(counts: DataFrame) -> tuple[pa.Table, DataFrame]:
+    """The end of a text with the most frequent words, at most COMMON_WORDS, and the counts of all others."""
     level = F.floor(F.log2("seen") * 8).cast("int")  # a few hundred levels for any corpus
     levels = sorted(((r.level, r["count"]) for r in counts.groupBy(level.alias("level")).count().collect()), reverse=True)
     lowest, total = levels[0][0] + 1, 0
@@ -79,106 +84,170 @@ def _common(counts: DataFrame):
         if total > COMMON_WORDS:
             break
         lowest = at
-    found = counts.where((level >= lowest) | (F.col("word") == END)).toPandas()
-    return found.sort_values(["seen", "word"], ascending=[False, True])
+    common = (level >= lowest) | (F.col("word") == END)
+    return counts.where(common).toArrow(), counts.where(~common)
+
 
+class WordTree:
+    """What every task knows about words: the common ones, their training counts, and the tree.
 
-class ClassedWords:
-    """What every task knows about words: class and training count of the common ones."""
+    Leaves are numbered from left to right, and a branch by the first leaf on
+    its right side. Words of a like ending lie side by side, and with them the
+    leaf that the rare words of that ending share.
+    """
 
-    def __init__(self, common):
-        own = [END, *(w for w in common["word"][: OWN_CLASS] if w != END)][:OWN_CLASS]
-        common = common.sort_values("word")
-        self.words, self.trained = common["word"].to_numpy(), common["trained"].to_numpy()
-        self.classes = OWN_CLASS + common["ending"].to_numpy().astype(np.int64)
-        at = np.searchsorted(self.words, own)
-        for i, (place, word) in enumerate(zip(at, own, strict=True)):
-            if place < len(self.words) and self.words[place] == word:
-                self.classes[place] = i
-        self.end_count = int(self.trained[np.searchsorted(self.words, END)])
-        self.own = np.array(own)
+    def __init__(self, common: pa.Table, rare: np.ndarray):
+        words, endings, trained = (common[name].to_numpy() for name in ("word", "ending", "trained"))
+        mass = np.concatenate([trained, rare]) + 0.5
+        order = np.lexsort((np.concatenate([words, np.arange(ENDINGS)]), -mass, np.concatenate([endings, np.arange(ENDINGS)])))
+        leaves = np.empty(len(order), np.int64)
+        leaves[order] = np.arange(len(order))
+        self.rare_leaves = leaves[len(words) :]
+        by_hash = np.argsort(words)
+        self.words, self.trained, self.leaves = words[by_hash], trained[by_hash], leaves[: len(words)][by_hash]
+        end = np.searchsorted(self.words, END)
+        self.end_leaf, self.end_count = int(self.leaves[end]), int(self.trained[end])
+        self._grow(np.concatenate([[0], np.cumsum(mass[order])]))
+
+    def _grow(self, total: np.ndarray) -> None:
+        """Halves the words by frequency, then each half, down to single leaves."""
+        self.size = len(total) - 1
+        self.below = np.zeros((2, self.size), np.int32)  # the next branch on the left and right, 0 for a leaf
+        self.odds = np.zeros(self.size, np.float32)
+        first, last, above, side = np.array([0]), np.array([self.size]), np.array([0]), np.array([0])
+        while len(first):
+            half = (total[first] + total[last]) / 2
+            at = np.searchsorted(total, half)
+            at = np.clip(at - (half - total[at - 1] < total[at] - half), first + 1, last - 1)
+            self.below[side, above] = at  # the root is what lies below 0
+            self.odds[at] = np.log((total[last] - total[at]) / (total[at] - total[first]))
+            first, last, above, side = np.concatenate([first, at]), np.concatenate([at, last]), np.tile(at, 2), np.repeat([0, 1], len(at))
+            more = last - first > 1
+            first, last, above, side = first[more], last[more], above[more], side[more]
+
+    def branches(self, leaves: np.ndarray):
+        """For each step down to the leaves: which of them take it, at which branch, and if to the right."""
+        which, at = np.arange(len(leaves)), np.full(len(leaves), self.below[0, 0])
+        while len(which):
+            right = leaves[which] >= at
+            yield which, at, right
+            at = self.below[right.astype(np.int8), at]
+            which, at = which[at > 0], at[at > 0]
 
     def describe(self, words: list[bytes]) -> np.ndarray:
-        """For each word its hash, class and training count (-1: not a common word)."""
+        """For each word its hash, leaf, training count (-1: not a common word) and ending."""
         hashed = _hashes(words)
-        out = np.column_stack([hashed[:, 0], OWN_CLASS + hashed[:, 1], np.full(len(words), -1)])
-        if len(self.words):
-            at = np.minimum(np.searchsorted(self.words, hashed[:, 0]), len(self.words) - 1)
-            known = self.words[at] == hashed[:, 0]
-            out[known, 1], out[known, 2] = self.classes[at[known]], self.trained[at[known]]
+        out = np.column_stack([hashed[:, 0], self.rare_leaves[hashed[:, 1]], np.full(len(words), -1), hashed[:, 1]])
+        at = np.minimum(np.searchsorted(self.words, hashed[:, 0]), len(self.words) - 1)
+        known = self.words[at] == hashed[:, 0]
+        out[known, 1], out[known, 2] = self.leaves[at[known]], self.trained[at[known]]
         return out
 
+    def contexts(self, leaves: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rows (leaf two back, leaf before, leaf) with each text's end, and the text of each."""
+        sizes = counts + 1
+        ends = np.cumsum(sizes) - 1
+        out = np.full((int(sizes.sum()), 3), self.end_leaf)
+        inside = np.ones(len(out), bool)
+        inside[ends] = False
+        out[inside, 2] = leaves
+        out[1:, 1], out[2:, 0] = out[:-1, 2], out[:-2, 2]
+        out[ends + 1 - sizes, 0] = self.end_leaf  # a text's first word follows nothing
+        return out, np.repeat(np.arange(len(counts)), sizes)
 
-def _contexts(classes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Numbers of (class two back, class before, class) with each text's end, and the text of each."""
-    sizes = counts + 1
-    ends = np.cumsum(sizes) - 1
-    full = np.zeros(int(sizes.sum()), np.int64)
-    inside = np.ones(len(full), bool)
-    inside[ends] = False
-    full[inside] = classes
-    before, earlier = np.zeros_like(full), np.zeros_like(full)
-    before[1:], earlier[2:] = full[:-1], full[:-2]
-    earlier[ends + 1 - sizes] = 0  # a text's first word follows nothing
-    return (earlier * CLASSES + before) * CLASSES + full, np.repeat(np.arange(len(counts)), sizes)
 
+class LogBilinear:
+    """The vectors of a word tree, in one table.
 
-def count_contexts(docs: DataFrame, known: ClassedWords) -> DataFrame:
-    """How often classes follow each other in all of ``docs``."""
+    It has a row for each leaf as context, one for each branch, and the two
+    matrices of the places. The last number of a branch is its odds.
+    """
 
-    def count(batches):
-        words, total = WordRows(known.describe), np.zeros(CLASSES**3, np.int32)
+    def __init__(self, tree: WordTree):
+        draw = np.random.default_rng(0)
+        self.tree, self.places = tree, 2 * tree.size
+        self.rows = np.zeros((self.places + 2 * WIDTH, WIDTH), np.float32)
+        self.rows[: tree.size] = draw.standard_normal((tree.size, WIDTH)) * 0.3
+        self.rows[tree.size : self.places, -1] = tree.odds
+        self.rows[self.places :] = np.tile(np.eye(WIDTH), (2, 1))
+
+    def hidden(self, contexts: np.ndarray) -> np.ndarray:
+        out = self.rows[contexts[:, :2]].reshape(-1, 2 * WIDTH) @ self.rows[self.places :]
+        out[:, -1] = 1
+        return out
+
+    def log_probabilities(self, contexts: np.ndarray) -> np.ndarray:
+        """log10 probability of each context's last leaf after the two before it."""
+        out = np.zeros(len(contexts))
+        for start in range(0, len(contexts), TOKENS_AT_ONCE):
+            part = contexts[start : start + TOKENS_AT_ONCE]
+            part_out, hidden = out[start : start + TOKENS_AT_ONCE], self.hidden(part)
+            for which, at, right in self.tree.branches(part[:, 2]):
+                score = np.einsum("ij,ij->i", hidden[which], self.rows[self.tree.size + at])
+                part_out[which] -= np.logaddexp(0, np.where(right, -score, score))
+        return out / np.log(10)
+
+
+class Learner:
+    """Trains a copy of a model, with steps that shrink as a row's slopes add up."""
+
+    def __init__(self, model: LogBilinear):
+        self.model, self.tree = copy(model), model.tree
+        self.rows = self.model.rows = model.rows.copy()
+        self.squares, self.met = np.ones_like(self.rows), np.zeros(len(self.rows), np.int64)
+
+    def _step(self, rows: np.ndarray, slopes: np.ndarray) -> None:
+        """``rows`` is sorted; slopes of the same row are added."""
+        first = np.flatnonzero(np.diff(rows, prepend=-1))
+        slopes, own = np.add.reduceat(slopes, first), rows[first]
+        self.met[own] += np.diff(first, append=len(rows))
+        squares = self.squares[own] + slopes**2
+        self.squares[own] = squares
+        self.rows[own] -= RATE * slopes / np.sqrt(squares)
+
+    def learn(self, contexts: np.ndarray) -> None:
+        contexts = contexts[np.argsort(contexts[:, 2])]  # each step down then meets its branches in order
+        hidden = self.model.hidden(contexts)
+        back = np.zeros_like(hidden)
+        for which, at, right in self.tree.branches(contexts[:, 2]):
+            own, branch = hidden[which], self.rows[self.tree.size + at]
+            slope = (1 / (1 + np.exp(-np.einsum("ij,ij->i", own, branch))) - right).astype(np.float32)[:, None]
+            back[which] += slope * branch
+            self._step(self.tree.size + at, slope * own)
+        back[:, -1] = 0
+        words = contexts[:, :2].ravel()
+        before = self.rows[words].reshape(-1, 2 * WIDTH)
+        slopes = (back @ self.rows[self.model.places :].T).reshape(-1, WIDTH)
+        order = np.argsort(words)
+        self._step(words[order], slopes[order])
+        self._step(np.arange(self.model.places, len(self.rows)), before.T @ back)
+
+
+def train(docs: DataFrame, tree: WordTree) -> LogBilinear:
+    """A model that has learned from every context in ``docs``."""
+    model = LogBilinear(tree)
+
+    def learn(batches):
+        words, learner = WordRows(tree.describe), Learner(model)
         for batch in slices(batches):
             numbers, counts = words.of_texts(batch.column(1).to_pylist())
-            found, many = np.unique(_contexts(words.rows[numbers, 1], counts)[0], return_counts=True)
-            total[found] += many.astype(np.int32)
-        at = np.flatnonzero(total)
-        yield pa.record_batch([pa.array(at), pa.array(total[at].astype(np.int64))], ["context", "n"])
-
-    return docs.mapInArrow(count, "context long, n long").groupBy("context").agg(F.sum("n").alias("n"))
-
-
-def fit_log_bilinear(counts: np.ndarray, steps: int = 400, rows: int = 1024) -> np.ndarray:
-    """log10 probabilities of each class after each two, from counts (CLASSES, CLASSES, CLASSES).
-
-    A class is predicted by the inner product of its vector with the sum of
-    the context's vectors, each turned by a matrix for its place. Each step
-    tells observed classes from NOISE draws of the classes' own frequencies;
-    with so few classes the draws are replaced by their expectation.
-    """
-    draw = np.random.default_rng(0)
-    table = counts.reshape(-1, CLASSES)
-    weight = table.sum(axis=1, dtype=np.float64)
-    own = table.sum(axis=0) + 0.5
-    own = (own / own.sum()).astype(np.float32)
-    p = {name: draw.standard_normal(shape).astype(np.float32) * scale for name, shape, scale in (
-        ("context", (CLASSES, WIDTH), 0.3), ("earlier", (WIDTH, WIDTH), 0.2), ("before", (WIDTH, WIDTH), 0.2), ("target", (CLASSES, WIDTH), 0.1))}
-    p["bias"] = np.log(own)
-    moments = {k: [np.zeros_like(v), np.zeros_like(v)] for k, v in p.items()}
-    noise = np.log(NOISE * own)
-    picks = draw.choice(len(table), (steps, rows), p=weight / weight.sum()) if weight.sum() else np.zeros((0, rows), int)
-    for step, at in enumerate(picks, 1):
-        seen = table[at] / weight[at, None].astype(np.float32)
-        earlier, before = p["context"][at // CLASSES], p["context"][at % CLASSES]
-        hidden = earlier @ p["earlier"] + before @ p["before"]
-        real = 1 / (1 + np.exp(noise - hidden @ p["target"].T - p["bias"]))
-        slope = (real * (seen + NOISE * own) - seen) / rows
-        back = slope @ p["target"]
-        one_hot = lambda c: np.eye(CLASSES, dtype=np.float32)[c]
-        slopes = {
-            "target": slope.T @ hidden, "bias": slope.sum(axis=0), "earlier": earlier.T @ back, "before": before.T @ back,
-            "context": one_hot(at // CLASSES).T @ (back @ p["earlier"].T) + one_hot(at % CLASSES).T @ (back @ p["before"].T),
-        }
-        for name, value in slopes.items():
-            mean, square = moments[name]
-            mean += 0.1 * (value - mean)
-            square += 0.01 * (value**2 - square)
-            rate = 0.03 * (1 - step / (steps + 1))
-            p[name] = p[name] - rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-    first, second = p["context"] @ p["earlier"] @ p["target"].T, p["context"] @ p["before"] @ p["target"].T
-    scores = first[:, None, :] + second[None, :, :] + p["bias"]
-    scores -= scores.max(axis=2, keepdims=True)
-    return ((scores - np.log(np.exp(scores).sum(axis=2, keepdims=True))) / np.log(10)).astype(np.float32)
+            contexts = tree.contexts(words.rows[numbers, 1], counts)[0]
+            for at in range(0, len(contexts), TOKENS_AT_ONCE):
+                learner.learn(contexts[at : at + TOKENS_AT_ONCE])
+        met = np.flatnonzero(learner.met)
+        rows = learner.rows[met]
+        unit = np.abs(rows).max(axis=1) / 32767 + 1e-12  # steps of a row's numbers, which then take two bytes each
+        steps = np.rint(rows / unit[:, None]).astype(np.int16).ravel()
+        starts = np.arange(0, len(steps) + 1, WIDTH, dtype=np.int32)
+        yield pa.record_batch([pa.array(met.astype(np.int32)), pa.array(learner.met[met]), pa.array(unit.astype(np.float32)), pa.ListArray.from_arrays(pa.array(starts), pa.array(steps))], ["place", "met", "unit", "steps"])
+
+    # Dealt out before the sums, since a task has each place once and sums take four times the room.
+    learned = docs.mapInArrow(learn, "place int, met long, unit float, steps array<smallint>").repartition("place")
+    weight = F.col("met") * F.col("unit").cast("double")
+    mean = [(F.sum(F.get("steps", F.lit(i)) * weight) / F.sum("met")).cast("float").alias(f"v{i}") for i in range(WIDTH)]
+    found = stored(learned.groupBy("place").agg(*mean), "word-vectors").toArrow()  # at most two rows for each leaf
+    model.rows[found["place"].to_numpy()] = np.column_stack([found[f"v{i}"].to_numpy() for i in range(WIDTH)])
+    return model
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -191,32 +260,28 @@ def score_texts(docs: DataFrame) -> DataFrame:
     counts = stored(count_words(docs), "word-counts")
     if counts.isEmpty():
         return docs.selectExpr("doc_id", "held_out", "0L n_tokens", "0L n_known", "0L train_tokens", "0D base_score", "0D score")
-    known = ClassedWords(_common(counts))
+    common, others = _common(counts)
     tokens, kinds = counts.agg(F.sum("trained"), F.count_if(F.col("trained") > 0)).first()
-    shared = counts.where(~F.col("word").isin([int(x) for x in known.own])).groupBy("ending").agg(F.sum("trained").alias("n"), F.count_if(F.col("trained") > 0).alias("kinds")).collect()
-    whole = np.zeros(CLASSES)  # log10 of what a word's count is divided by within its class
-    whole[OWN_CLASS:] = np.log10(0.5)
-    for row in shared:
-        whole[OWN_CLASS + row.ending] = np.log10(row.n + 0.5 * (row.kinds + 1))
-    followed = count_contexts(docs.where("not held_out"), known).toPandas()  # at most CLASSES cubed rows
-    table = np.zeros(CLASSES**3, np.float32)
-    table[followed["context"]] = followed["n"]
-    model = fit_log_bilinear(table.reshape(CLASSES, CLASSES, CLASSES)).ravel()
+    shared = np.zeros((ENDINGS, 2), np.int64)  # training count and number of the rare words of each ending
+    for row in others.groupBy("ending").agg(F.sum("trained").alias("n"), F.count_if(F.col("trained") > 0).alias("kinds")).collect():
+        shared[row.ending] = row.n, row.kinds
+    whole = np.log10(shared[:, 0] + 0.5 * (shared[:, 1] + 1))  # what a rare word's count is divided by
+    tree = WordTree(common, shared[:, 0])
+    model = train(docs.where("not held_out"), tree)
 
     def score(batches):
-        words = WordRows(known.describe)
+        words = WordRows(tree.describe)
         for batch in slices(batches):
             numbers, counts = words.of_texts(batch.column(1).to_pylist())
-            word, kind, trained = words.rows[numbers].T
-            context, of_text = _contexts(kind, counts)
-            common, shares = trained >= 0, kind >= OWN_CLASS
-            logs = np.log10(np.maximum(trained, 0) + 0.5) * common
-            sums = sums_by_text(np.column_stack([common & (trained > 0), logs, (logs - whole[kind]) * shares]), counts)
+            word, leaf, trained, ending = words.rows[numbers].T
+            contexts, of_text = tree.contexts(leaf, counts)
+            common = trained >= 0
+            sums = sums_by_text(np.column_stack([trained > 0, np.log10(np.maximum(trained, 0) + 0.5) * common, whole[ending] * ~common]), counts)
             rare = np.concatenate([[0], np.cumsum(~common)])[np.concatenate([[0], np.cumsum(counts)])]
-            by_class = np.bincount(of_text, model[context], len(counts))
+            by_leaf = np.bincount(of_text, model.log_probabilities(contexts), len(counts))
             yield pa.record_batch(
-                [batch.column(0), batch.column(2), pa.array(counts + 1), pa.array(sums[:, 0].astype(np.int64) + (known.end_count > 0)),
-                 pa.array(sums[:, 1] + np.log10(known.end_count + 0.5)), pa.array(sums[:, 2] + by_class), pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(word[~common]))],
+                [batch.column(0), batch.column(2), pa.array(counts + 1), pa.array(sums[:, 0].astype(np.int64) + (tree.end_count > 0)),
+                 pa.array(sums[:, 1] + np.log10(tree.end_count + 0.5)), pa.array(by_leaf - sums[:, 2]), pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(word[~common]))],
                 ["doc_id", "held_out", "n_tokens", "n_known", "base", "score", "rare"])
 
     scored = stored(docs.mapInArrow(score, "doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double, rare array<long>"), "scored-texts")
