@@ -31,9 +31,15 @@ TEXTS_PER_LANGUAGE = 1500
 #: Letters that count towards the certainty of a prediction.
 LETTERS_OF_CERTAINTY = 40
 UNKNOWN = "und"
+
+#: Texts are held against held-back ones of like length, in classes by powers of
+#: two. A class with fewer held-back texts takes the bound of the next shorter one.
+LENGTH_CLASSES = 40
+TEXTS_OF_A_CLASS = 20
+
 EDGE = " "
 
-RESULT = "lang_pred string, score double, cross_entropy double, accepted boolean"
+RESULT = "lang_pred string, score double, cross_entropy double, accepted boolean, letters long"
 
 
 def _hashes(letters: np.ndarray, order: int) -> np.ndarray:
@@ -52,8 +58,8 @@ class LanguageModel:
     hashes: list[np.ndarray]  # by order from 1, sorted
     log_p: list[np.ndarray]  # by order from 1: a row for each hash, a column for each language
     unseen: np.ndarray
-    centre: float = 0.0
-    spread: float = np.inf
+    #: Highest cross-entropy of an accepted text, by the binary logarithm of its letters.
+    highest: np.ndarray = field(default_factory=lambda: np.full(LENGTH_CLASSES, np.inf))
     key: str = field(default_factory=lambda: uuid.uuid4().hex)
 
     def describe(self, words: list[bytes]) -> np.ndarray:
@@ -105,13 +111,31 @@ def train(docs: DataFrame) -> LanguageModel:
     counts = words.select("lang", "count", F.explode(grams).alias("gram")).groupBy("lang", "gram").agg(F.sum("count").alias("n")).toPandas()
     model = _smooth(counts, sorted(sizes))
     if sizes:
-        told = sample.where(held_back).select(identify(text_bytes(), model)["cross_entropy"].alias("x"), F.length("text").alias("n")).toPandas().dropna()
-        if len(told):  # two numbers for each text of the sample
-            model.centre = float(told["x"].median())
-            model.spread = 1.5 * max(float(((told["x"] - model.centre) * np.sqrt(told["n"])).max()), 1.0)
+        found = identify(text_bytes(), model)
+        told = sample.where(held_back).select(found["cross_entropy"].alias("x"), found["letters"].alias("n")).toPandas().dropna()
+        model.highest = _bounds(told["x"].to_numpy(float), told["n"].to_numpy(float))  # two numbers for each text of the sample
     return model
 
 
+def _length_class(letters: np.ndarray) -> np.ndarray:
+    return np.log2(np.maximum(letters, 1)).astype(int)
+
+
+def _bounds(entropy: np.ndarray, letters: np.ndarray) -> np.ndarray:
+    """Three times as far above the median of a length class as its 95th percentile, so that a few junk texts don't matter.
+
+    Texts shorter than any class that has enough held-back texts are all accepted.
+    """
+    classes, bounds, last = _length_class(letters), [], np.inf
+    for c in range(LENGTH_CLASSES):
+        own = entropy[classes == c]
+        if len(own) >= TEXTS_OF_A_CLASS:
+            middle, high = np.quantile(own, [0.5, 0.95])
+            last = middle + 3 * max(high - middle, 0.1)
+        bounds.append(last)
+    return np.array(bounds)
+
+
 def _smooth(counts, languages: list[str]) -> LanguageModel:
     """Interpolated Kneser-Ney probabilities from the counts of the longest n-grams."""
     column = {lang: i for i, lang in enumerate(languages)}
@@ -158,7 +182,7 @@ _words: dict[str, WordRows] = {}  # of the last model a worker has used
 
 
 def identify(text: Column, model: LanguageModel) -> Column:
-    """Struct of lang_pred, score (0 to 1), cross_entropy (nats a letter) and accepted.
+    """Struct of lang_pred, score (0 to 1), cross_entropy (nats a letter), accepted and letters.
 
     ``text`` holds UTF-8 bytes. Null texts, and texts without a letter, are
     ``und`` with score 0 and are not accepted; so is all text if the model
@@ -183,10 +207,10 @@ def identify(text: Column, model: LanguageModel) -> Column:
         lowest = entropy[np.arange(len(entropy)), best]
         sure = np.exp((lowest[:, None] - entropy) * np.minimum(letters, LETTERS_OF_CERTAINTY)[:, None]).sum(axis=1)
         names = np.array([*model.languages, UNKNOWN], object)
-        accepted = known & ((lowest - model.centre) * np.sqrt(letters) <= model.spread)
+        accepted = known & (lowest <= model.highest[_length_class(letters)])
         return pa.StructArray.from_arrays(
-            [pa.array(names[np.where(known, best, -1)], pa.string()), pa.array(np.where(known, 1 / sure, 0.0)), pa.array(lowest, pa.float64(), mask=~known), pa.array(accepted)],
-            names=["lang_pred", "score", "cross_entropy", "accepted"])
+            [pa.array(names[np.where(known, best, -1)], pa.string()), pa.array(np.where(known, 1 / sure, 0.0)), pa.array(lowest, pa.float64(), mask=~known), pa.array(accepted), pa.array(letters.astype(np.int64))],
+            names=["lang_pred", "score", "cross_entropy", "accepted", "letters"])
 
     return F.arrow_udf(judge, RESULT)(text)
 

@@ -5,7 +5,8 @@ length class: it takes the longest class left, finds the smallest gaps it
 fits (the successor in the sorted gaps), fills them rank by rank, and returns
 the smaller gaps to the sorted set. The steps need only the number of pieces
 per length, at most one number per token position of a sequence; every piece
-then finds its place by its length and rank, in parallel.
+then finds its place by its length and rank, in parallel. Pieces that fill a
+sequence need neither a rank nor a gap.
 """
 
 from __future__ import annotations
@@ -24,9 +25,9 @@ from vaultsmith.sources.scratch import stored
 SEQUENCE_TOKENS = 2048
 TOKENIZER = "word_bpe_49k.json"
 
-#: Ranks within a length class are dealt in so many shares, so that a length
-#: which a third of all documents have is still ranked by many tasks.
-RANK_SHARES = 256
+#: Pieces, about, that are ranked together. A length that a third of all
+#: documents have is ranked in as many shares as that takes.
+PIECES_OF_A_SHARE = 20_000
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
@@ -93,41 +94,42 @@ def fill_plan(counts: dict[int, int], capacity: int) -> np.ndarray:
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """``pieces`` with the ``sequence_id`` and ``offset`` of each.
 
-    ``pieces`` (doc_id, piece, length and others) is read twice, so it should
-    be a stored table. Every length must be from 1 to ``capacity``. Repeated
+    ``pieces`` (doc_id, piece, length and others) is read several times, so it
+    should be a stored table; names that begin with two underscores are taken. Every length must be from 1 to ``capacity``. Repeated
     rows are placed one by one. The pieces of a sequence lie side by side from
     offset 0. Columns named sequence_id or offset are replaced.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    share = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(RANK_SHARES)).cast("int")
-    counted = pieces.groupBy("length", share.alias("share")).count().toPandas()  # at most capacity x shares rows
-    if len(counted) and not counted["length"].between(1, capacity).all():
+    sizes = {r["length"]: r["count"] for r in pieces.groupBy("length").count().where(f"length between 1 and {capacity}").collect()}
+    if (many := sum(sizes.values())) < pieces.count():
         raise ValueError(f"a piece is empty or longer than {capacity}")
-    table = np.zeros((capacity + 1, RANK_SHARES), np.int64)
-    table[counted["length"], counted["share"]] = counted["count"]
-    before = np.cumsum(table, axis=1) - table  # ranks that a length's earlier shares take
-    plan = fill_plan({n: int(c) for n, c in enumerate(table.sum(axis=1)) if c}, capacity)
+    full = pieces.where(F.col("length") == capacity).select("*", (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+
+    plan = fill_plan({n: count for n, count in sizes.items() if n < capacity}, capacity)
     plan = plan[np.lexsort((plan[:, 1], plan[:, 0]))]
-    longest_class = int(table.sum(axis=1).max()) + 1
+    longest_class = max(sizes.values(), default=0) + 1
     keys = plan[:, 0] * longest_class + plan[:, 1]
 
     def place(batches):
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            *kept, length, share, rank = (batch.column(name) for name in batch.schema.names)
-            length, share, rank = (x.to_numpy(zero_copy_only=False) for x in (length, share, rank))
-            rank = rank - 1 + before[length, share]
+            *kept, rank = (batch.column(name) for name in batch.schema.names)
+            length, rank = (x.to_numpy(zero_copy_only=False) for x in (batch.column("length"), rank))
             row = np.searchsorted(keys, length * longest_class + rank, side="right") - 1
             yield pa.record_batch(
                 [*kept, pa.array(plan[row, 2] + rank - plan[row, 1]), pa.array(plan[row, 3])],
-                names=[*batch.schema.names[:-3], "sequence_id", "offset"],
+                names=[*batch.schema.names[:-1], "sequence_id", "offset"],
             )
 
-    in_share = Window.partitionBy("length", share).orderBy("doc_id", "piece")
-    ranked = pieces.select("*", F.col("length").cast("long").alias("_length"), share.alias("_share"), F.row_number().over(in_share).cast("long").alias("_rank"))
+    share, place_in_share, before = (f"__{x}" for x in ("share", "place_in_share", "before"))
+    shares = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(-(-many // PIECES_OF_A_SHARE) or 1))
+    rest = pieces.where(F.col("length") < capacity).withColumn(share, shares)
+    counted = rest.groupBy("length", share).agg(F.count("*").alias(before))
+    earlier = Window.partitionBy("length").orderBy(share).rowsBetween(Window.unboundedPreceding, -1)
+    counted = counted.withColumn(before, F.coalesce(F.sum(before).over(earlier), F.lit(0)))
+    ranked = rest.withColumn(place_in_share, F.row_number().over(Window.partitionBy("length", share).orderBy("doc_id", "piece"))).join(counted, ["length", share])
+    ranked = ranked.select(*pieces.columns, (F.col(before) + F.col(place_in_share) - 1).alias("__rank"))
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema.fields)
-    return ranked.mapInArrow(place, f"{fields}, sequence_id long, offset long")
+    return full.union(ranked.mapInArrow(place, f"{fields}, sequence_id long, offset long"))
 
 
 def packed_sequences(packed: DataFrame) -> DataFrame:

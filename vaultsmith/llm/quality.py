@@ -38,8 +38,9 @@ def once(value: Column, use) -> Column:
 
 
 def has_boilerplate(text: Column) -> Column:
-    """True if a text holds a phrase of page furniture, in either case."""
-    return once(F.lower(text), lambda low: reduce(or_, (F.contains(low, F.lit(phrase)) for phrase in BOILERPLATE)))
+    """True if a text holds a phrase of page furniture as whole words, in either case."""
+    whole = rf"\b({'|'.join(BOILERPLATE)})\b"
+    return once(F.lower(text), lambda low: reduce(or_, (F.contains(low, F.lit(phrase)) for phrase in BOILERPLATE)) & low.rlike(whole))
 
 
 def line_fails(line: Column, furnished: Column) -> Column:

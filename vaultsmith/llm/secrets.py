@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 
 import pyarrow as pa
@@ -38,11 +39,14 @@ STRONG_NAME = 0.8
 #: Values that stand for a secret without being one.
 PLACEHOLDER = re.compile(r"(?i)(none|null|true|false|changeme|example|placeholder|your[-_ ].*|x{3,}|\*{3,}|\.{3,}|<.*>|\$\{.*\}|%.*%)")
 
-NAME = r"[A-Za-z_][\w.-]*"
-PAIR = re.compile(
-    rf"""(?<![\w.-])["']?(?P<name>{NAME})["']?[ \t]*(?::[ \t]*[A-Za-z]\w*[ \t]*(?==))?(?::=|=>|=(?!=)|:)[ \t]*"""
-    rf"""(?:"(?P<double>(?:[^"\\\n]|\\.)*)"|'(?P<single>(?:[^'\\\n]|\\.)*)'|(?P<bare>[^\s"',;()\[\]{{}}]+))"""
-)
+#: Tokens of source code and configuration. Whatever fits none is skipped.
+TOKEN = re.compile(
+    r"""(?P<triple>\"{3}(?:[^\\]|\\.)*?\"{3}|'{3}(?:[^\\]|\\.)*?'{3})"""
+    r"""|(?P<string>(?<!\w)"(?:[^"\\\n]|\\.)*"|(?<!\w)'(?:[^'\\\n]|\\.)*')"""
+    r"""|<(?P<tag>[A-Za-z_][\w.-]*)(?:[ \t][^<>\n]*)?>(?P<element>[^<]*)</(?P=tag)>"""
+    r"""|(?P<assign>:=|=>|(?<![=!<>])=(?!=)|:)"""
+    r"""|(?P<word>[^\s"'=:,;()\[\]{}<>]+)"""
+    r"""|(?P<mark>[\[\]=])""", re.DOTALL)
 
 _HEX_BYTES = bytes(48 if chr(b) in "0123456789abcdef" else 32 for b in range(256))
 
@@ -50,9 +54,10 @@ SPAN = "kind string, start int, end int"
 
 
 def sensitivity(name: str) -> float:
-    """The weight of the most telling part of a name, 0 if it has none."""
-    flat = re.sub(r"(?<=[a-z0-9])(?=[A-Z])|[.-]", "_", name).lower()
-    return max((w for part, w in SENSITIVE_NAMES.items() if part in flat), default=0.0)
+    """The weight of the most telling whole part of a name, 0 if it has none."""
+    parts = re.findall(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+", name)
+    flat = "_".join(["", *(re.sub(r"(?<=[^s])s$", "", part.lower()) for part in parts), ""])
+    return max((w for part, w in SENSITIVE_NAMES.items() if f"_{part}_" in flat), default=0.0)
 
 
 def value_score(value: str) -> float:
@@ -64,25 +69,64 @@ def value_score(value: str) -> float:
     return min(2.0, bits / 3 * (0.6 + 0.2 * kinds))
 
 
+def assignments(text: str) -> list[tuple[str, int, int, bool]]:
+    """Name, start and end of the value, and whether it is quoted, for each assignment of a text.
+
+    Takes ``name = value``, ``name: value``, ``name: type = value``,
+    ``"name": value``, ``holder["name"] = value`` and ``<name>value</name>``.
+    """
+    tokens, found = list(TOKEN.finditer(text)), []
+    inside = lambda t: t.span(t.lastgroup) if t.lastgroup in ("word", "element") else (t.start() + (3 if t.lastgroup == "triple" else 1), t.end() - (3 if t.lastgroup == "triple" else 1))
+    same_line = lambda a, b: not text[a.end() : b.start()].strip(" \t")
+    for i, token in enumerate(tokens):
+        if token.lastgroup == "element":
+            found.append((token["tag"], *token.span("element"), True))
+        if token.lastgroup != "assign" or not 0 < i < len(tokens) - 1:
+            continue
+        at = i - 2 if tokens[i - 1][0] == "]" and i > 2 and tokens[i - 3][0] == "[" else i - 1
+        if tokens[at].lastgroup not in ("word", "string") or not same_line(tokens[i - 1], token):
+            continue
+        name, first = text[slice(*inside(tokens[at]))], i + 1
+        if token[0] == ":" and i + 3 < len(tokens) and tokens[i + 1].lastgroup == "word" and tokens[i + 2][0] == "=" and same_line(tokens[i + 1], tokens[i + 2]):
+            first = i + 3  # the word between is a type
+        value = tokens[first]
+        if not same_line(tokens[first - 1], value) or value.lastgroup not in ("word", "string", "triple"):
+            continue
+        start, end = inside(value)
+        if value.lastgroup == "word":
+            while first + 1 < len(tokens) and tokens[first + 1].start() == end and tokens[first + 1].lastgroup in ("word", "assign", "mark") and tokens[first + 1][0] not in "[]":
+                first, end = first + 1, tokens[first + 1].end()
+        found.append((name, start, end, value.lastgroup != "word"))
+    return found
+
+
 def assigned_secrets(text: str, begun: dict[int, int]) -> list[tuple[int, int]]:
     """Spans of the literals that a sensitive name holds, directly or by way of other names.
 
-    ``begun`` has the start and end of values that a pattern has found. A
-    quoted literal that goes on after such an end is reported whole.
+    A name stands for the value it was last given before, or else first given
+    after. ``begun`` has the start and end of values that a pattern has found.
+    A quoted literal that goes on after such an end is reported whole.
     """
-    held: dict[str, tuple[int, int]] = {}
-    found = set()
-    for pair in PAIR.finditer(text):
-        kind = pair.lastgroup
-        value, span = pair[kind], pair.span(kind)
-        if kind == "bare" and value in held:
-            span = held[value]
-            value = text[slice(*span)]
-        held[pair["name"]] = span
-        weight = sensitivity(pair["name"])
-        scored = weight >= STRONG_NAME or (weight and " " not in value)
-        if (scored and weight * value_score(value) >= LEAST_SCORE) or (kind != "bare" and begun.get(span[0], span[1]) < span[1]):
-            found.add(span)
+    pairs, found = assignments(text), set()
+    given: dict[str, list[int]] = {}
+    for i, (name, *_) in enumerate(pairs):
+        given.setdefault(name, []).append(i)
+    for i, (name, start, end, quoted) in enumerate(pairs):
+        if quoted and begun.get(start, end) < end:
+            found.add((start, end))
+        weight = sensitivity(name)
+        if not weight:
+            continue
+        seen = {i}
+        while not quoted and (others := given.get(text[start:end])):
+            at = others[max(bisect_left(others, i) - 1, 0)]
+            if at in seen:
+                break
+            seen.add(at)
+            _, start, end, quoted = pairs[at]
+        value = text[start:end]
+        if (weight >= STRONG_NAME or " " not in value) and weight * value_score(value) >= LEAST_SCORE:
+            found.add((start, end))
     return sorted(found)
 
 
