@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,12 @@ from pyspark.sql import functions as F
 #: Rows of a batch that a Python step holds expanded at once.
 ROWS_AT_ONCE = 1000
 
+#: Bytes that such a batch holds at most, unless a single row is larger.
+BYTES_AT_ONCE = 8 << 20
+
+#: Spark's own limit for the batches that it sends to Python steps.
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """One table of a corpus folder."""
@@ -29,10 +36,27 @@ def in_fold(modulus: int, remainder: int, column: str = "doc_id"):
 
 
 def slices(batches):
-    """Arrow batches cut into pieces of at most ``ROWS_AT_ONCE`` rows."""
+    """Arrow batches cut until none is over ``ROWS_AT_ONCE`` rows or, having several rows, ``BYTES_AT_ONCE``."""
     for batch in batches:
-        for at in range(0, batch.num_rows, ROWS_AT_ONCE):
-            yield batch.slice(at, ROWS_AT_ONCE)
+        if batch.num_rows > ROWS_AT_ONCE or (batch.num_rows > 1 and batch.nbytes > BYTES_AT_ONCE):
+            half = batch.num_rows // 2
+            yield from slices([batch.slice(0, half), batch.slice(half)])
+        else:
+            yield batch
+
+
+@contextmanager
+def small_batches(spark: SparkSession):
+    """Jobs that start inside send rows to Python in batches of bounded size, however long the rows are."""
+    before = spark.conf.get(_BATCH_BYTES, None)
+    spark.conf.set(_BATCH_BYTES, str(BYTES_AT_ONCE))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_BATCH_BYTES)
+        else:
+            spark.conf.set(_BATCH_BYTES, before)
 
 
 def tokenizer_path(name: str) -> str:
