@@ -162,41 +162,76 @@ def frequent_phrases(tokens: DataFrame, least: int) -> DataFrame:
     return counted.select("phrase", "n")
 
 
-def _described(tokens: DataFrame, frequent: DataFrame) -> DataFrame:
-    """One row for each frequent phrase of two words or more: its language, words, cuts and the phrases inside it."""
+def _spelled_out(tokens: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Language and word hashes (0 if shorter) of each frequent phrase of two words or more."""
     slot = F.shiftrightunsigned("phrase", 40) % SLOTS
     held = frequent.groupBy(F.floor(slot / 32).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, cast(shiftrightunsigned(phrase, 40) % 32 as int))")).alias("bits")).toPandas()
     bits = np.zeros(SLOTS // 32, np.uint32)
     bits[held["at"].astype(int)] = held["bits"]
     sent = tokens.sparkSession.sparkContext.broadcast(np.unpackbits(bits.view(np.uint8), bitorder="little").astype(bool))
 
-    def describe(batches):
-        known, seen = sent.value, set()
+    def spell(batches):
+        known, names, rows = sent.value, [], np.zeros((0, LONGEST + 2), np.int64)
+
+        def batch_of(rows: np.ndarray) -> pa.RecordBatch:
+            return pa.record_batch([pa.array(rows[:, 0]), pa.array(np.array(names, object)[rows[:, 1]], pa.string()), *map(pa.array, rows.T[2:])], ["phrase", "lang", *WORDS])
+
         for batch in slices(batches):
             langs, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
+            names += sorted(set(langs) - set(names))
             words, hashes, inside = phrase_hashes(langs, texts)
-            ends, signed, out = np.cumsum([len(t) // 8 for t in texts]), [h.view(np.int64) for h in hashes], []
+            lang = np.repeat([names.index(x) for x in langs], [len(t) // 8 for t in texts])
+            found = [rows]
             for n in range(2, LONGEST + 1):
                 places = np.flatnonzero(inside[n - 1] & known[slots(hashes[n - 1])])
-                _, first = np.unique(hashes[n - 1][places], return_index=True)
-                for at in places[first].tolist():
-                    phrase = int(signed[n - 1][at])
-                    if phrase not in seen:
-                        seen.add(phrase)
-                        cuts = [{"k": k, "first": int(signed[k - 1][at]), "rest": int(signed[n - k - 1][at + k])} for k in range(1, n)]
-                        parts = [int(signed[m - 1][at + i]) for m in range(2, n) for i in range(n - m + 1)]
-                        out.append({"phrase": phrase, "lang": langs[int(np.searchsorted(ends, at, side="right"))], "words": words[at : at + n].view(np.int64).tolist(), "cuts": cuts, "parts": parts})
-            if len(seen) > REMEMBERED:
-                seen.clear()
-            yield pa.RecordBatch.from_pylist(out, DESCRIBED)
+                own = np.zeros((len(places), LONGEST + 2), np.int64)
+                own[:, 0], own[:, 1] = hashes[n - 1][places].view(np.int64), lang[places]
+                own[:, 2 : n + 2] = words[places[:, None] + np.arange(n)].view(np.int64)
+                found.append(own)
+            rows = np.concatenate(found)
+            rows = rows[np.unique(rows[:, 0], return_index=True)[1]]
+            if len(rows) > 5 * REMEMBERED:
+                yield batch_of(rows)
+                rows = rows[:0]
+        if len(rows):
+            yield batch_of(rows)
+
+    found = tokens.select("lang", "tokens").mapInArrow(spell, f"phrase long, lang string, {', '.join(f'{w} long' for w in WORDS)}")
+    return found.distinct().join(frequent, "phrase")
 
-    found = tokens.select("lang", "tokens").mapInArrow(describe, "phrase long, lang string, words array<long>, cuts array<struct<k:int,first:long,rest:long>>, parts array<long>")
-    return found.dropDuplicates(["phrase"]).join(frequent, "phrase")
 
+WORDS = [f"word{i}" for i in range(1, LONGEST + 1)]
+CUTS = [f"{part}{k}" for k in range(1, LONGEST) for part in ("first", "rest")]
+INNER = [(m, i) for m in range(2, LONGEST) for i in range(LONGEST - m + 1)]  # length and place of the phrases in a longest one
 
-DESCRIBED = pa.schema([
-    ("phrase", pa.int64()), ("lang", pa.string()), ("words", pa.list_(pa.int64())),
-    ("cuts", pa.list_(pa.struct([("k", pa.int32()), ("first", pa.int64()), ("rest", pa.int64())]))), ("parts", pa.list_(pa.int64()))])
+
+def _taken_apart(phrases: DataFrame) -> DataFrame:
+    """``phrases`` with the hashes of both parts of each cut, and of the phrases inside; null beyond their length."""
+    inner = [f"inner{m}_{i}" for m, i in INNER]
+
+    def take_apart(batches):
+        for batch in slices(batches):
+            words = np.zeros((batch.num_rows, LONGEST + 1), np.int64)  # ends with a break
+            for i, name in enumerate(WORDS):
+                words[:, i] = batch.column(name).to_numpy()
+            size = (words != _BREAK).sum(axis=1)
+            _, hashes, _ = phrase_hashes(batch.column("lang").to_pylist(), [row.tobytes() for row in words])
+            at = np.arange(batch.num_rows) * (LONGEST + 1)
+            part = lambda m, i: hashes[m - 1][np.minimum(at + i, len(hashes[m - 1]) - 1)].view(np.int64)
+            columns = []
+            for k in range(1, LONGEST):
+                rest = np.zeros(len(at), np.int64)
+                for n in range(k + 1, LONGEST + 1):
+                    rest[size == n] = part(n - k, k)[size == n]
+                columns += [pa.array(part(k, 0), mask=size <= k), pa.array(rest, mask=size <= k)]
+            columns += [pa.array(part(m, i), mask=(m >= size) | (i + m > size)) for m, i in INNER]
+            yield pa.record_batch([*batch.columns, *columns], [*batch.schema.names, *CUTS, *inner])
+
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in phrases.schema.fields)
+    apart = phrases.mapInArrow(take_apart, ", ".join([fields, *(f"{c} long" for c in (*CUTS, *inner))]))
+    cuts = F.array(*(F.struct(F.lit(k).alias("k"), F.col(f"first{k}").alias("first"), F.col(f"rest{k}").alias("rest")) for k in range(1, LONGEST)))
+    return apart.select("phrase", "lang", "n", F.array_compact(F.array(*(F.nullif(w, F.lit(_BREAK)) for w in WORDS))).alias("words"),
+                        F.filter(cuts, lambda cut: cut["rest"].isNotNull()).alias("cuts"), F.array_compact(F.array(*inner)).alias("parts"))
 
 
 def collocations(docs: DataFrame, least: int = LEAST_COUNT, reported: int = REPORTED) -> DataFrame:
@@ -213,7 +248,7 @@ def collocations(docs: DataFrame, least: int = LEAST_COUNT, reported: int = REPO
     with small_batches(docs.sparkSession):
         tokens = stored(_tokens(docs), "word-hashes")
         frequent = frequent_phrases(tokens, least)
-        phrases = stored(_described(tokens, frequent), "phrases")
+        phrases = stored(_taken_apart(stored(_spelled_out(tokens, frequent), "spelled-phrases")), "phrases")
         sizes = tokens.groupBy("lang").agg(F.sum("n_words").alias("all_words"))
 
         # The weakest cut of each phrase. Its parts are as frequent as itself, so they have been counted.
