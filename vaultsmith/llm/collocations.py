@@ -13,11 +13,13 @@ exact.
 
 from __future__ import annotations
 
+import zlib
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -97,12 +99,11 @@ def slots(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(40)).astype(np.int64) % SLOTS
 
 
-def _count_shard(shard: DataFrame, step: int, starts: np.ndarray) -> DataFrame:
+def _count_shard(shard: DataFrame, step: int, starts: Broadcast) -> DataFrame:
     """(phrase, begun, n): how often each phrase that counts in this step occurs in the shard."""
-    sent = shard.sparkSession.sparkContext.broadcast(starts)  # a table of fixed size
 
     def count(batches):
-        table, held, many = sent.value, [], 0
+        table, held, many = np.frombuffer(zlib.decompress(starts.value), np.uint8), [], 0
 
         def summed():
             phrase, begun, n = (np.concatenate(x) for x in zip(*held, strict=True))
@@ -143,10 +144,12 @@ def frequent_phrases(tokens: DataFrame, least: int) -> DataFrame:
     starting = {0}  # steps in which phrases start: words do in the first
     while any(step - SHARDS < begun <= step for begun in starting):
         shard = files[step % SHARDS :: SHARDS]
-        new = _count_shard(spark.read.schema(tokens.schema).parquet(*shard) if shard else tokens.limit(0), step, starts)
+        sent = spark.sparkContext.broadcast(zlib.compress(starts.tobytes(), 1))  # a table of fixed size
+        new = _count_shard(spark.read.schema(tokens.schema).parquet(*shard) if shard else tokens.limit(0), step, sent)
         so_far = counted.union(new) if counted is not None else new
         total = so_far.groupBy("phrase", "begun").agg(F.sum("n").alias("n"))
         total = stored(total.where((F.col("n") >= least) | (F.col("begun") + SHARDS - 1 > step)), "phrase-counts")  # the rest is complete and rare
+        sent.destroy()
         if counted is not None:
             discard(counted)
         counted = total
@@ -168,10 +171,10 @@ def _spelled_out(tokens: DataFrame, frequent: DataFrame) -> DataFrame:
     held = frequent.groupBy(F.floor(slot / 32).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, cast(shiftrightunsigned(phrase, 40) % 32 as int))")).alias("bits")).toPandas()
     bits = np.zeros(SLOTS // 32, np.uint32)
     bits[held["at"].astype(int)] = held["bits"]
-    sent = tokens.sparkSession.sparkContext.broadcast(np.unpackbits(bits.view(np.uint8), bitorder="little").astype(bool))
+    sent = tokens.sparkSession.sparkContext.broadcast(bits.view(np.uint8))
 
     def spell(batches):
-        known, names, rows = sent.value, [], np.zeros((0, LONGEST + 2), np.int64)
+        known, names, rows = np.unpackbits(sent.value, bitorder="little").astype(bool), [], np.zeros((0, LONGEST + 2), np.int64)
 
         def batch_of(rows: np.ndarray) -> pa.RecordBatch:
             return pa.record_batch([pa.array(rows[:, 0]), pa.array(np.array(names, object)[rows[:, 1]], pa.string()), *map(pa.array, rows.T[2:])], ["phrase", "lang", *WORDS])
