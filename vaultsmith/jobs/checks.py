@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultsmith.jobs.common import DEFAULT_AS_OF, DEFAULT_LOAD_TS, read
+from vaultsmith.jobs.common import DEFAULT_AS_OF, DEFAULT_LOAD_TS, read, read_many
 from vaultsmith.plans.hubs import HUBS
 from vaultsmith.plans.links import LINK_HUBS, LINK_SOURCES
 from vaultsmith.plans.vault import VaultLoad
@@ -24,6 +24,7 @@ from vaultsmith.jobs.hubs import (
     HUB_TASKS_SQL,
     HUB_USERS_SQL,
 )
+from vaultsmith.jobs.satellites import SAT_LEADS_DETAILS_SQL, SAT_PRODUCTCATEGORIES_DETAILS_SQL
 from vaultsmith.jobs.staging import STG_ACCOUNTS_SQL, STG_CONTACTS_SQL
 from vaultsmith.jobs.vault import vault_load
 from vaultsmith.plans import checks as plan
@@ -111,12 +112,20 @@ def row_links_with_ids(job, tables: dict[str, DataFrame]) -> dict[str, DataFrame
 
 
 def checks_satellites(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Declared checks of every loaded satellite, as failure counts."""
-    _, tables = _loaded(
+    """Declared checks of every satellite whose source is delivered, as failure counts.
+
+    Leads and product categories are not part of the nightly load, so their
+    hubs and satellites are written beside it.
+    """
+    job, tables = _loaded(
         spark,
         base_dir,
         lambda t: t.startswith(("sat_", "hub_")) or t == "stg_accounts",
     )
+    more = VaultLoad(job.store, read_many(spark, base_dir, ["leads", "product_categories"]), job.load_ts, job.as_of, job.lookups)
+    for target in ("hub_leads", "hub_productcategories", "sat_leads_details", "sat_productcategories_details"):
+        more.load(target)
+        tables[target] = more.store.read(target)
     return plan.checks_satellites(tables)
 
 
@@ -212,12 +221,18 @@ def _check_sql(check, frames: dict[str, str]) -> str:
 def _satellite_checks_sql() -> str:
     from vaultsmith.jobs.vault import TARGET_SQL
 
-    frames = dict(TARGET_SQL)
+    frames = {
+        **TARGET_SQL,
+        "sat_leads_details": SAT_LEADS_DETAILS_SQL,
+        "sat_productcategories_details": SAT_PRODUCTCATEGORIES_DETAILS_SQL,
+        "hub_leads": "SELECT DISTINCT trim(leadid, ' ') AS business_key FROM leads WHERE trim(leadid, ' ') <> ''",
+        "hub_productcategories": "SELECT DISTINCT trim(categoryid, ' ') AS business_key FROM product_categories WHERE trim(categoryid, ' ') <> ''",
+    }
     frames["sat_accounts_details_staged"] = (
         f"SELECT * FROM ({TARGET_SQL['stg_accounts']}) WHERE accountid IN "
         f"(SELECT accountid FROM ({TARGET_SQL['sat_accounts_details']}))"
     )
-    checks = plan.satellite_checks(set(TARGET_SQL))
+    checks = plan.satellite_checks(set(frames) - {"sat_accounts_details_staged"})
     return "\nUNION ALL\n".join(_check_sql(c, frames) for c in checks)
 
 

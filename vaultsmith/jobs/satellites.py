@@ -217,3 +217,46 @@ SELECT userid, username, email, userrole, profile,
        TIMESTAMP '2026-07-01 00:00:00' AS load_date, 'USERS' AS record_source
 FROM ranked WHERE rn = 1
 """
+
+SAT_LEADS_DETAILS_SQL = """
+WITH passing AS (
+  SELECT trim(leadid, ' ') AS leadid, trim(firstname, ' ') AS firstname,
+         trim(lastname, ' ') AS lastname,
+         trim(firstname, ' ') || ' ' || trim(lastname, ' ') AS contactname,
+         trim(company, ' ') AS company, trim(email, ' ') AS email, trim(phone, ' ') AS phonenumber,
+         trim(status, ' ') AS leadstatus, trim(source, ' ') AS source
+  FROM leads
+  WHERE leadid IS NOT NULL AND trim(leadid, ' ') <> ''
+    AND trim(trim(firstname, ' ') || ' ' || trim(lastname, ' '), ' ') <> ''
+    AND email IS NOT NULL AND trim(email, ' ') <> ''
+    AND trim(ownerid, ' ') IN (SELECT trim(userid, ' ') FROM users
+                               WHERE userid IS NOT NULL AND trim(userid, ' ') <> '')
+    AND trim(status, ' ') IN ('New', 'Contacted', 'Qualified', 'Lost')
+), ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY leadid
+    ORDER BY firstname NULLS FIRST, lastname NULLS FIRST, contactname NULLS FIRST,
+             company NULLS FIRST, email NULLS FIRST, phonenumber NULLS FIRST,
+             leadstatus NULLS FIRST, source NULLS FIRST) AS rn
+  FROM passing
+)
+SELECT * EXCLUDE (rn), TIMESTAMP '2026-07-01 00:00:00' AS load_date, 'LEADS' AS record_source
+FROM ranked WHERE rn = 1
+"""
+
+SAT_PRODUCTCATEGORIES_DETAILS_SQL = """
+WITH passing AS (
+  SELECT trim(categoryid, ' ') AS categoryid, trim(categoryname, ' ') AS categoryname,
+         trim(parentcategoryid, ' ') AS parentcategoryid
+  FROM product_categories
+  WHERE categoryid IS NOT NULL AND trim(categoryid, ' ') <> ''
+    AND categoryname IS NOT NULL AND trim(categoryname, ' ') <> ''
+), ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY categoryid ORDER BY categoryname NULLS FIRST, parentcategoryid NULLS FIRST) AS rn
+  FROM passing
+)
+SELECT * EXCLUDE (rn), TIMESTAMP '2026-07-01 00:00:00' AS load_date,
+       'PRODUCTCATEGORIES' AS record_source
+FROM ranked WHERE rn = 1
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vaultsmith.jobs.common import DEFAULT_LOAD_TS, read, write_target
 from vaultsmith.plans import staging as plan
+from vaultsmith.sources.catalog import source, source_path
 
 
 def stg_accounts_view(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -43,7 +44,8 @@ def stg_contacts(spark: SparkSession, base_dir: str, load_ts=DEFAULT_LOAD_TS, ro
 
 def _generic(name: str):
     def job(spark: SparkSession, base_dir: str) -> DataFrame:
-        return plan.staged(read(spark, base_dir, name), name)
+        delivered = {c.lower() for c in spark.read.parquet(source_path(base_dir, name)).columns}
+        return plan.staged(read(spark, base_dir, name), name).select(*(c for c, _ in source(name).all_columns if c in delivered))
 
     job.__name__ = f"stg_{name}"
     job.__doc__ = f"Raw {name} rows with a nonblank id, every text column trimmed."
@@ -60,6 +62,10 @@ stg_sales_order_lines = _generic("sales_order_lines")
 stg_tasks = _generic("tasks")
 stg_employees = _generic("employees")
 stg_performance_reviews = _generic("performance_reviews")
+stg_leads = _generic("leads")
+stg_payrolls = _generic("payrolls")
+stg_job_histories = _generic("job_histories")
+stg_product_categories = _generic("product_categories")
 
 
 STG_ACCOUNTS_VIEW_SQL = """
@@ -200,3 +206,29 @@ SELECT trim(reviewid, ' ') AS reviewid, trim(employeeid, ' ') AS employeeid,
        trim(comments, ' ') AS comments
 FROM performance_reviews WHERE reviewid IS NOT NULL AND trim(reviewid, ' ') <> ''
 """
+
+STG_LEADS_SQL = """
+SELECT trim(leadid, ' ') AS leadid, trim(firstname, ' ') AS firstname,
+       trim(lastname, ' ') AS lastname, trim(company, ' ') AS company, trim(email, ' ') AS email,
+       trim(phone, ' ') AS phone, trim(status, ' ') AS status, trim(source, ' ') AS source,
+       trim(ownerid, ' ') AS ownerid
+FROM leads WHERE leadid IS NOT NULL AND trim(leadid, ' ') <> ''
+"""
+
+STG_PAYROLLS_SQL = """
+SELECT trim(payrollid, ' ') AS payrollid, trim(employeeid, ' ') AS employeeid, payperiodstart,
+       payperiodend, grosspay, netpay, taxeswithheld, deductions
+FROM payrolls WHERE payrollid IS NOT NULL AND trim(payrollid, ' ') <> ''
+"""
+
+STG_JOB_HISTORIES_SQL = """
+SELECT trim(jobhistoryid, ' ') AS jobhistoryid, trim(employeeid, ' ') AS employeeid,
+       trim(jobid, ' ') AS jobid, startdate, enddate, trim(departmentid, ' ') AS departmentid
+FROM job_histories WHERE jobhistoryid IS NOT NULL AND trim(jobhistoryid, ' ') <> ''
+"""
+
+STG_PRODUCT_CATEGORIES_SQL = """
+SELECT trim(categoryid, ' ') AS categoryid, trim(categoryname, ' ') AS categoryname,
+       trim(parentcategoryid, ' ') AS parentcategoryid
+FROM product_categories WHERE categoryid IS NOT NULL AND trim(categoryid, ' ') <> ''
+"""

@@ -198,6 +198,9 @@ class VaultLoad:
     # their reasons, as the table ``rejected_source_rows`` beside the staging
     # tables (appended per run; not one of the vault's targets).
     quarantine: bool = True
+    # Match order lines with every stored order link row, not only with those
+    # of this run: for small loads whose lines belong to earlier orders.
+    stored_orders: bool = False
 
     def __post_init__(self) -> None:
         if self.run_id is None:
@@ -234,7 +237,8 @@ class VaultLoad:
             )
         order_link = None
         if target in LINK_DEPENDENCIES and not is_pair_link(target):
-            order_link = self.store.read_run(LINK_DEPENDENCIES[target], self.run_id)
+            orders = LINK_DEPENDENCIES[target]
+            order_link = self.store.read(orders) if self.stored_orders else self.store.read_run(orders, self.run_id)
         hub_names = set(LINK_HUBS[target])
         if target in LINK_DEPENDENCIES and is_pair_link(target):
             hub_names |= set(LINK_HUBS[LINK_DEPENDENCIES[target]])
@@ -293,7 +297,7 @@ class VaultLoad:
         return [t for step in self.steps() for t in step]
 
 
-def _table_of_rows(spark, rows: list[tuple], schema: list[tuple[str, str]]) -> DataFrame:
+def table_of_rows(spark, rows: list[tuple], schema: list[tuple[str, str]]) -> DataFrame:
     """A small DataFrame of literal summary rows, built without Python workers."""
     structs = [
         F.struct(*[F.lit(v).cast(t).alias(n) for v, (n, t) in zip(row, schema)]) for row in rows
@@ -314,7 +318,7 @@ def row_counts(store: TableStore, targets: list[str], parallelism: int = 8) -> D
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         counts = list(pool.map(count, targets))
-    return _table_of_rows(
+    return table_of_rows(
         store.spark,
         list(zip(targets, counts)),
         [("table_name", "string"), ("rows", "bigint")],
@@ -331,7 +335,7 @@ def row_counts_by_load_date(
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         rows = [r for part in pool.map(count, targets) for r in part]
-    return _table_of_rows(
+    return table_of_rows(
         store.spark,
         rows,
         [("table_name", "string"), ("load_date", "timestamp"), ("rows", "bigint")],

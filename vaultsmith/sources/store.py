@@ -20,8 +20,9 @@ A version is committed once Spark's output committer has written
 ``_SUCCESS``, which it does after every file is in place. Readers see
 committed versions only, so no reader ever sees a half-written table, and a
 restarted run skips every table whose version for that run is committed, so
-nothing is loaded twice. Nothing here deletes files; superseded versions can
-be removed by housekeeping outside the load.
+nothing is loaded twice. ``replace`` writes a whole table anew and then removes
+its older versions, as far as this process has written them. The new version
+names the runs that went into it, so that none of them is ever loaded again.
 
 Paths go through Hadoop's ``FileSystem``, so the root can be any file system
 Spark can write to (HDFS, object stores, local disk in tests).
@@ -38,9 +39,13 @@ from pyspark.sql import DataFrame, SparkSession
 SNAPSHOT = "snapshot"
 BATCH = "batch"
 _RUN_ID = re.compile(r"^[A-Za-z0-9]+$")
+_RUNS = "_runs"
 _VERSION_DIR = re.compile(r"^(snapshot|batch)_([A-Za-z0-9]+)_([A-Za-z0-9]+)$")
 
 
+_written: set[str] = set()  # version folders of this process
+
+
 @dataclass(frozen=True)
 class Version:
     kind: str
@@ -111,7 +116,8 @@ class TableStore:
 
     def committed(self, table: str, run_id: str) -> bool:
         """Whether the run ``run_id`` has already written this table."""
-        return any(v.run_id == run_id for v in self.versions(table))
+        versions = self.versions(table)
+        return any(v.run_id == run_id for v in versions) or any(run_id in self._runs_in(v) for v in versions)
 
     def exists(self, table: str) -> bool:
         return bool(self.versions(table))
@@ -149,4 +155,42 @@ class TableStore:
         attempt = uuid.uuid4().hex[:12]
         path = f"{self.table_path(table)}/{kind}_{run_id}_{attempt}"
         df.write.mode("errorifexists").parquet(path)
+        _written.add(path)
         return path
+
+    def _runs_in(self, version: Version) -> set[str]:
+        """The earlier runs whose rows a version took over."""
+        if version.kind != SNAPSHOT:
+            return set()
+        path = self._path(f"{version.path}/{_RUNS}")
+        fs = self._fs(version.path)
+        if not fs.exists(path):
+            return set()
+        file = fs.open(path)
+        try:
+            return set(bytes(file.readAllBytes()).decode().split())
+        finally:
+            file.close()
+
+    def replace(self, table: str, df: DataFrame, run_id: str) -> list[str]:
+        """Writes ``df`` as the whole table and removes its older versions.
+
+        Readers see the old versions until the new one is committed. Returns the
+        replaced folders that other processes have written: these are left for
+        their owners to remove.
+        """
+        old = self.versions(table)
+        runs = {v.run_id for v in old}.union(*map(self._runs_in, old))
+        path = self.write(table, df, run_id, SNAPSHOT)
+        fs = self._fs(path)
+        file = fs.create(self._path(f"{path}/{_RUNS}"))
+        file.write(bytearray(" ".join(sorted(runs)).encode()))
+        file.close()
+        left = []
+        for version in old:
+            if version.path in _written:
+                fs.delete(self._path(version.path), True)
+                _written.discard(version.path)
+            else:
+                left.append(version.path)
+        return left
