@@ -45,6 +45,20 @@ def slices(batches):
             yield batch
 
 
+_kept: dict[object, object] = {}
+
+
+def kept(key: object, make):
+    """``make()``, which a Python worker keeps for its later tasks until one asks for something else.
+
+    Workers outlive their tasks, so what each step of a long job remembers would add up.
+    """
+    if key not in _kept:
+        _kept.clear()
+        _kept[key] = make()
+    return _kept[key]
+
+
 @contextmanager
 def small_batches(spark: SparkSession):
     """Jobs that start inside send rows to Python in batches of bounded size, however long the rows are."""

@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vaultsmith.llm.common import ROWS_AT_ONCE, in_fold, read_table, text_bytes
+from vaultsmith.llm.common import ROWS_AT_ONCE, in_fold, kept, read_table, text_bytes
 from vaultsmith.llm.word_rows import WordRows, sums_by_text
 from vaultsmith.sources.scratch import stored
 
@@ -178,9 +178,6 @@ def _smooth(counts, languages: list[str]) -> LanguageModel:
     return LanguageModel(languages, hashes, log_p, np.full(len(languages), np.log(1 / alphabet / 10), np.float32))
 
 
-_words: dict[str, WordRows] = {}  # of the last model a worker has used
-
-
 def identify(text: Column, model: LanguageModel) -> Column:
     """Struct of lang_pred, score (0 to 1), cross_entropy (nats a letter), accepted and letters.
 
@@ -190,10 +187,7 @@ def identify(text: Column, model: LanguageModel) -> Column:
     """
 
     def judge(batch: pa.Array) -> pa.Array:
-        if model.key not in _words:
-            _words.clear()
-            _words[model.key] = WordRows(model.describe)
-        words, parts = _words[model.key], []
+        words, parts = kept(model.key, lambda: WordRows(model.describe)), []
         for at in range(0, len(batch), ROWS_AT_ONCE):
             numbers, counts = words.of_texts([x or b"" for x in batch.slice(at, ROWS_AT_ONCE).to_pylist()])
             parts.append(sums_by_text(words.rows[numbers], counts))

@@ -230,7 +230,7 @@ def repeated_spans(rows: DataFrame) -> DataFrame:
 
     # The same string in different surroundings: one anchor of each kind is compared.
     groups = kinds.groupBy("short").agg(F.count("*").alias("together")).where("together > 1")
-    copied = equal.join(groups.select("short"), "short", "left_semi").groupBy("short", "around").agg(F.count("*").alias("copies"), F.min(F.struct("row", "at")).alias("first"))
+    copied = equal.groupBy("short", "around").agg(F.count("*").alias("copies"), F.min(F.struct("row", "at")).alias("first"))
     unlike = kinds.where("copies = 1").select("short", "copies", "row", "at").union(copied.select("short", "copies", "first.row", "first.at"))
     around = stored(_surroundings(rows, unlike.join(groups, "short")), "surroundings")
     discard(kinds)

@@ -21,10 +21,10 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaultsmith.llm.common import read_table, slices, text_bytes
+from vaultsmith.llm.common import kept, read_table, slices, small_batches, text_bytes
 from vaultsmith.operators.groups import connected_components
 from vaultsmith.llm.word_rows import WordRows
-from vaultsmith.sources.scratch import stored
+from vaultsmith.sources.scratch import discard, stored
 
 BAND = 1.5
 BITMAP_WORDS = 16  # of 64 bits
@@ -102,7 +102,7 @@ def bitmap(grams: np.ndarray) -> np.ndarray:
 
 def _sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
     def describe(batches):
-        words = WordRows(_word_hashes)
+        words = kept("word hashes", lambda: WordRows(_word_hashes))
         for batch in slices(batches):
             sets = ngram_sets(words, batch.column(1).to_pylist(), width)
             keys = [tile_keys(s, percent).view(np.int64) for s in sets]
@@ -115,8 +115,8 @@ def _sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), text_bytes()).mapInArrow(describe, "doc_id long, n_shingles long, digest binary, tiles array<long>")
 
 
-def _whole_sets(docs: DataFrame, members: DataFrame, width: int) -> DataFrame:
-    """Sets and bitmaps of the texts whose ids are in ``members``, and of a few others.
+def _sets_of(members: DataFrame, docs: DataFrame, width: int, whole: bool) -> DataFrame:
+    """Set sizes with bitmaps, or the ``whole`` sets, of the texts whose ids are in ``members``, and of a few others.
 
     Every task knows the ids by a filter of fixed size, so texts are not
     shuffled to find them. The fuller the filter, the more others pass.
@@ -127,20 +127,23 @@ def _whole_sets(docs: DataFrame, members: DataFrame, width: int) -> DataFrame:
     members_of[held["at"].astype(int)] = held["bits"]
 
     def describe(batches):
-        words = WordRows(_word_hashes)
+        words = kept("word hashes", lambda: WordRows(_word_hashes))
         for batch in slices(batches):
             slots = batch.column(2).to_numpy()
             batch = batch.filter(pa.array((members_of[slots // 32] >> (slots % 32).astype(np.uint32)) & 1 == 1))
             if not batch.num_rows:
                 continue
             sets = ngram_sets(words, batch.column(1).to_pylist(), width)
+            if whole:
+                yield pa.record_batch([batch.column(0), pa.array([s.tobytes() for s in sets], pa.binary())], ["doc_id", "grams"])
+                continue
             bits = np.concatenate([bitmap(s) for s in sets])
             yield pa.record_batch(
-                [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * BITMAP_WORDS, pa.int32()), pa.array(bits)),
-                 pa.array([s.tobytes() for s in sets], pa.binary())],
-                ["doc_id", "size", "bits", "grams"])
+                [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * BITMAP_WORDS, pa.int32()), pa.array(bits))],
+                ["doc_id", "size", "bits"])
 
-    return docs.select(F.col("doc_id").cast("long"), text_bytes(), slot).mapInArrow(describe, "doc_id long, size long, bits array<long>, grams binary")
+    result = "doc_id long, grams binary" if whole else "doc_id long, size long, bits array<long>"
+    return docs.select(F.col("doc_id").cast("long"), text_bytes(), slot).mapInArrow(describe, result)
 
 
 def _may_be_similar(percent: int):
@@ -150,8 +153,12 @@ def _may_be_similar(percent: int):
     return (F.least("a.size", "b.size") * 100 >= F.greatest("a.size", "b.size") * percent) & (differ * (100 + percent) <= sizes * (100 - percent))
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole sets are similar enough."""
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+
+
+def _similar(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose whole sets are similar enough, stored."""
 
     def settle(batches):
         for batch in slices(batches):
@@ -164,12 +171,12 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"]).filter(pa.array(keep))
 
-    light = sets.select("doc_id", "size", "bits")
-    passed = pairs.select(F.col("a").alias("x"), F.col("b").alias("y")).join(light.alias("a"), F.col("a.doc_id") == F.col("x")).join(light.alias("b"), F.col("b.doc_id") == F.col("y"))
-    passed = passed.where(_may_be_similar(percent)).select("x", "y")
-    grams = sets.select("doc_id", "grams")
-    full = passed.join(grams.alias("a"), F.col("a.doc_id") == F.col("x")).join(grams.alias("b"), F.col("b.doc_id") == F.col("y"))
-    return full.select("x", "y", F.col("a.grams").alias("of_a"), F.col("b.grams").alias("of_b")).mapInArrow(settle, "a long, b long")
+    pairs = stored(pairs, "pairs-to-settle")
+    sets = stored(_sets_of(_ends(pairs), docs, width, whole=True), "whole-sets")
+    full = pairs.join(sets.alias("x"), F.col("x.doc_id") == F.col("a")).join(sets.alias("y"), F.col("y.doc_id") == F.col("b"))
+    links = stored(full.select("a", "b", F.col("x.grams").alias("of_a"), F.col("y.grams").alias("of_b")).mapInArrow(settle, "a long, b long"), "links")
+    discard(sets)
+    return links
 
 
 def similar_texts(docs: DataFrame, width: int = 3, percent: int = 90) -> DataFrame:
@@ -178,31 +185,39 @@ def similar_texts(docs: DataFrame, width: int = 3, percent: int = 90) -> DataFra
     Texts link if 100 x common n-grams >= ``percent`` x all n-grams of both.
     component_id is the smallest doc_id reachable by links, itself included.
     Null texts and texts without words have size 0 and no link. ``docs``
-    (doc_id, text) is read twice; doc_id must be unique.
+    (doc_id, text) is read several times; doc_id must be unique.
     """
+    with small_batches(docs.sparkSession):  # a row can carry the whole sets of two long texts
+        return _grouped(docs, width, percent)
+
+
+def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
     sets = stored(_sets(docs, width, percent), "ngram-sets")
     classes = sets.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first"), F.any_value("tiles").alias("tiles"))
     in_tile = Window.partitionBy("tile").orderBy("first")
     tiles = classes.select("first", F.explode("tiles").alias("tile")).withColumn("centre", F.min("first").over(in_tile))
     tiles = stored(tiles.where("centre < first"), "tiles")
+    classes = stored(classes.select("digest", "first"), "classes")
+    described, sets = sets, stored(sets.select("doc_id", "n_shingles", "digest"), "set-sizes")
+    discard(described)  # the tile keys take most of the room
 
     # First each tile's smallest member against all others.
     pairs = stored(tiles.select(F.col("centre").alias("a"), F.col("first").alias("b")).distinct(), "pairs")
-    members = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    whole = stored(_whole_sets(docs, members, width), "whole-sets")
-    links = stored(_similar(pairs, whole, percent), "links")
+    light = stored(_sets_of(_ends(pairs), docs, width, whole=False), "bitmaps")
+    both = pairs.join(light.alias("a"), F.col("a.doc_id") == pairs.a).join(light.alias("b"), F.col("b.doc_id") == pairs.b)
+    links = _similar(both.where(_may_be_similar(percent)).select(pairs.a, pairs.b), docs, width, percent)
     found = connected_components(links)
 
     # Then, in tiles that this has not joined into one component, all others that are still apart.
     own = tiles.join(found, F.col("first") == F.col("node"), "left").select("tile", "first", F.coalesce("component", "first").alias("component"))
     apart = own.groupBy("tile").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.sum(F.xxhash64("first").cast("decimal(38,0)")).alias("group")).where("low < high")
     apart = apart.groupBy("group").agg(F.min("tile").alias("tile"))  # tiles with the same members
-    rest = own.join(apart.select("tile"), "tile").join(whole.select(F.col("doc_id").alias("first"), "size", "bits"), "first")
+    rest = own.join(apart.select("tile"), "tile").join(light.withColumnRenamed("doc_id", "first"), "first")
     rest = stored(rest, "tiles-apart")
     left, right = rest.alias("a"), rest.alias("b")
     more = left.join(right, (F.col("a.tile") == F.col("b.tile")) & (F.col("a.first") < F.col("b.first")) & (F.col("a.component") != F.col("b.component")) & _may_be_similar(percent))
     more = more.select(F.col("a.first").alias("a"), F.col("b.first").alias("b")).distinct()
-    more = stored(_similar(more, whole, percent), "links")
+    more = _similar(more, docs, width, percent)
     if not more.isEmpty():
         found = connected_components(links.union(more))
 

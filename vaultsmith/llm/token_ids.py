@@ -10,12 +10,11 @@ from __future__ import annotations
 import json
 import os
 from array import array
-from functools import lru_cache
 
-from vaultsmith.llm.common import tokenizer_path
+from vaultsmith.llm.common import kept, tokenizer_path
 
-#: Words a Python worker remembers (about 150 MB) before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+#: Words a Python worker remembers (about 50 MB) before it starts afresh.
+REMEMBERED_WORDS = 300_000
 
 #: Stands for the end of a word in the merge table; words that hold it are
 #: left to the tokenizers library.
@@ -84,7 +83,6 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, words))
 
 
-@lru_cache(maxsize=2)
 def word_ids(name: str) -> WordIds:
     """The encoder of a Python worker, kept for its later tasks."""
-    return WordIds(tokenizer_path(name))
+    return kept(("word ids", name), lambda: WordIds(tokenizer_path(name)))

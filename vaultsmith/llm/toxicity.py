@@ -18,21 +18,22 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vaultsmith.llm.common import ROWS_AT_ONCE, in_fold, read_table, text_bytes
+from vaultsmith.llm.common import ROWS_AT_ONCE, in_fold, kept, read_table, slices, text_bytes
 from vaultsmith.llm.word_rows import WordRows
 from vaultsmith.sources.scratch import stored
 
 #: Labelled texts of each class to learn from, about; taken by the hash of their id.
 TEXTS_PER_CLASS = 2500
-MOST_VOTERS = 400
+
+#: Texts, and thousandths of the toxic texts, in which a voter occurs at least.
 LEAST_SUPPORT = 5
+LEAST_SHARE = 5
 
 #: A voter's hits per text are so many times as frequent in toxic texts as in clean ones.
 LEAST_RATIO = 8.0
 
 #: Letters of a word beginning that can vote.
 BEGINNINGS = range(4, 9)
-HITS_OF_A_WORD = len(BEGINNINGS) + 1
 
 LETTERS = r"\p{L}+"
 
@@ -43,30 +44,40 @@ class ToxicityModel:
     weights: np.ndarray  # of each voter, of the hits per 100 words, of all hits, of none
     key: str = field(default_factory=lambda: uuid.uuid4().hex)
 
-    def describe(self, words: list[bytes]) -> np.ndarray:
-        """The voters that each word sets off, padded with -1."""
-        out = np.full((len(words), HITS_OF_A_WORD), -1, np.int32)
-        for row, word in zip(out, words, strict=True):
-            hits = []
-            for run in regex.findall(LETTERS, word.decode("utf-8", "replace").lower()):
-                names = (run, *(run[:n] + "*" for n in BEGINNINGS if len(run) > n))
-                hits += [self.voters[x] for x in names if x in self.voters]
-            hits = hits[:HITS_OF_A_WORD]
-            row[: len(hits)] = hits
-        return out
 
+class Votes:
+    """The voters that texts set off; each distinct word is looked up once."""
+
+    def __init__(self, model: ToxicityModel):
+        self.voters = model.voters
+        self.words = WordRows(self._look_up)
+        self.found = np.empty(0, np.int64)  # the voters of all words seen, one word after the other
 
-def hits(words: WordRows, texts: list[bytes], voters: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pairs (text, voter) that fired, once each, and two features of each text."""
-    numbers, counts = words.of_texts(texts)
-    of_text = np.repeat(np.arange(len(texts)), counts)
-    fired = words.rows[numbers]
-    hit = fired[:, 0] >= 0
-    of_text, fired = of_text[hit], fired[hit]
-    total = np.bincount(of_text, minlength=len(texts))
-    pairs = np.unique((of_text[:, None] * (voters + 1) + fired)[fired >= 0])
-    density = np.minimum(100 * total / np.maximum(counts, 20), 10)
-    return pairs // (voters + 1), pairs % (voters + 1), np.stack([density, np.log1p(total)], axis=1)
+    def _look_up(self, words: list[bytes]) -> np.ndarray:
+        """Where the voters of each word begin in ``found``, and how many they are."""
+        known = np.empty(0, np.int64) if self.words.rows is None else self.found
+        found, counts = [], []
+        for word in words:
+            before = len(found)
+            for run in regex.findall(LETTERS, word.decode("utf-8", "replace").lower()):
+                names = (run, *(run[:n] + "*" for n in BEGINNINGS if len(run) > n))
+                found += [self.voters[x] for x in names if x in self.voters]
+            counts.append(len(found) - before)
+        counts = np.array(counts, np.int64)
+        self.found = np.concatenate([known, np.array(found, np.int64)])
+        return np.stack([len(known) + np.cumsum(counts) - counts, counts], axis=1)
+
+    def hits(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Pairs (text, voter) that fired, once each, and two features of each text."""
+        numbers, counts = self.words.of_texts(texts)
+        of_text = np.repeat(np.arange(len(texts)), counts)
+        begin, many = self.words.rows[numbers].T
+        of_text, begin, many = of_text[many > 0], begin[many > 0], many[many > 0]
+        total = np.bincount(of_text, minlength=len(texts))
+        within = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
+        pairs = np.unique(np.repeat(of_text, many) * (len(self.voters) + 1) + self.found[np.repeat(begin, many) + within])
+        density = np.minimum(100 * total / np.maximum(counts, 20), 10)
+        return pairs // (len(self.voters) + 1), pairs % (len(self.voters) + 1), np.stack([density, np.log1p(total)], axis=1)
 
 
 def _sample(labelled: DataFrame) -> DataFrame:
@@ -83,8 +94,9 @@ def _find_voters(sample: DataFrame) -> dict[str, int]:
     names = F.array(F.col("word"), *(F.when(F.length("word") > n, F.concat(F.substring("word", 1, n), F.lit("*"))) for n in BEGINNINGS))
     voters = counted.select("toxic", "clean", F.explode(names).alias("name")).where("name is not null").groupBy("name").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     totals = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
+    support = max(LEAST_SUPPORT, totals.get(1, 0) * LEAST_SHARE // 1000)
     ratio = (F.col("toxic") / max(totals.get(1, 0), 1)) / ((F.col("clean") + 1) / max(totals.get(0, 0), 1))
-    best = voters.where((F.col("toxic") >= LEAST_SUPPORT) & (ratio >= LEAST_RATIO)).orderBy(F.desc("toxic"), "name").limit(MOST_VOTERS)
+    best = voters.where((F.col("toxic") >= support) & (ratio >= LEAST_RATIO)).orderBy(F.desc("toxic"), "name")
     return {r["name"]: i for i, r in enumerate(best.collect())}
 
 
@@ -128,18 +140,21 @@ def _fit(features: np.ndarray, target: np.ndarray, ridge: float = 1.0, steps: in
 def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learns from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic 0 or 1); rows with nulls are left out.
 
-    Uses about ``TEXTS_PER_CLASS`` whole texts of each class. Without toxic
-    examples every text gets the same low score.
+    Uses about ``TEXTS_PER_CLASS`` whole texts of each class. An id that
+    repeats counts once, as toxic if any of its labels says so, with the
+    smallest of its texts. Without toxic examples every text gets the same low score.
     """
-    drawn = _sample(labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropna())
-    sample = stored(docs.select("doc_id", "text").dropna().join(drawn, "doc_id"), "labelled-sample")
+    told = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    drawn = F.broadcast(stored(_sample(told), "drawn-labels"))  # about 2 x TEXTS_PER_CLASS rows, so the texts stay where they are
+    texts = docs.select("doc_id", "text").dropna().join(drawn, "doc_id").groupBy("doc_id").agg(F.max("toxic").alias("toxic"), F.min("text").alias("text"))
+    sample = stored(texts, "labelled-sample")
     model = ToxicityModel(_find_voters(sample), np.zeros(0))
     many = len(model.voters)
 
     def features(batches):
-        words = WordRows(model.describe)
-        for batch in batches:
-            texts, voters, rest = hits(words, batch.column(0).to_pylist(), many)
+        votes = Votes(model)
+        for batch in slices(batches):
+            texts, voters, rest = votes.hits(batch.column(0).to_pylist())
             ends = np.searchsorted(texts, np.arange(batch.num_rows + 1))
             fired = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(voters, pa.int32()))
             yield pa.record_batch([fired, pa.array(rest[:, 0]), pa.array(rest[:, 1]), batch.column(1)], ["fired", "density", "total", "toxic"])
@@ -155,20 +170,14 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     return model
 
 
-_words: dict[str, WordRows] = {}  # of the last model a worker has used
-
-
 def toxicity(text: Column, model: ToxicityModel) -> Column:
     """Score from 0 to 1 of a text column (UTF-8 bytes); null and empty texts count as texts without a hit."""
 
     def score(batch: pa.Array) -> pa.Array:
-        if model.key not in _words:
-            _words.clear()
-            _words[model.key] = WordRows(model.describe)
-        many, out = len(model.voters), []
+        votes, many, out = kept(model.key, lambda: Votes(model)), len(model.voters), []
         for at in range(0, len(batch), ROWS_AT_ONCE):
             texts = [x or b"" for x in batch.slice(at, ROWS_AT_ONCE).to_pylist()]
-            of_text, voters, rest = hits(_words[model.key], texts, many)
+            of_text, voters, rest = votes.hits(texts)
             sums = np.bincount(of_text, model.weights[voters], len(texts)) + rest @ model.weights[many:-1] + model.weights[-1]
             out.append(1 / (1 + np.exp(-np.clip(sums, -30, 30))))
         return pa.array(np.concatenate(out) if out else np.zeros(0))

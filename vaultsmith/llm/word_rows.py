@@ -16,7 +16,7 @@ class WordRows(dict):
     its memory.
     """
 
-    def __init__(self, describe: Callable[[list[bytes]], np.ndarray], remembered: int = 1_000_000):
+    def __init__(self, describe: Callable[[list[bytes]], np.ndarray], remembered: int = 200_000):
         super().__init__()
         self.describe, self.remembered = describe, remembered
         self.new: list[bytes] = []
