@@ -49,16 +49,25 @@ def least_collisions(dims: int, many: int, cosine: float, trials: int = 4000) ->
     return max(1, int(np.quantile(shared, 1 - LEAST_RECALL, method="lower")))
 
 
+def _scaled(vector: np.ndarray) -> np.ndarray:
+    """The vector with its largest number between a half and one, so that squares neither overflow nor vanish.
+
+    Powers of two keep every digit. Of a single number only the sign matters.
+    """
+    return np.sign(vector) if len(vector) == 1 else np.ldexp(vector, -np.frexp(np.abs(vector).max())[1])
+
+
 def _described(vectors: DataFrame, many: int) -> DataFrame:
     def describe(batches):
         for batch in slices(batches):
             rows = [None if x is None or None in x else np.array(x, np.float64) for x in batch.column(1).to_pylist()]
-            good = [i for i, x in enumerate(rows) if x is not None and len(x) > 1 and np.isfinite(x).all() and x.any()]
+            good = [i for i, x in enumerate(rows) if x is not None and len(x) and np.isfinite(x).all() and x.any()]
+            for i in good:
+                rows[i] = _scaled(rows[i])
             tiles: list[list[int]] = [[] for _ in rows]
             for dims in {len(rows[i]) for i in good}:
                 same = [i for i in good if len(rows[i]) == dims]
                 block = np.array([rows[i] for i in same])
-                block /= np.abs(block).max(axis=1)[:, None]
                 for i, found in zip(same, windows(block / np.linalg.norm(block, axis=1)[:, None], many) * 4096 + dims % 4096, strict=True):
                     tiles[i] = found
             valid = set(good)
@@ -76,9 +85,9 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     Links join vectors with at least that cosine, worked out in double
     precision. component_id is the smallest vec_id reachable by links, itself
     included, and kept marks the vectors that have their own. Vectors that are
-    null, zero, shorter than two, or hold a null or non-finite number have no
-    link; nor have vectors of different length. Equal vectors are searched for
-    once and all count as links of each other.
+    null, empty or zero, or hold a null or non-finite number, have no link; nor
+    have vectors of different length. Vectors of any scale are compared alike.
+    Equal vectors are searched for once and all count as links of each other.
     """
     many = max(16, int(2.2 * vectors.count() ** 0.5))  # keeps the members of a window few
     dims = vectors.agg(F.max(F.size("embedding"))).first()[0] or 2
