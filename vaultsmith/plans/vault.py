@@ -56,7 +56,8 @@ from vaultsmith.operators.audit import timestamp_literal
 from vaultsmith.plans.reports import rejected_rows
 from vaultsmith.plans.staging import stg_accounts, stg_contacts
 from vaultsmith.sources.lookups import LOOKUPS
-from vaultsmith.sources.store import BATCH, SNAPSHOT, TableStore
+from vaultsmith.sources.scratch import stored
+from vaultsmith.sources.store import BATCH, SLICES, SNAPSHOT, TableStore, slice_of
 
 QUARANTINE_TABLE = "rejected_source_rows"
 STAGING_TABLES = {"stg_accounts": ("accounts", "accountid"), "stg_contacts": ("contacts", "contactid")}
@@ -133,28 +134,42 @@ def merge_into(
 
     ``insert_new`` and ``append`` write only the added rows as a new batch
     of the table; ``upsert``, ``upsert_existing_only`` and ``history`` (which
-    keeps replaced versions) write a new snapshot. A run that has already committed the table is skipped, which
+    keeps replaced versions) write a new snapshot, or only the slices of a large
+    table that hold keys of the batch. A run that has already committed the table is skipped, which
     makes every run safe to repeat. Returns True if it wrote.
     """
     if store.committed(table, run_id):
         return False
-    current = store.read(table, exclude_run=run_id)
-    if mode == INSERT_NEW:
-        rows, kind = insert_new(current, batch, key), BATCH
+    if mode in _COMBINE:
+        _merge_slices(store, table, batch, run_id, _COMBINE[mode], key)
+    elif mode == INSERT_NEW:
+        store.write(table, insert_new(store.read(table, exclude_run=run_id), batch, key), run_id, BATCH)
     elif mode == APPEND:
-        rows, kind = append(current, batch), BATCH
-    elif mode == UPSERT:
-        rows, kind = upsert(current, batch, key), SNAPSHOT
-    elif mode == UPSERT_EXISTING_ONLY:
-        rows, kind = upsert_existing_only(current, batch, key), SNAPSHOT
-    elif mode == HISTORY:
-        rows, kind = extend_history(current, batch, key), SNAPSHOT
+        store.write(table, append(None, batch), run_id, BATCH)
     else:
         raise ValueError(f"unknown merge mode {mode!r}")
-    store.write(table, rows, run_id, kind)
     return True
 
 
+_COMBINE = {UPSERT: upsert, UPSERT_EXISTING_ONLY: upsert_existing_only, HISTORY: extend_history}
+
+
+def _merge_slices(store: TableStore, table: str, batch: DataFrame, run_id: str, combine, key: str | list[str]) -> None:
+    """Merges a batch into the slices that hold its keys; the rest of the table is neither read nor written.
+
+    The whole table is written anew while it is small, when it has outgrown its
+    slices, and when the batch brings new columns.
+    """
+    current = store.read(table)
+    slices, fitting = (store.slice_count(table), store.fitting_slices(table)) if current is not None else (1, 1)
+    if fitting > 2 * slices or slices == 1 or set(batch.columns) - set(current.columns) - {"load_date"}:
+        store.write(table, combine(current, batch, key), run_id, SNAPSHOT, key, max(slices, fitting))
+        return
+    batch = stored(batch, "merge-batch")
+    touched = [r[0] for r in batch.select(slice_of(key, slices)).distinct().collect()]  # at most one name per slice
+    store.write(table, combine(store.read_slices(table, touched), batch, key), run_id, SLICES, key, slices)
+
+
 def write_mode(target: str) -> str:
     """How each vault target takes a batch."""
     if target in HUBS:

@@ -21,9 +21,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from vaultsmith.operators.writes import insert_new, upsert
+from vaultsmith.plans.vault import INSERT_NEW, UPSERT, merge_into
 from vaultsmith.sources.catalog import conform, source
-from vaultsmith.sources.store import BATCH, SNAPSHOT, TableStore
+from vaultsmith.sources.store import TableStore
 
 
 def declared_schema(name: str) -> str:
@@ -83,12 +83,7 @@ def insert_only_writer(
 
     def write(batch_df: DataFrame, batch_id: int) -> None:
         run = batch_run_id(batch_df, batch_id)
-        if store.committed(table, run):
-            return
-        rows = make_batch(conform(batch_df, source_name), now_text())
-        current = store.read(table, exclude_run=run)
-        new = insert_new(current, rows, key)
-        store.write(table, new, run, BATCH)
+        merge_into(store, table, make_batch(conform(batch_df, source_name), now_text()), run, INSERT_NEW, key)
 
     return write
 
@@ -102,18 +97,13 @@ def merge_writer(
 ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that merges each batch into a table on ``key``.
 
-    Every micro-batch writes a new snapshot of the table (copy on write), so
-    a trigger should gather enough files to make the rewrite worthwhile.
+    Every micro-batch rewrites the slices of the table that hold its keys, so a
+    trigger should gather enough files to make that worthwhile.
     """
 
     def write(batch_df: DataFrame, batch_id: int) -> None:
         run = batch_run_id(batch_df, batch_id)
-        if store.committed(table, run):
-            return
-        rows = make_batch(conform(batch_df, source_name), now_text())
-        current = store.read(table, exclude_run=run)
-        merged = upsert(current, rows, key)
-        store.write(table, merged, run, SNAPSHOT)
+        merge_into(store, table, make_batch(conform(batch_df, source_name), now_text()), run, UPSERT, key)
 
     return write
 
