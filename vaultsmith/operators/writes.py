@@ -100,3 +100,10 @@ def upsert_existing_only(
     if target is None:
         return batch.where(F.lit(False))
     return _merge(target, batch, _keys(key), "left", add_columns=True)
+
+
+def add_counts(target: DataFrame | None, batch: DataFrame, key: str | list[str]) -> DataFrame:
+    """The table with the numbers of the batch added to those of the same key."""
+    keys = _keys(key)
+    both = batch if target is None else target.unionByName(batch)
+    return both.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in batch.columns if c not in keys))

@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from vaultsmith.operators.audit import run_id as make_run_id
 from vaultsmith.operators.history import extend_history
-from vaultsmith.operators.writes import append, insert_new, upsert, upsert_existing_only
+from vaultsmith.operators.writes import add_counts, append, insert_new, upsert, upsert_existing_only
 from vaultsmith.plans.hubs import HUBS, hub_batch
 from vaultsmith.plans.links import (
     LINK_DEPENDENCIES,
@@ -120,6 +120,7 @@ UPSERT = "upsert"
 UPSERT_EXISTING_ONLY = "upsert_existing_only"
 APPEND = "append"
 HISTORY = "history"
+ADD_COUNTS = "add_counts"
 
 
 def merge_into(
@@ -133,8 +134,8 @@ def merge_into(
     """Combines a batch with a stored table and commits the result for ``run_id``.
 
     ``insert_new`` and ``append`` write only the added rows as a new batch
-    of the table; ``upsert``, ``upsert_existing_only`` and ``history`` (which
-    keeps replaced versions) write a new snapshot, or only the slices of a large
+    of the table; ``upsert``, ``upsert_existing_only``, ``history`` (which
+    keeps replaced versions) and ``add_counts`` write a new snapshot, or only the slices of a large
     table that hold keys of the batch. A run that has already committed the table is skipped, which
     makes every run safe to repeat. Returns True if it wrote.
     """
@@ -151,7 +152,7 @@ def merge_into(
     return True
 
 
-_COMBINE = {UPSERT: upsert, UPSERT_EXISTING_ONLY: upsert_existing_only, HISTORY: extend_history}
+_COMBINE = {UPSERT: upsert, UPSERT_EXISTING_ONLY: upsert_existing_only, HISTORY: extend_history, ADD_COUNTS: add_counts}
 
 
 def _merge_slices(store: TableStore, table: str, batch: DataFrame, run_id: str, combine, key: str | list[str]) -> None:
