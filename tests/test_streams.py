@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
+from hashlib import md5
+
+import pyarrow.parquet as pq
 
 from helpers import assert_same_rows, data_dir
 from vaultsmith.jobs import hubs, links, satellites
@@ -96,3 +100,34 @@ def test_new_checkpoint_loads_its_own_batches(spark, tmp_path):
         part.write.parquet(f"{tmp_path}/{i}")
         start(read_stream(spark, f"{tmp_path}/{i}", "products"), writer, f"{store.root}/_streams/{i}").awaitTermination()
     assert store.read("hub_products").count() == hub_batch("hub_products", products, "2026-07-01 00:00:00").count()
+
+
+def test_lines_wait_for_orders_and_products(spark, tmp_path):
+    base, root = data_dir("sf0.001"), fresh_folder(spark, "any-order")
+
+    def arrive(day, name, part):
+        rows = pq.read_table(os.path.join(base, f"{name}.parquet"))
+        half = len(rows) // 2
+        (tmp_path / day).mkdir(exist_ok=True)
+        pq.write_table(rows.slice(0, half) if part == 0 else rows.slice(half), tmp_path / day / f"{name}.parquet")
+
+    def run():
+        return link_salesorders_products_stream(spark, str(tmp_path), root=root, recursive=True)
+
+    arrive("day1", "sales_order_lines", 1)
+    assert run().count() == 0
+    for name in ("products", "customers", "users", "sales_orders"):
+        arrive("day2", name, 0)
+    some = run().count()
+    arrive("day3", "sales_order_lines", 0)
+    for name in ("customers", "users"):
+        arrive("day3", name, 1)
+    more = run().count()
+    for name in ("products", "sales_orders"):
+        arrive("day4", name, 1)
+    got, want = ({r[0]: tuple(r) for r in _without_load_date(df).collect()} for df in (run(), links.link_salesorders_products(spark, base)))
+    assert 0 < some < more < len(got) and set(got) == set(want)
+    # A line id on several rows keeps the link that came first; all others have one answer.
+    ids = Counter((line or "").strip(" ") for line in pq.read_table(os.path.join(base, "sales_order_lines.parquet"))["salesorderlineid"].to_pylist())
+    single = [key for line, n in ids.items() if n == 1 and (key := md5(line.encode()).hexdigest()) in want]
+    assert len(single) > len(want) / 2 and all(got[key] == want[key] for key in single)

@@ -11,16 +11,20 @@ checkpoint and processes only new files.
 
 from __future__ import annotations
 
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vaultsmith.jobs.common import DEFAULT_AS_OF, DEFAULT_LOAD_TS, read
 from vaultsmith.operators.audit import run_id as make_run_id
-from vaultsmith.plans.hubs import hub_batch
-from vaultsmith.plans.links import link_batch, order_line_row_link
+from vaultsmith.plans.hubs import HUBS, hub_batch
+from vaultsmith.plans.links import LINK_SOURCES, link_batch
 from vaultsmith.plans.satellites import satellite_batch
 from vaultsmith.session import fresh_folder
 from vaultsmith.sources.catalog import source_path
 from vaultsmith.sources.store import BATCH, TableStore
+from vaultsmith.streaming.arrivals import link_arrivals, waiting_link_writer, waiting_table
 from vaultsmith.streaming.loads import declared_schema, insert_only_writer, merge_writer, read_stream, start
 
 
@@ -28,8 +32,8 @@ def _store(spark: SparkSession, root: str | None, label: str) -> TableStore:
     return TableStore(spark, root or fresh_folder(spark, label))
 
 
-def _run(spark, base_dir, source_name, make_batch, write_with, store, name, file_glob, max_files, recursive=False):
-    """Streams every file present and returns the table, empty if there was no row."""
+def _stream(spark, base_dir, source_name, writer, store, name, file_glob=None, max_files=None, recursive=False) -> None:
+    """Streams every file of a source that is present."""
     folder, path = base_dir, source_path(base_dir, source_name)
     if not file_glob:
         if store.is_folder(path):
@@ -37,10 +41,15 @@ def _run(spark, base_dir, source_name, make_batch, write_with, store, name, file
         else:
             file_glob = f"{source_name}.parquet"
     stream = read_stream(spark, folder, source_name, file_glob, max_files, recursive)
-    query = start(stream, write_with(make_batch), f"{store.root}/_streams/{name}", name=None)
+    query = start(stream, writer, f"{store.root}/_streams/{name}", name=None)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"stream {name} failed: {query.exception()}")
+
+
+def _run(spark, base_dir, source_name, make_batch, write_with, store, name, file_glob, max_files, recursive=False):
+    """Streams every file present and returns the table, empty if there was no row."""
+    _stream(spark, base_dir, source_name, write_with(make_batch), store, name, file_glob, max_files, recursive)
     loaded = store.read(name)
     if loaded is None:
         return make_batch(spark.createDataFrame([], declared_schema(source_name)), DEFAULT_LOAD_TS)
@@ -78,30 +87,35 @@ def link_salesorders_products_stream(
     root: str | None = None,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
-    load_ts=DEFAULT_LOAD_TS,
     recursive: bool = False,
 ) -> DataFrame:
-    """The order-line row link loaded continuously from streamed order lines.
+    """The order-line row link loaded continuously, in whatever order its sources arrive.
 
-    The product hub and the order row link are loaded first from their own
-    raw tables; each streamed batch of lines is matched against them and
-    only unseen line keys are added.
+    Customers, users, products, orders and order lines are all streams. An order
+    or line whose parents have not arrived is kept, and linked by the run that
+    brings them. ``file_glob`` and ``max_files_per_trigger`` apply to the lines.
     """
     store = _store(spark, root, "order-line-link-stream")
-    sources = {n: read(spark, base_dir, n) for n in ("customers", "users", "products", "sales_orders")}
-    hubs = {n: hub_batch(n, sources[s], load_ts) for n, s in (
-        ("hub_customers", "customers"), ("hub_users", "users"), ("hub_products", "products"))}
-    _preload(store, hubs, load_ts)
-    stored_hubs = {n: store.read(n) for n in hubs}
-    order_link = link_batch("link_customers_users", sources, stored_hubs, load_ts, DEFAULT_AS_OF)
-    _preload(store, {"link_customers_users": order_link}, load_ts)
-    stored_order_link = store.read("link_customers_users")
 
-    return _run(
-        spark, base_dir, "sales_order_lines", lambda df, ts: order_line_row_link({"sales_order_lines": df}, stored_hubs, ts, stored_order_link),
-        lambda make_batch: insert_only_writer(store, "link_salesorders_products", "sales_order_lines", "link_salesorderlines_hashkey", make_batch),
-        store, "link_salesorders_products", file_glob, max_files_per_trigger, recursive,
-    )
+    def load_hub(hub: str) -> None:
+        name = HUBS[hub].source
+        writer = insert_only_writer(store, hub, name, "business_key", lambda df, ts: hub_batch(hub, df, ts))
+        _stream(spark, base_dir, name, writer, store, hub, recursive=recursive)
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(load_hub, ("hub_customers", "hub_users", "hub_products")))
+    for link, glob, most in (("link_customers_users", None, None), ("link_salesorders_products", file_glob, max_files_per_trigger)):
+        before = store.versions(waiting_table(link))
+        _stream(spark, base_dir, LINK_SOURCES[link], waiting_link_writer(store, link), store, link, glob, most, recursive)
+        if before and before == store.versions(waiting_table(link)):
+            link_arrivals(store, link, None, f"retry{uuid.uuid4().hex}")  # no new rows, but perhaps new parents
+    loaded = store.read("link_salesorders_products")
+    if loaded is None:
+        sources = {n: spark.createDataFrame([], declared_schema(n)) for n in ("customers", "users", "products", "sales_orders", "sales_order_lines")}
+        hubs = {h: hub_batch(h, sources[HUBS[h].source], DEFAULT_LOAD_TS) for h in ("hub_customers", "hub_users", "hub_products")}
+        orders = link_batch("link_customers_users", sources, hubs, DEFAULT_LOAD_TS, DEFAULT_AS_OF)
+        return link_batch("link_salesorders_products", sources, hubs, DEFAULT_LOAD_TS, DEFAULT_AS_OF, orders)
+    return loaded
 
 
 def sat_contacts_stream(
