@@ -43,6 +43,11 @@ def same_as_people(spark: SparkSession, base_dir: str, load_ts=DEFAULT_LOAD_TS,
     return store.read("link_same_as_people")
 
 
+def employee_month_snapshot(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Each employee's job, department, pay and rating at the last twelve month ends."""
+    return plan.employee_month_snapshot(*(read(spark, base_dir, n) for n in ("employees", "job_histories", "payrolls", "performance_reviews")), as_of)
+
+
 ACCOUNT_OVERVIEW_SQL = """
 WITH a AS (
   SELECT trim(accountid, ' ') AS accountid, trim(accountname, ' ') AS accountname,
@@ -177,3 +182,49 @@ SELECT split_part(a, chr(1), 1) AS record_source, split_part(a, chr(1), 2) AS bu
        md5(split_part(b, chr(1), 2)) AS master_hash_key, TIMESTAMP '2026-07-01 00:00:00' AS load_date
 FROM m WHERE a <> b
 """
+
+EMPLOYEE_MONTH_SNAPSHOT_SQL = """
+WITH m AS (
+  SELECT CAST(DATE '2026-07-01' - to_months(CAST(i AS INTEGER)) AS DATE) - 1 AS month_end FROM range(12) r(i)
+), e AS (
+  SELECT trim(employeeid, ' ') AS e, hiredate, row_number() OVER (
+    PARTITION BY trim(employeeid, ' ')
+    ORDER BY nullif(trim(firstname, ' '), '') NULLS FIRST, nullif(trim(lastname, ' '), '') NULLS FIRST, dateofbirth NULLS FIRST,
+             nullif(trim(gender, ' '), '') NULLS FIRST, hiredate NULLS FIRST) AS rn
+  FROM employees WHERE trim(employeeid, ' ') <> ''
+), j AS (
+  SELECT trim(jobhistoryid, ' ') AS id, trim(employeeid, ' ') AS e, nullif(trim(jobid, ' '), '') AS job, startdate, enddate,
+         nullif(trim(departmentid, ' '), '') AS d, row_number() OVER (
+    PARTITION BY trim(jobhistoryid, ' ')
+    ORDER BY nullif(trim(employeeid, ' '), '') NULLS FIRST, nullif(trim(jobid, ' '), '') NULLS FIRST, startdate NULLS FIRST,
+             enddate NULLS FIRST, nullif(trim(departmentid, ' '), '') NULLS FIRST) AS rn
+  FROM job_histories WHERE trim(jobhistoryid, ' ') <> ''
+), p AS (
+  SELECT trim(payrollid, ' ') AS id, trim(employeeid, ' ') AS e, payperiodend AS day, grosspay, row_number() OVER (
+    PARTITION BY trim(payrollid, ' ')
+    ORDER BY nullif(trim(employeeid, ' '), '') NULLS FIRST, payperiodstart NULLS FIRST, payperiodend NULLS FIRST, grosspay NULLS FIRST) AS rn
+  FROM payrolls WHERE trim(payrollid, ' ') <> ''
+), r AS (
+  SELECT trim(reviewid, ' ') AS id, trim(employeeid, ' ') AS e, reviewperiodend AS day, overallrating, row_number() OVER (
+    PARTITION BY trim(reviewid, ' ')
+    ORDER BY nullif(trim(employeeid, ' '), '') NULLS FIRST, reviewperiodstart NULLS FIRST, reviewperiodend NULLS FIRST,
+             nullif(trim(reviewerid, ' '), '') NULLS FIRST, overallrating NULLS FIRST) AS rn
+  FROM performance_reviews WHERE trim(reviewid, ' ') <> ''
+), em AS (
+  SELECT e, month_end FROM e, m WHERE rn = 1 AND hiredate <= month_end
+), jm AS (
+  SELECT em.e, month_end, job, d, row_number() OVER (PARTITION BY em.e, month_end ORDER BY startdate DESC, id DESC) AS choice
+  FROM em JOIN j ON j.e = em.e AND j.rn = 1 AND startdate <= month_end AND (enddate IS NULL OR month_end <= enddate)
+), pm AS (
+  SELECT em.e, month_end, grosspay, row_number() OVER (PARTITION BY em.e, month_end ORDER BY day DESC, id DESC) AS choice
+  FROM em JOIN p ON p.e = em.e AND p.rn = 1 AND grosspay > 0 AND day <= month_end
+), rm AS (
+  SELECT em.e, month_end, overallrating, row_number() OVER (PARTITION BY em.e, month_end ORDER BY day DESC, id DESC) AS choice
+  FROM em JOIN r ON r.e = em.e AND r.rn = 1 AND overallrating IS NOT NULL AND day <= month_end
+)
+SELECT em.e AS employeeid, em.month_end, job AS jobid, d AS departmentid, grosspay, CAST(overallrating AS BIGINT) AS rating
+FROM em
+LEFT JOIN jm ON jm.e = em.e AND jm.month_end = em.month_end AND jm.choice = 1
+LEFT JOIN pm ON pm.e = em.e AND pm.month_end = em.month_end AND pm.choice = 1
+LEFT JOIN rm ON rm.e = em.e AND rm.month_end = em.month_end AND rm.choice = 1
+"""

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultsmith.functions.keys import hash_key
@@ -142,3 +142,38 @@ def same_as_people(sources: dict[str, DataFrame], load_ts: _dt.datetime | str) -
     return found.select(
         "record_source", "business_key", hash_key("business_key").alias("hash_key"), "master_source", "master_business_key",
         hash_key("master_business_key").alias("master_hash_key"), timestamp_literal(load_ts).alias("load_date"))
+
+
+def blank_as_null(raw: DataFrame) -> DataFrame:
+    """The rows with their text trimmed, and null where nothing is left."""
+    return raw.select(*(F.nullif(trim_spaces(c), F.lit("")).alias(c) if kind == "string" else F.col(c) for c, kind in raw.dtypes))
+
+
+def employee_month_snapshot(employees: DataFrame, job_histories: DataFrame, payrolls: DataFrame, reviews: DataFrame, as_of: _dt.date | str) -> DataFrame:
+    """Each employee at the last twelve month ends before a day: job, department, latest pay and rating.
+
+    Of entries with the same date the one with the greatest id counts. Payslips
+    and reviews are reduced to one per month before they are carried forward.
+    """
+    first = F.trunc(F.lit(str(as_of)).cast("date"), "month")
+    month_ends = F.array(*(F.date_sub(F.add_months(first, -i), 1) for i in range(12)))
+
+    jobs = least_rows("job_histories", blank_as_null(job_histories), "employeeid", "jobid", "departmentid", "startdate", "enddate")
+    in_force = F.filter(month_ends, lambda m: (F.col("startdate") <= m) & (F.col("enddate").isNull() | (m <= F.col("enddate"))))
+    jobs = jobs.select("employeeid", F.explode(in_force).alias("month_end"), F.struct("startdate", "jobhistoryid", "jobid", "departmentid").alias("job"))
+    slips = least_rows("payrolls", blank_as_null(payrolls), "employeeid", "payperiodend", "grosspay").where("grosspay > 0")
+    rated = least_rows("performance_reviews", blank_as_null(reviews), "employeeid", "reviewperiodend", "overallrating").where("overallrating is not null")
+
+    def known_from(day: str):
+        return F.array_min(F.filter(month_ends, lambda m: F.col(day) <= m)).alias("month_end")
+
+    slips = slips.select("employeeid", known_from("payperiodend"), F.struct("payperiodend", "payrollid", "grosspay").alias("pay"))
+    rated = rated.select("employeeid", known_from("reviewperiodend"), F.struct("reviewperiodend", "reviewid", "overallrating").alias("review"))
+    people = least_rows("employees", blank_as_null(employees), "hiredate").select("employeeid", F.explode(month_ends).alias("month_end"), "hiredate")
+
+    entries = people.unionByName(jobs, True).unionByName(slips, True).unionByName(rated, True).where("employeeid is not null and month_end is not null")
+    months = entries.groupBy("employeeid", "month_end").agg(*(F.max(c).alias(c) for c in ("hiredate", "job", "pay", "review")))
+    so_far = Window.partitionBy("employeeid").orderBy("month_end")  # twelve rows each
+    months = months.select("employeeid", "month_end", "hiredate", "job", F.max("pay").over(so_far).alias("pay"), F.max("review").over(so_far).alias("review"))
+    return months.where("hiredate <= month_end").select(
+        "employeeid", "month_end", "job.jobid", "job.departmentid", F.col("pay.grosspay").cast("decimal(18,2)").alias("grosspay"), F.col("review.overallrating").cast("bigint").alias("rating"))
