@@ -1,14 +1,18 @@
 """Scores texts with a log-bilinear neural language model.
 
-Every common word has vectors of its own. The two words before a word, each
-turned by a matrix for its place, make a hidden vector. The words are the leaves
-of a binary tree, and at each branch the hidden vector tells how likely either
-side is. So every context gives normalised probabilities over all words at the
-cost of one path. The tree starts with the words' frequencies as its odds.
+Every common word has two vectors, one as context and one as the word that
+comes next. The two words before a word, each turned by a matrix for its place,
+make a hidden vector, and its product with a word's vector tells how much likelier
+than usual the word is there. Training is noise-contrastive: each step tells the
+words of the texts from noise words, drawn by frequency and shared by the step.
+
+To normalise, words with like vectors are put into nested classes, three deep.
+A class has the mean vector of its words, so three batched products (class, class
+within it, word) give probabilities that add up to one over all words.
 
 Each task learns from all contexts in its part of the training texts, and the
 vectors of all tasks are averaged by how often a task has met them. Rare words
-share a leaf with those of a like ending; a word's share of that leaf comes from
+share vectors with those of a like ending; a word's share of these comes from
 exact counts over the training corpus.
 
 The common words, a bounded number, go to every task. Counts of all others are
@@ -34,7 +38,9 @@ ENDINGS = 64
 COMMON_WORDS = 250_000  # at most, that every task knows
 WIDTH = 24
 TOKENS_AT_ONCE = 4096
+NOISE = 64  # noise words of a training step
 RATE = 0.1
+LEVELS = 3  # of nested classes, the words included
 END = 0  # stands for the end of a text among the word hashes
 
 COUNTS = "word long, ending int, trained long, seen long"
@@ -88,87 +94,59 @@ def _common(counts: DataFrame) -> tuple[pa.Table, DataFrame]:
     return counts.where(common).toArrow(), counts.where(~common)
 
 
-class WordTree:
-    """What every task knows about words: the common ones, their training counts, and the tree.
+class Vocabulary:
+    """What every task knows about words: the common ones with their training counts.
 
-    Leaves are numbered from left to right, and a branch by the first leaf on
-    its right side. Words of a like ending lie side by side, and with them the
-    leaf that the rare words of that ending share.
+    Words are numbered by frequency, so that what is used most lies close together
+    in memory. The rare words of an ending share a number after these.
     """
 
     def __init__(self, common: pa.Table, rare: np.ndarray):
-        words, endings, trained = (common[name].to_numpy() for name in ("word", "ending", "trained"))
-        mass = np.concatenate([trained, rare]) + 0.5
-        order = np.lexsort((np.concatenate([words, np.arange(ENDINGS)]), -mass, np.concatenate([endings, np.arange(ENDINGS)])))
-        leaves = np.empty(len(order), np.int64)
-        leaves[order] = np.arange(len(order))
-        self.rare_leaves = leaves[len(words) :]
-        by_hash = np.argsort(words)
-        self.words, self.trained, self.leaves = words[by_hash], trained[by_hash], leaves[: len(words)][by_hash]
-        end = np.searchsorted(self.words, END)
-        self.end_leaf, self.end_count = int(self.leaves[end]), int(self.trained[end])
-        self._grow(np.concatenate([[0], np.cumsum(mass[order])]))
-
-    def _grow(self, total: np.ndarray) -> None:
-        """Halves the words by frequency, then each half, down to single leaves."""
-        self.size = len(total) - 1
-        self.below = np.zeros((2, self.size), np.int32)  # the next branch on the left and right, 0 for a leaf
-        self.odds = np.zeros(self.size, np.float32)
-        first, last, above, side = np.array([0]), np.array([self.size]), np.array([0]), np.array([0])
-        while len(first):
-            half = (total[first] + total[last]) / 2
-            at = np.searchsorted(total, half)
-            at = np.clip(at - (half - total[at - 1] < total[at] - half), first + 1, last - 1)
-            self.below[side, above] = at  # the root is what lies below 0
-            self.odds[at] = np.log((total[last] - total[at]) / (total[at] - total[first]))
-            first, last, above, side = np.concatenate([first, at]), np.concatenate([at, last]), np.tile(at, 2), np.repeat([0, 1], len(at))
-            more = last - first > 1
-            first, last, above, side = first[more], last[more], above[more], side[more]
-
-    def branches(self, leaves: np.ndarray):
-        """For each step down to the leaves: which of them take it, at which branch, and if to the right."""
-        which, at = np.arange(len(leaves)), np.full(len(leaves), self.below[0, 0])
-        while len(which):
-            right = leaves[which] >= at
-            yield which, at, right
-            at = self.below[right.astype(np.int8), at]
-            which, at = which[at > 0], at[at > 0]
+        words, trained = common["word"].to_numpy(), common["trained"].to_numpy()
+        order = np.lexsort((words, -trained))
+        self.trained, self.numbers = trained[order], np.argsort(words[order])
+        self.words = words[order][self.numbers]
+        self.mass = np.concatenate([self.trained, rare]) + 0.5
+        self.size = len(self.mass)
+        self.end = int(self.numbers[np.searchsorted(self.words, END)])
+        self.end_count = int(self.trained[self.end])
 
     def describe(self, words: list[bytes]) -> np.ndarray:
-        """For each word its hash, leaf, training count (-1: not a common word) and ending."""
+        """For each word its hash, number, training count (-1: not a common word) and ending."""
         hashed = _hashes(words)
-        out = np.column_stack([hashed[:, 0], self.rare_leaves[hashed[:, 1]], np.full(len(words), -1), hashed[:, 1]])
+        out = np.column_stack([hashed[:, 0], len(self.words) + hashed[:, 1], np.full(len(words), -1), hashed[:, 1]])
         at = np.minimum(np.searchsorted(self.words, hashed[:, 0]), len(self.words) - 1)
         known = self.words[at] == hashed[:, 0]
-        out[known, 1], out[known, 2] = self.leaves[at[known]], self.trained[at[known]]
+        out[known, 1] = self.numbers[at[known]]
+        out[known, 2] = self.trained[out[known, 1]]
         return out
 
-    def contexts(self, leaves: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Rows (leaf two back, leaf before, leaf) with each text's end, and the text of each."""
+    def contexts(self, numbers: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rows (word two back, word before, word) with each text's end, and the text of each."""
         sizes = counts + 1
         ends = np.cumsum(sizes) - 1
-        out = np.full((int(sizes.sum()), 3), self.end_leaf)
+        out = np.full((int(sizes.sum()), 3), self.end)
         inside = np.ones(len(out), bool)
         inside[ends] = False
-        out[inside, 2] = leaves
+        out[inside, 2] = numbers
         out[1:, 1], out[2:, 0] = out[:-1, 2], out[:-2, 2]
-        out[ends + 1 - sizes, 0] = self.end_leaf  # a text's first word follows nothing
+        out[ends + 1 - sizes, 0] = self.end  # a text's first word follows nothing
         return out, np.repeat(np.arange(len(counts)), sizes)
 
 
 class LogBilinear:
-    """The vectors of a word tree, in one table.
+    """The vectors of a vocabulary, in one table.
 
-    It has a row for each leaf as context, one for each branch, and the two
-    matrices of the places. The last number of a branch is its odds.
+    It has a row for each word as context, one for each as the next word, and
+    the two matrices of the places. A hidden vector ends with 1, so the last
+    number of a next word's row is its own weight.
     """
 
-    def __init__(self, tree: WordTree):
-        draw = np.random.default_rng(0)
-        self.tree, self.places = tree, 2 * tree.size
+    def __init__(self, vocabulary: Vocabulary):
+        size = vocabulary.size
+        self.vocabulary, self.places = vocabulary, 2 * size
         self.rows = np.zeros((self.places + 2 * WIDTH, WIDTH), np.float32)
-        self.rows[: tree.size] = draw.standard_normal((tree.size, WIDTH)) * 0.3
-        self.rows[tree.size : self.places, -1] = tree.odds
+        self.rows[:size] = np.random.default_rng(0).standard_normal((size, WIDTH)) * 0.3
         self.rows[self.places :] = np.tile(np.eye(WIDTH), (2, 1))
 
     def hidden(self, contexts: np.ndarray) -> np.ndarray:
@@ -176,25 +154,15 @@ class LogBilinear:
         out[:, -1] = 1
         return out
 
-    def log_probabilities(self, contexts: np.ndarray) -> np.ndarray:
-        """log10 probability of each context's last leaf after the two before it."""
-        out = np.zeros(len(contexts))
-        for start in range(0, len(contexts), TOKENS_AT_ONCE):
-            part = contexts[start : start + TOKENS_AT_ONCE]
-            part_out, hidden = out[start : start + TOKENS_AT_ONCE], self.hidden(part)
-            for which, at, right in self.tree.branches(part[:, 2]):
-                score = np.einsum("ij,ij->i", hidden[which], self.rows[self.tree.size + at])
-                part_out[which] -= np.logaddexp(0, np.where(right, -score, score))
-        return out / np.log(10)
-
 
 class Learner:
     """Trains a copy of a model, with steps that shrink as a row's slopes add up."""
 
     def __init__(self, model: LogBilinear):
-        self.model, self.tree = copy(model), model.tree
+        self.model, self.size = copy(model), model.vocabulary.size
         self.rows = self.model.rows = model.rows.copy()
         self.squares, self.met = np.ones_like(self.rows), np.zeros(len(self.rows), np.int64)
+        self.draw, self.up_to = np.random.default_rng(1), np.cumsum(model.vocabulary.mass)
 
     def _step(self, rows: np.ndarray, slopes: np.ndarray) -> None:
         """``rows`` is sorted; slopes of the same row are added."""
@@ -206,14 +174,21 @@ class Learner:
         self.rows[own] -= RATE * slopes / np.sqrt(squares)
 
     def learn(self, contexts: np.ndarray) -> None:
-        contexts = contexts[np.argsort(contexts[:, 2])]  # each step down then meets its branches in order
+        """One step: words of the texts against noise words, whose frequency cancels out of both odds."""
+        contexts = contexts[np.argsort(contexts[:, 2])]
         hidden = self.model.hidden(contexts)
-        back = np.zeros_like(hidden)
-        for which, at, right in self.tree.branches(contexts[:, 2]):
-            own, branch = hidden[which], self.rows[self.tree.size + at]
-            slope = (1 / (1 + np.exp(-np.einsum("ij,ij->i", own, branch))) - right).astype(np.float32)[:, None]
-            back[which] += slope * branch
-            self._step(self.tree.size + at, slope * own)
+        noise = np.searchsorted(self.up_to, np.sort(self.draw.random(NOISE)) * self.up_to[-1], side="right")
+        words, noise = self.size + contexts[:, 2], self.size + np.minimum(noise, self.size - 1)
+        true, false = self.rows[words], self.rows[noise]
+        missed = (-1 / (1 + np.exp(np.einsum("ij,ij->i", hidden, true)) / NOISE))[:, None]
+        taken = hidden @ -false.T
+        np.exp(taken, out=taken)
+        taken *= NOISE
+        taken += 1
+        np.reciprocal(taken, out=taken)
+        back = missed * true + taken @ false
+        self._step(words, missed * hidden)
+        self._step(noise, taken.T @ hidden)
         back[:, -1] = 0
         words = contexts[:, :2].ravel()
         before = self.rows[words].reshape(-1, 2 * WIDTH)
@@ -223,15 +198,75 @@ class Learner:
         self._step(np.arange(self.model.places, len(self.rows)), before.T @ back)
 
 
-def train(docs: DataFrame, tree: WordTree) -> LogBilinear:
+class NestedClasses:
+    """Normalised probabilities of a trained model's words."""
+
+    def __init__(self, model: LogBilinear):
+        size, mass = model.vocabulary.size, model.vocabulary.mass
+        self.before = [model.rows[:size] @ model.rows[at : at + WIDTH] for at in (model.places, model.places + WIDTH)]
+        vectors = model.rows[size : model.places]
+        self.bits = next(bits for bits in range(1, 64) if 1 << LEVELS * bits >= size)  # a class has 2 ** bits members
+        order = self._by_likeness(vectors, mass)
+        self.leaves = np.empty(size, np.int64)
+        self.leaves[order] = np.arange(size)
+        weights = np.zeros(1 << LEVELS * self.bits)
+        weights[:size] = mass[order]
+        sums = np.zeros((len(weights), WIDTH))
+        sums[:size] = vectors[order] * mass[order, None]
+        self.members = []  # from the outermost classes to the words, a vector for each, with its log frequency
+        for _ in range(LEVELS):
+            level = sums / np.maximum(weights, 0.5)[:, None]
+            level[:, -1] += np.where(weights > 0, np.log(np.maximum(weights, 0.5) / mass.sum()), -1e4)  # some places hold no word
+            self.members.insert(0, level.astype(np.float32))
+            sums, weights = sums.reshape(-1, 1 << self.bits, WIDTH).sum(axis=1), weights.reshape(-1, 1 << self.bits).sum(axis=1)
+
+    def _by_likeness(self, vectors: np.ndarray, mass: np.ndarray) -> np.ndarray:
+        """The words in an order that halves them, and each half again, where their vectors differ most."""
+        order = np.arange(len(mass))
+        for shift in range(LEVELS * self.bits, 0, -1):
+            block = np.arange(len(mass)) >> shift
+            first = np.flatnonzero(np.diff(block, prepend=-1))
+            own, weight = vectors[order].astype(np.float64), mass[order, None]
+            total = np.add.reduceat(weight, first)
+            spread = np.add.reduceat(own**2 * weight, first) / total - (np.add.reduceat(own * weight, first) / total) ** 2
+            order = order[np.lexsort((own[np.arange(len(own)), spread.argmax(axis=1)[block]], block))]
+        return order
+
+    def log_probabilities(self, contexts: np.ndarray) -> np.ndarray:
+        """log10 probability of each context's last word after the two before it."""
+        leaves = self.leaves[contexts[:, 2]]
+        order = np.argsort(leaves)
+        leaves, contexts = leaves[order], contexts[order]
+        hidden = self.before[0][contexts[:, 0]] + self.before[1][contexts[:, 1]]
+        hidden[:, -1] = 1
+        found, ones = np.zeros(len(leaves)), np.ones(1 << self.bits, np.float32)
+        for level, members in enumerate(self.members):
+            at = leaves >> self.bits * (LEVELS - 1 - level)
+            above = at >> self.bits
+            starts = np.union1d(np.flatnonzero(np.diff(above, prepend=-1)), np.arange(0, len(at), TOKENS_AT_ONCE))
+            for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(at)], strict=True):
+                first = int(above[start]) << self.bits
+                scores = hidden[start:end] @ members[first : first + (1 << self.bits)].T
+                own = scores[np.arange(end - start), at[start:end] - first]
+                with np.errstate(over="ignore", divide="ignore"):
+                    total = np.log(np.exp(scores) @ ones)
+                if not np.isfinite(total).all():  # too large or small for single precision
+                    total = np.logaddexp.reduce(scores.astype(np.float64), axis=1)
+                found[start:end] += own - total
+        out = np.empty(len(found))
+        out[order] = found / np.log(10)
+        return out
+
+
+def train(docs: DataFrame, vocabulary: Vocabulary) -> LogBilinear:
     """A model that has learned from every context in ``docs``."""
-    model = LogBilinear(tree)
+    model = LogBilinear(vocabulary)
 
     def learn(batches):
-        words, learner = WordRows(tree.describe), Learner(model)
+        words, learner = WordRows(vocabulary.describe), Learner(model)
         for batch in slices(batches):
             numbers, counts = words.of_texts(batch.column(1).to_pylist())
-            contexts = tree.contexts(words.rows[numbers, 1], counts)[0]
+            contexts = vocabulary.contexts(words.rows[numbers, 1], counts)[0]
             for at in range(0, len(contexts), TOKENS_AT_ONCE):
                 learner.learn(contexts[at : at + TOKENS_AT_ONCE])
         met = np.flatnonzero(learner.met)
@@ -245,7 +280,7 @@ def train(docs: DataFrame, tree: WordTree) -> LogBilinear:
     learned = docs.mapInArrow(learn, "place int, met long, unit float, steps array<smallint>").repartition("place")
     weight = F.col("met") * F.col("unit").cast("double")
     mean = [(F.sum(F.get("steps", F.lit(i)) * weight) / F.sum("met")).cast("float").alias(f"v{i}") for i in range(WIDTH)]
-    found = stored(learned.groupBy("place").agg(*mean), "word-vectors").toArrow()  # at most two rows for each leaf
+    found = stored(learned.groupBy("place").agg(*mean), "word-vectors").toArrow()  # at most two rows for each word
     model.rows[found["place"].to_numpy()] = np.column_stack([found[f"v{i}"].to_numpy() for i in range(WIDTH)])
     return model
 
@@ -255,7 +290,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
     Returns doc_id, held_out, n_tokens, n_known, train_tokens, base_score (each
     word by its smoothed frequency alone) and score, both log10 of the text's
-    probability. An empty text has one token, its end. ``docs`` is read three times.
+    probability. An empty text has one token, its end. Every row is scored, with a
+    repeated or null doc_id too. ``docs`` is read three times.
     """
     counts = stored(count_words(docs), "word-counts")
     if counts.isEmpty():
@@ -266,30 +302,30 @@ def score_texts(docs: DataFrame) -> DataFrame:
     for row in others.groupBy("ending").agg(F.sum("trained").alias("n"), F.count_if(F.col("trained") > 0).alias("kinds")).collect():
         shared[row.ending] = row.n, row.kinds
     whole = np.log10(shared[:, 0] + 0.5 * (shared[:, 1] + 1))  # what a rare word's count is divided by
-    tree = WordTree(common, shared[:, 0])
-    model = train(docs.where("not held_out"), tree)
+    vocabulary = Vocabulary(common, shared[:, 0])
+    classes = NestedClasses(train(docs.where("not held_out"), vocabulary))
 
     def score(batches):
-        words = WordRows(tree.describe)
+        words = WordRows(vocabulary.describe)
         for batch in slices(batches):
             numbers, counts = words.of_texts(batch.column(1).to_pylist())
-            word, leaf, trained, ending = words.rows[numbers].T
-            contexts, of_text = tree.contexts(leaf, counts)
+            word, number, trained, ending = words.rows[numbers].T
+            contexts, of_text = vocabulary.contexts(number, counts)
             common = trained >= 0
             sums = sums_by_text(np.column_stack([trained > 0, np.log10(np.maximum(trained, 0) + 0.5) * common, whole[ending] * ~common]), counts)
             rare = np.concatenate([[0], np.cumsum(~common)])[np.concatenate([[0], np.cumsum(counts)])]
-            by_leaf = np.bincount(of_text, model.log_probabilities(contexts), len(counts))
+            by_number = np.bincount(of_text, classes.log_probabilities(contexts), len(counts))
             yield pa.record_batch(
-                [batch.column(0), batch.column(2), pa.array(counts + 1), pa.array(sums[:, 0].astype(np.int64) + (tree.end_count > 0)),
-                 pa.array(sums[:, 1] + np.log10(tree.end_count + 0.5)), pa.array(by_leaf - sums[:, 2]), pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(word[~common]))],
+                [batch.column(0), batch.column(2), pa.array(counts + 1), pa.array(sums[:, 0].astype(np.int64) + (vocabulary.end_count > 0)),
+                 pa.array(sums[:, 1] + np.log10(vocabulary.end_count + 0.5)), pa.array(by_number - sums[:, 2]), pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(word[~common]))],
                 ["doc_id", "held_out", "n_tokens", "n_known", "base", "score", "rare"])
 
-    scored = stored(docs.mapInArrow(score, "doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double, rare array<long>"), "scored-texts")
-    rare = scored.select("doc_id", F.explode("rare").alias("word")).join(counts.select("word", "trained"), "word")
-    rare = rare.groupBy("doc_id").agg(F.count_if(F.col("trained") > 0).alias("more"), F.sum(F.log10(F.col("trained") + 0.5)).alias("logs"))
+    scored = stored(docs.mapInArrow(score, "doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double, rare array<long>").withColumn("row", F.monotonically_increasing_id()), "scored-texts")
+    rare = scored.select("row", F.explode("rare").alias("word")).join(counts.select("word", "trained"), "word")
+    rare = rare.groupBy("row").agg(F.count_if(F.col("trained") > 0).alias("more"), F.sum(F.log10(F.col("trained") + 0.5)).alias("logs"))
     more, logs = F.coalesce("more", F.lit(0)), F.coalesce("logs", F.lit(0.0))
     each = float(np.log10(tokens + 0.5 * (kinds + 1)))
-    return scored.drop("rare").join(rare, "doc_id", "left").select(
+    return scored.drop("rare").join(rare, "row", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("n_known") + more).alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("base") + logs - F.col("n_tokens") * each).alias("base_score"), (F.col("score") + logs).alias("score"))
 
