@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vaultsmith.jobs.common import DEFAULT_AS_OF, DEFAULT_LOAD_TS, read, read_many
 from vaultsmith.operators.audit import run_id
 from vaultsmith.plans import business as plan
-from vaultsmith.plans.vault import UPSERT, merge_into
+from vaultsmith.plans.vault import HISTORY, UPSERT, merge_into
 from vaultsmith.session import fresh_folder
 from vaultsmith.sources.store import TableStore
 
@@ -48,6 +48,17 @@ def employee_month_snapshot(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS
     return plan.employee_month_snapshot(*(read(spark, base_dir, n) for n in ("employees", "job_histories", "payrolls", "performance_reviews")), as_of)
 
 
+def record_contact_accounts(store: TableStore, contacts: DataFrame, accounts: DataFrame, load_ts) -> DataFrame:
+    """Adds one load to the history of the contacts' accounts, and returns it.
+
+    There is one row for each time that a contact belonged to an account. The
+    stored table ``contact_accounts`` also holds the times without one. Contacts
+    that the load lacks stay as they were, and repeating a load changes nothing.
+    """
+    merge_into(store, "contact_accounts", plan.contact_accounts(contacts, accounts, load_ts), run_id(load_ts), HISTORY, "contactid")
+    return store.read("contact_accounts").where("accountid is not null")
+
+
 ACCOUNT_OVERVIEW_SQL = """
 WITH a AS (
   SELECT trim(accountid, ' ') AS accountid, trim(accountname, ' ') AS accountname,

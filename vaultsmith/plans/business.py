@@ -16,6 +16,7 @@ from vaultsmith.functions.text import trim_spaces
 from vaultsmith.operators.audit import timestamp_literal
 from vaultsmith.operators.groups import connected_components
 from vaultsmith.plans.hubs import HUBS, hub_batch
+from vaultsmith.plans.links import link_batch
 from vaultsmith.plans.staging import passing_contacts, staged, stg_accounts
 from vaultsmith.sources.catalog import source
 from vaultsmith.sources.scratch import stored
@@ -177,3 +178,16 @@ def employee_month_snapshot(employees: DataFrame, job_histories: DataFrame, payr
     months = months.select("employeeid", "month_end", "hiredate", "job", F.max("pay").over(so_far).alias("pay"), F.max("review").over(so_far).alias("review"))
     return months.where("hiredate <= month_end").select(
         "employeeid", "month_end", "job.jobid", "job.departmentid", F.col("pay.grosspay").cast("decimal(18,2)").alias("grosspay"), F.col("review.overallrating").cast("bigint").alias("rating"))
+
+
+def contact_accounts(contacts: DataFrame, accounts: DataFrame, load_ts: _dt.datetime | str) -> DataFrame:
+    """The account of each delivered contact, null without one, for the history of accounts.
+
+    It is the first by id of those that the contact is linked to.
+    """
+    hubs = {"hub_contacts": hub_batch("hub_contacts", contacts, load_ts), "hub_accounts": hub_batch("hub_accounts", accounts, load_ts)}
+    linked = link_batch("link_contacts_accounts", {"contacts": contacts}, hubs, load_ts, str(load_ts)[:10])
+    account = hubs["hub_accounts"].selectExpr("hash_key as account_hashkey", "business_key as accountid")
+    first = linked.join(account, "account_hashkey").groupBy("contact_hashkey").agg(F.min("accountid").alias("accountid"))
+    delivered = staged(contacts, "contacts").select("contactid").distinct().withColumn("contact_hashkey", hash_key(F.col("contactid")))
+    return delivered.join(first, "contact_hashkey", "left").select("contactid", "accountid", timestamp_literal(load_ts).alias("load_date"))
