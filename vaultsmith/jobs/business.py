@@ -48,6 +48,16 @@ def employee_month_snapshot(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS
     return plan.employee_month_snapshot(*(read(spark, base_dir, n) for n in ("employees", "job_histories", "payrolls", "performance_reviews")), as_of)
 
 
+def absence_days_by_department(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly days of approved leave of each department."""
+    return plan.absence_days_by_department(*(read(spark, base_dir, n) for n in ("time_off_requests", "job_histories")))
+
+
+def purchase_orders_entered_twice(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Purchase orders that repeat another of the same supplier and amount within a week."""
+    return plan.purchase_orders_entered_twice(*(read(spark, base_dir, n) for n in ("purchase_orders", "suppliers")))
+
+
 def record_contact_accounts(store: TableStore, contacts: DataFrame, accounts: DataFrame, load_ts) -> DataFrame:
     """Adds one load to the history of the contacts' accounts, and returns it.
 

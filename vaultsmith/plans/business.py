@@ -37,6 +37,11 @@ def least_rows(name: str, raw: DataFrame, *columns: str) -> DataFrame:
     return least.select(key, *(F.col("least")[c].alias(c) for c in columns))
 
 
+def blanks_as_nulls(raw: DataFrame) -> DataFrame:
+    """``raw`` with every text trimmed, and null where nothing is left."""
+    return raw.select(*(F.nullif(trim_spaces(name), F.lit("")).alias(name) if kind == "string" else name for name, kind in raw.dtypes))
+
+
 def account_overview(accounts: DataFrame, contacts: DataFrame, tasks: DataFrame, as_of: _dt.date | str) -> DataFrame:
     """Per valid account its contacts, open tasks and the next day one is due.
 
@@ -191,3 +196,41 @@ def contact_accounts(contacts: DataFrame, accounts: DataFrame, load_ts: _dt.date
     first = linked.join(account, "account_hashkey").groupBy("contact_hashkey").agg(F.min("accountid").alias("accountid"))
     delivered = staged(contacts, "contacts").select("contactid").distinct().withColumn("contact_hashkey", hash_key(F.col("contactid")))
     return delivered.join(first, "contact_hashkey", "left").select("contactid", "accountid", timestamp_literal(load_ts).alias("load_date"))
+
+
+def absence_days_by_department(requests: DataFrame, job_histories: DataFrame) -> DataFrame:
+    """Days of approved leave per department and month, and how many employees took them.
+
+    An employee's day counts once, however many requests cover it, for the
+    department of the latest job then in force; without one that is null.
+    """
+    approved = least_rows("time_off_requests", blanks_as_nulls(requests), "employeeid", "startdate", "enddate", "status")
+    approved = approved.where("status = 'Approved' and employeeid is not null and startdate < enddate")
+    days = approved.select("employeeid", F.explode(F.sequence("startdate", "enddate")).alias("day")).distinct()
+    jobs = least_rows("job_histories", blanks_as_nulls(job_histories), "employeeid", "startdate", "enddate", "departmentid")
+    jobs = jobs.where("departmentid is not null and startdate is not null")
+    in_force = (days.employeeid == jobs.employeeid) & (jobs.startdate <= days.day) & (jobs.enddate.isNull() | (days.day <= jobs.enddate))
+    placed = days.join(jobs, in_force, "left").groupBy(days.employeeid, days.day).agg(F.max(F.struct(jobs.startdate, jobs.jobhistoryid, jobs.departmentid)).alias("job"))
+    return placed.groupBy(F.col("job.departmentid").alias("departmentid"), F.trunc("day", "month").alias("month")).agg(
+        F.count("*").alias("absence_days"), F.count_distinct("employeeid").alias("employees"))
+
+
+def purchase_orders_entered_twice(orders: DataFrame, suppliers: DataFrame, within: int = 7) -> DataFrame:
+    """Orders that follow another of the same supplier and amount by at most ``within`` days.
+
+    Orders are compared within spans of so many days, each with the last order
+    of the span before. So a supplier who always bills the same amount is spread
+    over many tasks.
+    """
+    orders = least_rows("purchase_orders", blanks_as_nulls(orders), "orderdate", "supplierid", "totalamount", "status")
+    orders = orders.where("supplierid is not null and orderdate is not null and totalamount > 0 and not status <=> 'Cancelled'")
+    alike = ["supplierid", "totalamount", "span"]
+    span = F.floor(F.unix_date("orderdate") / within).alias("span")
+    own = orders.select("supplierid", "totalamount", span, F.struct("orderdate", "purchaseorderid").alias("entry"), F.lit(True).alias("own"))
+    last = own.groupBy(alike).agg(F.max("entry").alias("entry")).select("supplierid", "totalamount", F.col("span") + 1, "entry", F.lit(False))
+    before = F.lag("entry").over(Window.partitionBy(alike).orderBy("entry"))
+    apart = F.date_diff("entry.orderdate", "before.orderdate")
+    twice = own.union(last).withColumn("before", before).where(F.col("own") & (apart <= within))
+    names = least_rows("suppliers", blanks_as_nulls(suppliers), "suppliername")
+    return twice.join(names, "supplierid", "left").select(
+        "entry.purchaseorderid", F.col("before.purchaseorderid").alias("earlier_purchaseorderid"), "supplierid", "suppliername", "entry.orderdate", "totalamount", apart.alias("days_apart"))

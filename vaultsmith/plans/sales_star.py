@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultsmith.functions.keys import hash_key
-from vaultsmith.functions.text import trim_spaces
-from vaultsmith.plans.business import least_rows
+from vaultsmith.plans.business import blanks_as_nulls, least_rows
 
 #: Stands for what a line or its order doesn't name, or names but no dimension holds.
 UNKNOWN = "unknown"
@@ -20,10 +19,6 @@ def dimension(satellite: DataFrame, id_column: str, key: str) -> DataFrame:
     return rows.unionByName(unknown, allowMissingColumns=True)
 
 
-def _blanks_as_nulls(raw: DataFrame) -> DataFrame:
-    return raw.select(*(F.nullif(trim_spaces(name), F.lit("")).alias(name) if kind == "string" else name for name, kind in raw.dtypes))
-
-
 def _with_key(rows: DataFrame, named: str, dimension: DataFrame, id_column: str, key: str) -> DataFrame:
     """``rows`` with the key of what they name in a column."""
     held = dimension.where(F.col(id_column).isNotNull()).select(F.col(id_column).alias(named), key)
@@ -36,10 +31,10 @@ def sales_facts(lines: DataFrame, orders: DataFrame, customers: DataFrame, produ
     Customers and salespeople are looked up once per order, before the lines
     join. A line without a known order keeps its product and amounts.
     """
-    orders = least_rows("sales_orders", _blanks_as_nulls(orders), "orderdate", "customerid", "salespersonid", "status")
+    orders = least_rows("sales_orders", blanks_as_nulls(orders), "orderdate", "customerid", "salespersonid", "status")
     orders = _with_key(orders, "customerid", customers, "customerid", "customer_key")
     orders = _with_key(orders, "salespersonid", salespeople, "userid", "salesperson_key")
-    lines = least_rows("sales_order_lines", _blanks_as_nulls(lines), "salesorderid", "productid", "quantity", "unitprice", "subtotal")
+    lines = least_rows("sales_order_lines", blanks_as_nulls(lines), "salesorderid", "productid", "quantity", "unitprice", "subtotal")
     facts = _with_key(lines, "productid", products, "productid", "product_key").join(orders, "salesorderid", "left")
     known = lambda key: F.coalesce(key, F.lit(UNKNOWN)).alias(key)
     return facts.select("salesorderlineid", "orderdate", "status", known("customer_key"), "product_key", known("salesperson_key"), "quantity", "unitprice", "subtotal")
