@@ -6,9 +6,10 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from vaultsmith.operators import links
 from vaultsmith.operators.dedup import one_per_key
 from vaultsmith.operators.hubs import hub
-from vaultsmith.operators.links import Role, pair_link, row_link
+from vaultsmith.operators.links import Role, pair_link, pairs_through, row_link
 from vaultsmith.operators.satellites import optional_parent, require_listed
 from vaultsmith.operators.writes import insert_new, upsert
 from vaultsmith.sources.lookups import lookup_table
@@ -94,3 +95,24 @@ def test_upsert_keeps_rows_with_null_keys_apart(spark):
     assert sorted(rows(upsert(target, batch, "k")), key=str) == sorted(
         [(None, "old"), (None, "new"), ("a", "new")], key=str
     )
+
+
+def test_pairs_through_ids_on_many_rows(spark, monkeypatch):
+    monkeypatch.setattr(links, "LARGE_ID_PAIRS", 50)
+    monkeypatch.setattr(links, "BLOCK_VALUES", 4)
+    # Two blank ids and one other stand on many rows of both sides and share values; rows repeat, and some ids are null.
+    left = [(i, f"a{n % 23}") for i, of in (("", 30), (" ", 17), ("x", 12)) for n in range(of)] + [("y", "a1"), ("z", "a40"), (None, "a2")]
+    right = [(i, f"b{n % 19}") for i, of in (("", 11), (" ", 25), ("x", 9)) for n in range(of)] + [("y", "b2"), ("y", "b30"), ("z", "b1"), (None, "b3")]
+    got = pairs_through(spark.createDataFrame(left, "id string, a string"), spark.createDataFrame(right, "id string, b string"), "id")
+    want = {(a, b) for i, a in left for j, b in right if i is not None and i == j}
+    assert rows(got) == sorted(want)
+
+
+def test_pairs_of_a_large_id_are_not_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(links, "LARGE_ID_PAIRS", 1_000)
+    left = spark.range(300).selectExpr("'' AS id", "concat('a', id) AS a")
+    right = spark.range(400).selectExpr("'' AS id", "concat('b', id) AS b")
+    union = pairs_through(left, right, "id")._jdf.queryExecution().optimizedPlan()
+    above_blocks = union.children().head().toString().split("Repartition")[0]
+    assert union.nodeName() == "Union" and above_blocks.count("Generate explode") == 2
+    assert "Aggregate" not in above_blocks and "Join" not in above_blocks
