@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultsmith.functions.keys import hash_key
@@ -198,21 +198,34 @@ def contact_accounts(contacts: DataFrame, accounts: DataFrame, load_ts: _dt.date
     return delivered.join(first, "contact_hashkey", "left").select("contactid", "accountid", timestamp_literal(load_ts).alias("load_date"))
 
 
+def _days_of_month(start: str, end: str) -> Column:
+    """The days of ``month`` from ``start`` to ``end`` (null: open), a bit for each."""
+    return F.expr(f"shiftleft(1L, day(least({end}, last_day(month)))) - shiftleft(1L, day(greatest({start}, month)) - 1)")
+
+
 def absence_days_by_department(requests: DataFrame, job_histories: DataFrame) -> DataFrame:
     """Days of approved leave per department and month, and how many employees took them.
 
     An employee's day counts once, however many requests cover it, for the
-    department of the latest job then in force; without one that is null.
+    department of the latest job then in force; without one that is null. The
+    days of a month are the bits of one number, so long leave stays a few rows.
     """
     approved = least_rows("time_off_requests", blanks_as_nulls(requests), "employeeid", "startdate", "enddate", "status")
     approved = approved.where("status = 'Approved' and employeeid is not null and startdate < enddate")
-    days = approved.select("employeeid", F.explode(F.sequence("startdate", "enddate")).alias("day")).distinct()
+    months = F.sequence(F.trunc("startdate", "month"), F.trunc("enddate", "month"), F.expr("interval 1 month"))
+    leave = approved.select("employeeid", "startdate", "enddate", F.explode(months).alias("month"))
+    leave = leave.groupBy("employeeid", "month").agg(F.bit_or(_days_of_month("startdate", "enddate")).alias("days"))
     jobs = least_rows("job_histories", blanks_as_nulls(job_histories), "employeeid", "startdate", "enddate", "departmentid")
-    jobs = jobs.where("departmentid is not null and startdate is not null")
-    in_force = (days.employeeid == jobs.employeeid) & (jobs.startdate <= days.day) & (jobs.enddate.isNull() | (days.day <= jobs.enddate))
-    placed = days.join(jobs, in_force, "left").groupBy(days.employeeid, days.day).agg(F.max(F.struct(jobs.startdate, jobs.jobhistoryid, jobs.departmentid)).alias("job"))
-    return placed.groupBy(F.col("job.departmentid").alias("departmentid"), F.trunc("day", "month").alias("month")).agg(
-        F.count("*").alias("absence_days"), F.count_distinct("employeeid").alias("employees"))
+    jobs = jobs.where("departmentid is not null and startdate is not null and (enddate is null or startdate <= enddate)")
+    in_force = (leave.employeeid == jobs.employeeid) & (jobs.startdate <= F.last_day(leave.month)) & (jobs.enddate.isNull() | (leave.month <= jobs.enddate))
+    held = leave.join(jobs, in_force).select(leave.employeeid, "month", "days", "startdate", "jobhistoryid", "departmentid", _days_of_month("startdate", "enddate").alias("held"))
+    # The last row of each month takes the days on which no job was in force.
+    held = held.union(leave.selectExpr("employeeid", "month", "days", "null", "null", "null", "-1L"))
+    latest_first = Window.partitionBy("employeeid", "month").orderBy(F.desc_nulls_last("startdate"), F.desc_nulls_last("jobhistoryid"))
+    later = F.coalesce(F.bit_or("held").over(latest_first.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    placed = held.withColumn("later", later).selectExpr("departmentid", "month", "employeeid", "bit_count(days & held & ~later) AS n").where("n > 0")
+    return placed.groupBy("departmentid", "month", "employeeid").agg(F.sum("n").alias("n")).groupBy("departmentid", "month").agg(
+        F.sum("n").alias("absence_days"), F.count("*").alias("employees"))
 
 
 def purchase_orders_entered_twice(orders: DataFrame, suppliers: DataFrame, within: int = 7) -> DataFrame:
