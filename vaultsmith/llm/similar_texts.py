@@ -6,8 +6,9 @@ class, and only one of each class goes on.
 Sets are compared in tiles of similar size. A tile's bands of sizes set how
 many n-grams two similar sets may differ in. The hash range is cut into more
 segments than that, so similar sets agree on a whole segment, and a tile holds
-the sets that do. Within a tile a bitmap of hashed n-grams comes first: the
-bits in which two bitmaps differ bound their overlap from above. What passes is
+the sets that do. Within a tile a bitmap of hashed n-grams comes first: each
+n-gram flips a bit, so two sets differ in at least as many n-grams as their
+bitmaps in bits. What passes is
 settled by intersecting the sorted sets. No similar pair is left out.
 """
 
@@ -95,9 +96,12 @@ def tile_keys(grams: np.ndarray, percent: int) -> np.ndarray:
 
 
 def bitmap(grams: np.ndarray) -> np.ndarray:
-    bits = np.zeros(BITMAP_WORDS * 64, np.uint8)
-    bits[(_mixed(grams) >> np.uint64(40)) % np.uint64(len(bits))] = 1
-    return np.packbits(bits).view(np.int64)
+    """For each slot whether an odd number of n-grams fall on it.
+
+    What two sets share cancels out, however much it is, so only their difference fills the bits in which they differ.
+    """
+    slots = (_mixed(grams) >> np.uint64(40)) % np.uint64(BITMAP_WORDS * 64)
+    return np.packbits(np.bincount(slots.astype(np.int64), minlength=BITMAP_WORDS * 64).astype(np.uint8) & 1).view(np.int64)
 
 
 def _sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
