@@ -6,6 +6,9 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
+
 from vaultsmith.llm import collocations
 
 
@@ -44,3 +47,17 @@ def test_equal_to_plain_counts(spark):
         got = sorted(tuple(r) for r in collocations.collocations(docs, least, reported).collect())
         assert got == by_hand(rows, least, reported)
     assert collocations.collocations(docs.where("false")).count() == 0
+
+
+def test_counts_leave_a_task_in_small_batches():
+    words = np.arange(2, 300_002, dtype=np.uint64)
+    texts = [part.tobytes() for part in np.split(np.concatenate([words, words[:100_000]]), 400)]
+    batch = pa.record_batch([pa.array(["en"] * 400), pa.array(texts, pa.binary())], ["lang", "tokens"])
+    never = np.full(collocations.SLOTS, collocations.NEVER, np.uint8)
+    found = list(collocations.phrase_counts([batch.slice(i, 50) for i in range(0, 400, 50)], never, 0))
+    assert max(part.num_rows for part in found) <= 20_000
+    total = Counter()
+    for part in found:
+        for phrase, n in zip(part.column("phrase").to_pylist(), part.column("n").to_pylist(), strict=True):
+            total[phrase] += n
+    assert len(total) == 300_000 and Counter(total.values()) == {1: 200_000, 2: 100_000}

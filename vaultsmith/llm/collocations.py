@@ -38,8 +38,15 @@ REPORTED = 2000
 SLOTS = 1 << 24
 NEVER = 255
 
-#: Words a task remembers, and phrase counts it holds, before it starts afresh.
-REMEMBERED = 400_000
+#: Texts whose words a task holds one by one at once.
+TEXTS_AT_ONCE = 200
+
+#: Words a task remembers before it starts afresh.
+REMEMBERED = 150_000
+
+#: Phrases a task holds before it passes them on, for Spark to combine, and those it passes at once.
+HELD = 200_000
+PASSED = 20_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _BREAK, _GAP = 0, 1  # stand for the end of a piece and for nothing
@@ -64,7 +71,7 @@ def _tokens(docs: DataFrame) -> DataFrame:
 
     def split(batches):
         hashes = WordHashes()
-        for batch in slices(batches):
+        for batch in slices(batches, TEXTS_AT_ONCE):
             texts = [text.lower().translate(_CUT).replace(b"\n", b" \n ").split(b" ") for text in batch.column(1).to_pylist()]
             found = np.fromiter(map(hashes.__getitem__, chain.from_iterable(texts)), np.uint64, sum(map(len, texts)))
             ends = np.cumsum([len(t) for t in texts])
@@ -99,42 +106,64 @@ def slots(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(40)).astype(np.int64) % SLOTS
 
 
+def phrase_counts(batches, table: np.ndarray, step: int):
+    """Batches of (phrase, begun, n) for those of (lang, tokens); a phrase can come several times.
+
+    ``table`` tells when phrases start, by the slots of their parts.
+    """
+    held, many = [], 0
+
+    def summed():
+        phrase, begun, n = (np.concatenate(x) for x in zip(*held, strict=True))
+        order = np.argsort(phrase)
+        phrase = phrase[order]
+        first = np.flatnonzero(np.append(True, phrase[1:] != phrase[:-1]))
+        return phrase[first], begun[order[first]], np.add.reduceat(n[order], first)
+
+    def passed(phrase, begun, n):
+        for i in range(0, len(phrase), PASSED):
+            part = slice(i, i + PASSED)
+            yield pa.record_batch([pa.array(phrase[part].view(np.int64)), pa.array(begun[part].astype(np.int32)), pa.array(n[part])], ["phrase", "begun", "n"])
+
+    for batch in slices(batches, TEXTS_AT_ONCE):
+        _, hashes, inside = phrase_hashes(batch.column(0).to_pylist(), batch.column(1).to_pylist())
+        for n, (own, there) in enumerate(zip(hashes, inside, strict=True)):
+            begun = np.zeros(len(own), np.uint8)
+            if n:
+                parts = table[slots(hashes[n - 1])]
+                begun = np.maximum(parts[:-1], parts[1:])
+            counts = there & (begun <= step) & (begun.astype(np.int16) + SHARDS > step)
+            phrase, at, times = np.unique(own[counts], return_index=True, return_counts=True)
+            if len(phrase):
+                held.append((phrase, begun[counts][at], times))
+                many += len(phrase)
+        if many > 2 * HELD:
+            held = [summed()]
+            many = len(held[0][0])
+            if many > HELD:
+                yield from passed(*held[0])
+                held, many = [], 0
+    if held:
+        yield from passed(*summed())
+
+
 def _count_shard(shard: DataFrame, step: int, starts: Broadcast) -> DataFrame:
     """(phrase, begun, n): how often each phrase that counts in this step occurs in the shard."""
 
     def count(batches):
-        table, held, many = np.frombuffer(zlib.decompress(starts.value), np.uint8), [], 0
-
-        def summed():
-            phrase, begun, n = (np.concatenate(x) for x in zip(*held, strict=True))
-            phrase, at, of = np.unique(phrase, return_index=True, return_inverse=True)
-            return phrase, begun[at], np.bincount(of, n, len(phrase)).astype(np.int64)
-
-        for batch in slices(batches):
-            _, hashes, inside = phrase_hashes(batch.column(0).to_pylist(), batch.column(1).to_pylist())
-            for n, (own, there) in enumerate(zip(hashes, inside, strict=True)):
-                begun = np.zeros(len(own), np.uint8)
-                if n:
-                    parts = table[slots(hashes[n - 1])]
-                    begun = np.maximum(parts[:-1], parts[1:])
-                counts = there & (begun <= step) & (begun.astype(int) + SHARDS > step)
-                phrase, at, times = np.unique(own[counts], return_index=True, return_counts=True)
-                held.append((phrase, begun[counts][at], times))
-                many += len(phrase)
-            if many > 5 * REMEMBERED:
-                held = [summed()]
-                if len(held[0][0]) > 2 * REMEMBERED:
-                    yield _counts(*held[0])
-                    held = []
-                many = sum(len(x[0]) for x in held)
-        if held:
-            yield _counts(*summed())
+        yield from phrase_counts(batches, np.frombuffer(zlib.decompress(starts.value), np.uint8), step)
 
     return shard.select("lang", "tokens").mapInArrow(count, "phrase long, begun int, n long")
 
 
-def _counts(phrase: np.ndarray, begun: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch([pa.array(phrase.view(np.int64)), pa.array(begun.astype(np.int32)), pa.array(n)], ["phrase", "begun", "n"])
+def _marked(phrases: DataFrame) -> np.ndarray:
+    """The slots of all ``phrases`` as packed bits."""
+    slot = F.shiftrightunsigned("phrase", 40) % SLOTS
+    bit = F.expr("shiftleft(1L, cast(shiftrightunsigned(phrase, 40) % 32 as int))")
+    found = phrases.groupBy(F.floor(slot / 32).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()  # no more rows than the table has words
+    bits = np.zeros(SLOTS // 32, np.uint32)
+    bits[found["at"].to_numpy()] = found["bits"].to_numpy()
+    return bits.view(np.uint8)
 
 
 def frequent_phrases(tokens: DataFrame, least: int) -> DataFrame:
@@ -153,11 +182,8 @@ def frequent_phrases(tokens: DataFrame, least: int) -> DataFrame:
         if counted is not None:
             discard(counted)
         counted = total
-        slot = F.shiftrightunsigned("phrase", 40) % SLOTS
-        reached = counted.where(F.col("n") >= least).groupBy(F.floor(slot / 32).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, cast(shiftrightunsigned(phrase, 40) % 32 as int))")).alias("bits")).toPandas()
-        bits = np.zeros(SLOTS // 32, np.uint32)
-        bits[reached["at"].astype(int)] = reached["bits"]
-        known = np.unpackbits(bits.view(np.uint8), bitorder="little").astype(bool) & (starts == NEVER)
+        known = np.unpackbits(_marked(counted.where(F.col("n") >= least)), bitorder="little").view(bool)
+        known &= starts == NEVER
         step += 1
         if known.any():
             starts[known] = step
@@ -167,37 +193,41 @@ def frequent_phrases(tokens: DataFrame, least: int) -> DataFrame:
 
 def _spelled_out(tokens: DataFrame, frequent: DataFrame) -> DataFrame:
     """Language and word hashes (0 if shorter) of each frequent phrase of two words or more."""
-    slot = F.shiftrightunsigned("phrase", 40) % SLOTS
-    held = frequent.groupBy(F.floor(slot / 32).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, cast(shiftrightunsigned(phrase, 40) % 32 as int))")).alias("bits")).toPandas()
-    bits = np.zeros(SLOTS // 32, np.uint32)
-    bits[held["at"].astype(int)] = held["bits"]
-    sent = tokens.sparkSession.sparkContext.broadcast(bits.view(np.uint8))
+    sent = tokens.sparkSession.sparkContext.broadcast(_marked(frequent))
 
     def spell(batches):
-        known, names, rows = np.unpackbits(sent.value, bitorder="little").astype(bool), [], np.zeros((0, LONGEST + 2), np.int64)
+        known, names, held, many = np.unpackbits(sent.value, bitorder="little").view(bool), [], [], 0
 
-        def batch_of(rows: np.ndarray) -> pa.RecordBatch:
-            return pa.record_batch([pa.array(rows[:, 0]), pa.array(np.array(names, object)[rows[:, 1]], pa.string()), *map(pa.array, rows.T[2:])], ["phrase", "lang", *WORDS])
+        def distinct() -> np.ndarray:
+            rows = np.concatenate(held)
+            return rows[np.unique(rows[:, 0], return_index=True)[1]]
 
-        for batch in slices(batches):
+        def passed(rows: np.ndarray):
+            for i in range(0, len(rows), PASSED):
+                part = rows[i : i + PASSED]
+                yield pa.record_batch([pa.array(part[:, 0]), pa.array(np.array(names, object)[part[:, 1]], pa.string()), *map(pa.array, part.T[2:])], ["phrase", "lang", *WORDS])
+
+        for batch in slices(batches, TEXTS_AT_ONCE):
             langs, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
             names += sorted(set(langs) - set(names))
             words, hashes, inside = phrase_hashes(langs, texts)
             lang = np.repeat([names.index(x) for x in langs], [len(t) // 8 for t in texts])
-            found = [rows]
             for n in range(2, LONGEST + 1):
                 places = np.flatnonzero(inside[n - 1] & known[slots(hashes[n - 1])])
                 own = np.zeros((len(places), LONGEST + 2), np.int64)
                 own[:, 0], own[:, 1] = hashes[n - 1][places].view(np.int64), lang[places]
                 own[:, 2 : n + 2] = words[places[:, None] + np.arange(n)].view(np.int64)
-                found.append(own)
-            rows = np.concatenate(found)
-            rows = rows[np.unique(rows[:, 0], return_index=True)[1]]
-            if len(rows) > 5 * REMEMBERED:
-                yield batch_of(rows)
-                rows = rows[:0]
-        if len(rows):
-            yield batch_of(rows)
+                own = own[np.unique(own[:, 0], return_index=True)[1]]
+                held.append(own)
+                many += len(own)
+            if many > 2 * HELD:
+                held = [distinct()]
+                many = len(held[0])
+                if many > HELD:
+                    yield from passed(held[0])
+                    held, many = [], 0
+        if held:
+            yield from passed(distinct())
 
     found = tokens.select("lang", "tokens").mapInArrow(spell, f"phrase long, lang string, {', '.join(f'{w} long' for w in WORDS)}")
     return found.distinct().join(frequent, "phrase")

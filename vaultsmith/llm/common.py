@@ -35,12 +35,12 @@ def in_fold(modulus: int, remainder: int, column: str = "doc_id"):
     return F.crc32(F.col(column).cast("string").cast("binary")) % modulus == remainder
 
 
-def slices(batches):
-    """Arrow batches cut until none is over ``ROWS_AT_ONCE`` rows or, having several rows, ``BYTES_AT_ONCE``."""
+def slices(batches, rows: int = ROWS_AT_ONCE):
+    """Arrow batches cut until none is over ``rows`` rows or, having several rows, ``BYTES_AT_ONCE``."""
     for batch in batches:
-        if batch.num_rows > ROWS_AT_ONCE or (batch.num_rows > 1 and batch.nbytes > BYTES_AT_ONCE):
+        if batch.num_rows > rows or (batch.num_rows > 1 and batch.nbytes > BYTES_AT_ONCE):
             half = batch.num_rows // 2
-            yield from slices([batch.slice(0, half), batch.slice(half)])
+            yield from slices([batch.slice(0, half), batch.slice(half)], rows)
         else:
             yield batch
 
