@@ -16,6 +16,7 @@ from vaultsmith.jobs.streams import (
     sat_contacts_stream,
 )
 from vaultsmith.session import fresh_folder
+from vaultsmith.streaming.loads import now_text
 
 
 def _split_source(spark, base, name, parts, tag):
@@ -131,3 +132,7 @@ def test_lines_wait_for_orders_and_products(spark, tmp_path):
     ids = Counter((line or "").strip(" ") for line in pq.read_table(os.path.join(base, "sales_order_lines.parquet"))["salesorderlineid"].to_pylist())
     single = [key for line, n in ids.items() if n == 1 and (key := md5(line.encode()).hexdigest()) in want]
     assert len(single) > len(want) / 2 and all(got[key] == want[key] for key in single)
+
+
+def test_batches_within_a_second_have_their_own_load_times():
+    assert len({now_text() for _ in range(1000)}) > 1

@@ -65,8 +65,11 @@ def batch_run_id(batch_df: DataFrame, batch_id: int) -> str:
 
 
 def now_text() -> str:
-    """The load time of a micro-batch, in UTC, read once on the driver."""
-    return _dt.datetime.now(_dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+    """The load time of a micro-batch, in UTC, read once on the driver.
+
+    To the microsecond, since several batches can load within a second.
+    """
+    return _dt.datetime.now(_dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")
 
 
 def insert_only_writer(
