@@ -61,3 +61,15 @@ def test_counts_leave_a_task_in_small_batches():
         for phrase, n in zip(part.column("phrase").to_pylist(), part.column("n").to_pylist(), strict=True):
             total[phrase] += n
     assert len(total) == 300_000 and Counter(total.values()) == {1: 200_000, 2: 100_000}
+
+
+def test_phrases_found_in_one_shard_are_not_sought_in_the_others(spark, monkeypatch):
+    marked, sought = collocations._marked, []
+    monkeypatch.setattr(collocations, "_marked", lambda phrases: sought.append(phrases.count()) or marked(phrases))
+    rows = [(" ".join(f"w{i}" for i in range(200)), "en")] * 60
+    tokens = collocations.stored(collocations._tokens(spark.createDataFrame(rows, "text string, lang string").repartition(6)), "word-hashes")
+    frequent = collocations.frequent_phrases(tokens, 30)
+    sought.clear()
+    longer = 199 + 198 + 197
+    assert collocations._spelled_out(tokens, frequent).count() == longer
+    assert sought == [longer + 200, 200]  # single words are not spelled out

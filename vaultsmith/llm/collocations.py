@@ -14,6 +14,7 @@ exact.
 from __future__ import annotations
 
 import zlib
+from functools import reduce
 from itertools import chain
 
 import numpy as np
@@ -192,8 +193,24 @@ def frequent_phrases(tokens: DataFrame, least: int) -> DataFrame:
 
 
 def _spelled_out(tokens: DataFrame, frequent: DataFrame) -> DataFrame:
-    """Language and word hashes (0 if shorter) of each frequent phrase of two words or more."""
-    sent = tokens.sparkSession.sparkContext.broadcast(_marked(frequent))
+    """Language and word hashes (0 if shorter) of each frequent phrase of two words or more.
+
+    Nearly all of them occur in the first shard, so the others are searched only for the rest.
+    """
+    files, missing, found = sorted(tokens.inputFiles()), frequent, []
+    for part in (files[::SHARDS], [file for i, file in enumerate(files) if i % SHARDS]):
+        if part or not found:
+            shard = tokens.sparkSession.read.schema(tokens.schema).parquet(*part) if part else tokens.limit(0)
+            # Dealt by phrase at once, which serves both the distinct rows and the join.
+            new = _occurrences(shard, missing).repartition("phrase").distinct().join(missing, "phrase")
+            found.append(stored(new, "spelled-phrases"))
+            missing = missing.join(found[-1].select("phrase"), "phrase", "left_anti")
+    return reduce(DataFrame.union, found)
+
+
+def _occurrences(tokens: DataFrame, phrases: DataFrame) -> DataFrame:
+    """Language and word hashes of the ``phrases`` that occur, and of a few others; a phrase can come several times."""
+    sent = tokens.sparkSession.sparkContext.broadcast(_marked(phrases))
 
     def spell(batches):
         known, names, held, many = np.unpackbits(sent.value, bitorder="little").view(bool), [], [], 0
@@ -229,8 +246,7 @@ def _spelled_out(tokens: DataFrame, frequent: DataFrame) -> DataFrame:
         if held:
             yield from passed(distinct())
 
-    found = tokens.select("lang", "tokens").mapInArrow(spell, f"phrase long, lang string, {', '.join(f'{w} long' for w in WORDS)}")
-    return found.distinct().join(frequent, "phrase")
+    return tokens.select("lang", "tokens").mapInArrow(spell, f"phrase long, lang string, {', '.join(f'{w} long' for w in WORDS)}")
 
 
 WORDS = [f"word{i}" for i in range(1, LONGEST + 1)]
@@ -281,7 +297,7 @@ def collocations(docs: DataFrame, least: int = LEAST_COUNT, reported: int = REPO
     with small_batches(docs.sparkSession):
         tokens = stored(_tokens(docs), "word-hashes")
         frequent = frequent_phrases(tokens, least)
-        phrases = stored(_taken_apart(stored(_spelled_out(tokens, frequent), "spelled-phrases")), "phrases")
+        phrases = stored(_taken_apart(_spelled_out(tokens, frequent)), "phrases")
         sizes = tokens.groupBy("lang").agg(F.sum("n_words").alias("all_words"))
 
         # The weakest cut of each phrase. Its parts are as frequent as itself, so they have been counted.
@@ -296,7 +312,7 @@ def collocations(docs: DataFrame, least: int = LEAST_COUNT, reported: int = REPO
         kept = kept.where(F.col("longer").isNull() | (exact("longer") * 100 < exact("n") * COVERED)).join(weakest, "phrase")
 
         words = kept.select("phrase", F.posexplode("words").alias("at", "hash"))
-        texts = tokens.select(F.inline("words")).join(words.select("hash").distinct(), "hash", "left_semi").distinct()
+        texts = tokens.select(F.inline("words")).distinct()  # first, since every task has met the common words
         spelled = words.join(texts, "hash").groupBy("phrase").agg(F.array_join(F.sort_array(F.collect_list(F.struct("at", "word")))["word"], " ").alias("spelled"))
         ranked = stored(kept.join(spelled, "phrase").select("lang", F.col("spelled").alias("phrase"), F.col("n").alias("a"), "cut.l", "cut.r", "cut.score"), "collocations")
     order = [F.desc("score"), F.desc("a"), "phrase"]
